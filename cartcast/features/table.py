@@ -1,22 +1,23 @@
 """The feature table and the model's input matrix."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.days import ROLES, WEEK, DayPlan
 from cartcast.features import stat_maps
-from cartcast.features.cleaning import RULES, CleaningRules, clean
+from cartcast.features.cleaning import RULES, CleaningRules, drop_unfit
 from cartcast.features.counts import GATE, RepeatGate, with_daily_features
 from cartcast.functions.buckets import user_bucket
 from cartcast.functions.lists import list_length, list_token, pair_key
+from cartcast.operators.duplicates import keep_first
 from cartcast.operators.encoding import encode, fit_codes, scale_like, scale_within
 from cartcast.operators.lookup import Lookup
 from cartcast.schema import LABEL, TEXT_FIELDS
 from cartcast.session import concurrently
-from cartcast.sources.scratch import stage
+from cartcast.sources.scratch import pin, stage
 
 IDENTITY = ("split", "row_seq", "role", "instance_id", LABEL)
 TIME_PARTS = ("time_", "day", "hour", "min")
@@ -62,6 +63,8 @@ CONTINUOUS = (
 )
 FEATURES = (*CATEGORICAL, *CONTINUOUS)
 
+_ITEM_FEATURES = tuple(name for name in CATEGORICAL if name.startswith(("item_", "shop_", "category_", "property_")))
+_RATED = "shop_review_positive_rate IS NOT NULL"
 _UNUSED_FIELDS = ("context_id", "shop_score_delivery", "shop_score_description")
 
 
@@ -101,32 +104,29 @@ def feature_table(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan
     Lookups are fitted before cleaning, and counts are taken after it. Both test logs are counted
     together. Rows without a shop review rate are counted, then dropped.
     """
-    fit = stat_maps.fit_past_maps if plan.leak_free else stat_maps.fit_maps
-    maps, parsed = concurrently(
-        clicks.sparkSession,
-        lambda: Lookup.of(fit(clicks.where("split = 'train'"), plan.days)),
-        lambda: stage(_parsed_clicks(clicks, blocked_shops, plan)),
-    )
-    counted = with_daily_features(parsed.select("*", *plan.days.clock.parts()), plan.gate)
-    if plan.leak_free:
-        enriched = stat_maps.attach_past_maps(counted, maps)
-    else:
-        enriched = stat_maps.attach_maps(counted, maps, plan.days)
-    rated = enriched.where("shop_review_positive_rate IS NOT NULL")
-    return rated.select("*", user_bucket("user_star_level")).selectExpr(*IDENTITY, *TIME_PARTS, *FEATURES)
+    parsed, maps = _from_raw_logs(clicks, blocked_shops, plan)
+    return _all_features(parsed, maps, plan).selectExpr(*IDENTITY, *TIME_PARTS, *FEATURES)
 
 
-def feature_matrix(features: DataFrame, plan: FeaturePlan = STANDARD_FEATURES) -> DataFrame:
-    """Code and scale a feature table's features, with one vocabulary for all roles. Other columns stay.
+def feature_matrix(
+    clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan = STANDARD_FEATURES, keep: Sequence[str] = IDENTITY
+) -> DataFrame:
+    """The ``keep`` columns of ``feature_table``, then its features as codes and as scaled numbers.
 
-    ``features`` is read several times, so pass a table that has been written or pinned.
+    All roles share one vocabulary.
     """
-    if plan.scale_by_train:
-        scale = partial(scale_like, features, CONTINUOUS, features.where("role = 'train'"))
-    else:
-        scale = partial(scale_within, features, CONTINUOUS, "role", ROLES)
-    scaled, codes = concurrently(features.sparkSession, scale, partial(fit_codes, features, CATEGORICAL))
-    return encode(scaled, codes)
+    parsed, maps = _from_raw_logs(clicks, blocked_shops, plan)
+
+    def scale() -> DataFrame:
+        features = pin(_all_features(parsed, maps, plan).selectExpr(*keep, *FEATURES))
+        if plan.scale_by_train:
+            return scale_like(features, CONTINUOUS, features.where("role = 'train'"))
+        return scale_within(features, CONTINUOUS, "role", ROLES)
+
+    # No categorical feature comes from a join, so their vocabulary needn't wait for the counts.
+    categorical = parsed.where(_RATED).select("*", plan.days.clock.day()).select("*", plan.gate.threshold())
+    scaled, codes = concurrently(clicks.sparkSession, scale, lambda: fit_codes(categorical, CATEGORICAL))
+    return encode(scaled, codes, related=_ITEM_FEATURES)
 
 
 def role_summary(features: DataFrame) -> DataFrame:
@@ -136,8 +136,33 @@ def role_summary(features: DataFrame) -> DataFrame:
     )
 
 
+def _from_raw_logs(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan) -> tuple[DataFrame, Lookup]:
+    """Everything that needs the raw logs: the clicks to describe, and the fitted lookups."""
+    fit = stat_maps.fit_past_maps if plan.leak_free else stat_maps.fit_maps
+    parsed, maps = concurrently(
+        clicks.sparkSession,
+        lambda: stage(_parsed_clicks(clicks, blocked_shops, plan)),
+        lambda: Lookup.of(fit(clicks.where("split = 'train'"), plan.days)),
+    )
+    return parsed, maps
+
+
 def _parsed_clicks(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan) -> DataFrame:
-    """The clicks to describe. Their long lists are reduced here, before any count is joined."""
-    cleaned = clean(clicks.where("split = 'train'"), blocked_shops, plan.rules)
-    planned = cleaned.unionByName(clicks.where("split <> 'train'")).where(plan.days.has_role())
-    return planned.select("*", plan.days.role(), *list_features()).drop(*TEXT_FIELDS, *_UNUSED_FIELDS)
+    """The lists make up most of a click, so they are reduced before any join that might shuffle."""
+
+    def parse(rows: DataFrame) -> DataFrame:
+        planned = rows.where(plan.days.has_role())
+        return planned.select("*", plan.days.role(), *list_features()).drop(*TEXT_FIELDS, *_UNUSED_FIELDS)
+
+    log = clicks.where("split = 'train'")
+    cleaned = keep_first(parse(drop_unfit(log, blocked_shops, plan.rules)), among=log)
+    return cleaned.unionByName(parse(clicks.where("split <> 'train'")))
+
+
+def _all_features(parsed: DataFrame, maps: Lookup, plan: FeaturePlan) -> DataFrame:
+    counted = with_daily_features(parsed.select("*", *plan.days.clock.parts()), plan.gate)
+    if plan.leak_free:
+        enriched = stat_maps.attach_past_maps(counted, maps)
+    else:
+        enriched = stat_maps.attach_maps(counted, maps, plan.days)
+    return enriched.where(_RATED).select("*", user_bucket("user_star_level"))

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.literals import literal_frame, nested_literal
@@ -22,8 +22,8 @@ from cartcast.sources.scratch import pin
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MOMENTS = (
-    "pair bigint, n bigint, products double, mean_a double, mean_b double, squares_a double, "
-    "squares_b double, low_a double, low_b double, high_a double, high_b double"
+    "pair bigint, n bigint, products double, origin_a double, origin_b double, mean_a double, mean_b double, "
+    "squares_a double, squares_b double, low_a double, low_b double, high_a double, high_b double"
 )
 
 
@@ -33,7 +33,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     n counts the rows in which both are not null. r is null if either is constant in those rows.
     """
     width = len(columns)
-    numbers = rows.selectExpr(*(f"double({column}) AS {column}" for column in columns))
+    types = dict(rows.dtypes)
+    numbers = rows.selectExpr(*(name if types[name] == "bigint" else f"double({name}) AS {name}" for name in columns))
     merged = _merge(numbers.mapInArrow(partial(_task_moments, width=width), _MOMENTS))
     names = [
         (column_a, column_b, min(a, b) * width + max(a, b))
@@ -58,17 +59,20 @@ def strongest_with(matrix: DataFrame, target: str, count: int) -> DataFrame:
 
 
 def _task_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Cell [a, b] of each matrix describes column a over the rows in which a and b are present."""
+    """Cell [a, b] of each matrix describes column a over the rows in which a and b are present.
+
+    Values are taken relative to their column's first, or large ids and times would swamp their spread.
+    """
     n, sums, squares, products = np.zeros((4, width, width))
     low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-    centre = np.zeros(width)
+    origin = np.zeros(width)
     for batch in batches:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        for place, column in enumerate(batch.columns):
+            if n[place, place] == 0 and column.null_count < len(column):
+                origin[place] = column.drop_null()[0].as_py()
+        values = np.array([_distances(column, start) for column, start in zip(batch.columns, origin, strict=True)])
         present = ~np.isnan(values)
-        # Sums are taken around a column's first values, or large ids and times would swamp their spread.
-        fresh = (n.diagonal() == 0) & present.any(axis=1)
-        centre[fresh] = np.nanmean(values[fresh], axis=1)
-        centred, counted = np.where(present, values - centre[:, None], 0.0), present.astype(float)
+        centred, counted = np.where(present, values, 0.0), present.astype(float)
         n += counted @ counted.T
         sums += centred @ counted.T
         squares += centred**2 @ counted.T
@@ -79,12 +83,22 @@ def _task_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
     a, b = np.nonzero(np.triu(n))
     offset = sums / np.maximum(n, 1)
     moments = {"pair": a * width + b, "n": n[a, b].astype(np.int64), "products": (products - sums * offset.T)[a, b]}
-    sided = {"mean": centre[:, None] + offset, "squares": squares - sums * offset, "low": low, "high": high}
+    moments |= {"origin_a": origin[a], "origin_b": origin[b]}
+    sided = {"mean": offset, "squares": squares - sums * offset, "low": low, "high": high}
     for name, matrix in sided.items():
         moments |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
     yield pa.RecordBatch.from_pydict(moments)
 
 
+def _distances(column: pa.Array, origin: float) -> np.ndarray:
+    """Doubles with NaN for null. Integers are subtracted half by half, which is exact and can't overflow."""
+    if not pa.types.is_int64(column.type):
+        return column.to_numpy(zero_copy_only=False) - origin
+    whole, start = column.fill_null(0).to_numpy(), int(origin)
+    distance = ((whole >> 32) - (start >> 32)) * 2.0**32 + ((whole & 0xFFFFFFFF) - (start & 0xFFFFFFFF))
+    return np.where(column.is_valid(), distance, np.nan)
+
+
 def _pairwise_min(values: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Complete rows serve every pair at once; only the others are gone through column by column."""
     complete = present.all(axis=0)
@@ -96,20 +110,16 @@ def _pairwise_min(values: np.ndarray, present: np.ndarray) -> np.ndarray:
 
 def _merge(moments: DataFrame) -> DataFrame:
     """Pool the tasks' moments around each pair's overall means (Chan, Golub and LeVeque, 1979)."""
-    pair = Window.partitionBy("pair")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.expr(f"sum(n * mean_{side})").over(pair) / F.sum("n").over(pair)
-        for side in "ab"
-    }
-    pooled = (
-        moments.withColumns(gaps)
-        .groupBy("pair")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(products + n * gap_a * gap_b) AS products"),
-            F.expr("sqrt(sum(squares_a + n * gap_a * gap_a) * sum(squares_b + n * gap_b * gap_b)) AS spread"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS varies"),
-        )
+    for side in "ab":
+        shift = f"(origin_{side} - min(origin_{side}) OVER (PARTITION BY pair))"
+        shifted = {f"{name}_{side}": F.expr(f"{name}_{side} + {shift}") for name in ("mean", "low", "high")}
+        overall = f"sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
+        moments = moments.withColumns(shifted).withColumn(f"gap_{side}", F.expr(f"mean_{side} - {overall}"))
+    pooled = moments.groupBy("pair").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(products + n * gap_a * gap_b) AS products"),
+        F.expr("sqrt(sum(squares_a + n * gap_a * gap_a) * sum(squares_b + n * gap_b * gap_b)) AS spread"),
+        F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS varies"),
     )
     r = "if(varies AND spread > 0, greatest(-1, least(1, products / spread)), NULL) AS r"
     return pooled.selectExpr("pair", "n", r)

@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from cartcast.operators.lookup import Lookup, count_lookup, join_lookup
 
 
-def flag_repeats(rows: DataFrame, key: str = "instance_id", order: str = "row_seq") -> DataFrame:
-    """Add ``is_repeat``: whether a row earlier in the unique column ``order`` has the same key."""
-    keys = rows.groupBy(key).agg(F.count("*").alias("_copies"), F.min(order).alias("_first"))
-    repeated = Lookup.of(keys.where("_copies > 1"), weight="_copies")
-    joined = join_lookup(rows, repeated, [key], spread_by=[order])
-    return joined.selectExpr(*rows.columns, f"coalesce({order} > _first, false) AS is_repeat")
-
-
-def keep_first(rows: DataFrame, key: str = "instance_id", order: str = "row_seq") -> DataFrame:
+def flag_repeats(
+    rows: DataFrame, key: str = "instance_id", order: str = "row_seq", among: DataFrame | None = None
+) -> DataFrame:
+    """Add ``is_repeat``: whether a row earlier in the unique column ``order`` has the same key.
+
+    If ``rows`` were filtered from a larger log, pass that as ``among`` to look for earlier rows there.
+    """
+    log = rows if among is None else among
+    keys = log.groupBy(key).agg(F.count("*").alias("_copies"), F.min(order).alias("_first"))
+    joined = join_lookup(rows, Lookup.of(keys.where("_copies > 1"), weight="_copies"), [key], spread_by=[order])
+    return joined.withColumn("is_repeat", F.expr(f"coalesce({order} > _first, false)")).drop("_copies", "_first")
+
+
+def keep_first(
+    rows: DataFrame, key: str = "instance_id", order: str = "row_seq", among: DataFrame | None = None
+) -> DataFrame:
     """Keep each key's first row in ``order``; ``dropDuplicates`` would keep an arbitrary one."""
-    return flag_repeats(rows, key, order).where("NOT is_repeat").drop("is_repeat")
+    return flag_repeats(rows, key, order, among).where("NOT is_repeat").drop("is_repeat")
 
 
 def repeated_rows(rows: DataFrame, key: str = "instance_id", order: str = "row_seq") -> DataFrame:

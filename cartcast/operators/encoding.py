@@ -1,6 +1,6 @@
 """Dense integer codes for categorical columns, and min-max scaling for continuous ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -29,13 +29,21 @@ def fit_codes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Lookup]:
     return Lookup.per_part(vocabulary(rows, columns), "column_name", columns, weight="uses")
 
 
-def encode(rows: DataFrame, codes: dict[str, Lookup]) -> DataFrame:
-    """Replace each column of ``codes`` by its code, or by null for a value that wasn't fitted."""
-    encoded = rows
-    for column, lookup in codes.items():
-        joined = join_lookup(encoded.withColumn("value_text", F.expr(_as_text(column))), lookup, ["value_text"])
-        encoded = joined.drop(column, "value_text", "uses").withColumnRenamed("code", column)
-    return encoded.selectExpr(*rows.columns)
+def encode(rows: DataFrame, codes: Mapping[str, Lookup], related: Sequence[str] = ()) -> DataFrame:
+    """Replace each column of ``codes`` by its code, or by null for a value that wasn't fitted.
+
+    Each vocabulary that is too large to broadcast costs a shuffle of ``rows``. ``related`` columns
+    vary together, as an item's do, and share one: their distinct combinations are encoded first.
+    """
+    texts = rows.withColumns({column: F.expr(_as_text(column)) for column in codes})
+    together = [column for column in related if not codes[column].fits_broadcast()]
+    remaining = dict(codes)
+    if len(together) > 1:
+        combinations = texts.groupBy(*together).agg(F.count("*").alias("_rows"))
+        coded = _join_codes(combinations, {column: remaining.pop(column) for column in together}, together)
+        texts = join_lookup(texts, Lookup.of(coded, weight="_rows"), together)
+    coded = _join_codes(texts, remaining, ["row_seq"])
+    return coded.selectExpr(*(f"_code_{name} AS {name}" if name in codes else name for name in rows.columns))
 
 
 def scale_within(rows: DataFrame, columns: Sequence[str], by: str, groups: Sequence[str]) -> DataFrame:
@@ -57,6 +65,13 @@ def _as_text(column: str) -> str:
     return f"coalesce(string({column}), '{NULL_TEXT}')"
 
 
+def _join_codes(texts: DataFrame, codes: Mapping[str, Lookup], spread_by: Sequence[str]) -> DataFrame:
+    for column, lookup in codes.items():
+        table = lookup.table.selectExpr(f"value_text AS {column}", f"code AS _code_{column}", f"uses AS _uses_{column}")
+        texts = join_lookup(texts, Lookup(table, lookup.size, f"_uses_{column}"), [column], spread_by)
+    return texts
+
+
 def _ranges(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"array(double(min({column})), double(max({column}))) AS {column}") for column in columns]
 

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from cartcast.days import WEEK, DayPlan, assign_roles
 from cartcast.features.cleaning import RULES, CleaningRules, clean
 from cartcast.features.stat_maps import fit_maps
-from cartcast.features.table import STANDARD_FEATURES, TIME_PARTS, FeaturePlan, feature_matrix, feature_table, role_summary
+from cartcast.features.table import STANDARD_FEATURES, FeaturePlan, feature_matrix, feature_table, role_summary
 from cartcast.operators.encoding import vocabulary
-from cartcast.sources.scratch import pin
 from cartcast.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -55,8 +54,7 @@ def store_matrix(
     clicks: DataFrame, blocked_shops: DataFrame, output_dir: str, plan: FeaturePlan = STANDARD_FEATURES
 ) -> DataFrame:
     """Store the coded and scaled model input as ``matrix``, one partition per role."""
-    features = pin(feature_table(clicks, blocked_shops, plan).drop(*TIME_PARTS))
-    return _store(feature_matrix(features, plan), f"{output_dir}/matrix", ["role"])
+    return _store(feature_matrix(clicks, blocked_shops, plan), f"{output_dir}/matrix", ["role"])
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -66,13 +66,13 @@ def maps_of(rows: str) -> str:
 
 
 def correlations_of(rows: str, columns: Sequence[str]) -> str:
-    """n and r for every ordered pair of ``columns``."""
+    """n and r for every ordered pair of ``columns``, shifted so that close ids stay apart as doubles."""
     pairs = ", ".join(
         f"{{'column_a': '{a}', 'column_b': '{b}', 'n': count({a} + {b}), 'r': nullif(corr({a}, {b}), 'nan'::DOUBLE)}}"
         for a in columns
         for b in columns
     )
-    numbers = ", ".join(f"{name}::DOUBLE AS {name}" for name in columns)
+    numbers = ", ".join(f"({name} + 0::HUGEINT - min({name}) OVER ())::DOUBLE AS {name}" for name in columns)
     return f"SELECT unnest([{pairs}], recursive := true) FROM (SELECT {numbers} FROM {rows})"
 
 

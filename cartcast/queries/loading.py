@@ -31,7 +31,7 @@ def _fits(place: int, name: str) -> str:
     return f"({valid})" if name in REQUIRED_FIELDS else f"({field} = '' OR {valid})"
 
 
-_JUDGED_LINES = rf"""(
+_PARSED_LINES = rf"""(
     SELECT *, CASE
         WHEN coalesce(header, '') NOT IN ('{" ".join(FIELDS)}', '{" ".join(FIELDS)} is_trade') THEN 'bad_header'
         WHEN place = 1 THEN 'header'
@@ -47,7 +47,7 @@ _TYPED_FIELDS = ", ".join(
     f"try_cast(nullif(fields[{place}], '') AS {sql_type}) AS {name}"
     for place, (name, sql_type) in enumerate({**FIELD_TYPES, "is_trade": "int"}.items(), 1)
 )
-READ_CLICK_LOG_SQL = f"SELECT line_id, file_name, {_TYPED_FIELDS} FROM {_JUDGED_LINES} WHERE verdict = 'accepted'"
+READ_CLICK_LOG_SQL = f"SELECT line_id, file_name, {_TYPED_FIELDS} FROM {_PARSED_LINES} WHERE verdict = 'accepted'"
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ SELECT file_name, bool_and(verdict <> 'bad_header') AS header_ok, count(*) AS li
        count(*) FILTER (verdict = 'bad_header') AS bad_header,
        count(*) FILTER (verdict = 'bad_field_count') AS bad_field_count,
        count(*) FILTER (verdict = 'bad_value') AS bad_value
-FROM {_JUDGED_LINES} GROUP BY ALL"""
+FROM {_PARSED_LINES} GROUP BY ALL"""
 
 
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:

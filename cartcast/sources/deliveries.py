@@ -20,7 +20,7 @@ _TYPES = {**FIELD_TYPES, LABEL: "int"}
 _SHAPES = {"bigint": "-?[0-9]+", "int": "-?[0-9]+", "double": "-?[0-9]+(?:[.][0-9]+)?", "string": "[^ ]+"}
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and typed fields, which mean something only if it is accepted.
 
     The verdict is ``header``, ``accepted`` or one of ``REJECTIONS``. An empty field is null, except
@@ -37,7 +37,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         CASE WHEN _field_count IS NULL THEN 'bad_header'
              WHEN line_id = _header_id THEN 'header'
              WHEN NOT array_size(_fields) <=> _field_count THEN 'bad_field_count'
-             WHEN _text RLIKE r'{_line_shape()}' AND {_integers_in_range()} THEN 'accepted'
+             WHEN _text RLIKE r'{_line_shape()}' AND {_all_fields_cast()} THEN 'accepted'
              ELSE 'bad_value'
         END AS verdict"""
     return typed.selectExpr(*lines.columns, verdict, *_TYPES)
@@ -46,7 +46,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is valid, and how many lines are accepted or rejected, and why."""
     return (
-        judge_lines(lines)
+        parse_lines(lines)
         .groupBy("file_name")
         .agg(
             F.expr("bool_or(verdict = 'header') AS header_ok"),
@@ -83,7 +83,7 @@ class DeliveryStore:
         """Load whole files that are known to be new. A named ``commit`` is applied only once."""
         accepted = F.expr("verdict = 'accepted'")
         stored = {"day": F.when(accepted, self.clock.day()), "line_text": F.when(~accepted, F.col("line_text"))}
-        self.table.append(judge_lines(lines).withColumns(stored), commit)
+        self.table.append(parse_lines(lines).withColumns(stored), commit)
         return self
 
     def clicks(self) -> DataFrame:
@@ -123,9 +123,7 @@ def _line_shape() -> str:
     return rf"\A{' '.join(fields)}(?: [01])?\z"
 
 
-def _integers_in_range() -> str:
-    return " AND ".join(
-        f"({name} IS NOT NULL OR get(_fields, {place}) = '')"
-        for place, (name, sql_type) in enumerate(FIELD_TYPES.items())
-        if sql_type in ("int", "bigint")
-    )
+def _all_fields_cast() -> str:
+    """Only empty fields became null. Any other null is an integer beyond its type's range."""
+    nulls = ", ".join(f"{name} IS NULL" for name in _TYPES)
+    return f"size(array_remove(array({nulls}), true)) = size(array_remove(_fields, ''))"

@@ -1,7 +1,9 @@
 """Comparing a DataFrame with the result of a DuckDB statement over the same data folder."""
 
+import io
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, order and types, and the same rows in any order."""
     with connect(data_dir) as database:

@@ -19,7 +19,7 @@ from cartcast.operators.duplicates import keep_first
 from cartcast.operators.lookup import count_lookup, drop_listed, join_lookup, keep_listed
 from cartcast.schema import LABELLED_LOG, check_schema
 from cartcast.session import concurrently
-from cartcast.sources.scratch import pin
+from cartcast.sources.scratch import pin, scratch_space
 from cartcast.sources.tables import Table
 
 
@@ -36,6 +36,7 @@ class ClickStore:
         """The stored clicks."""
         return Table(self.spark, self.path, partition_by=["day"])
 
+    @scratch_space()
     def merge(self, log: DataFrame, delivery: str) -> "ClickStore":
         """Insert the delivery's new ids. A stored id keeps its row, whatever the late one holds."""
         log = check_schema(log, LABELLED_LOG, delivery)
@@ -89,6 +90,7 @@ class DailyCountStore:
         """The counts, by source and row_seq, with those before the latest change as ``old_*``."""
         return Table(self.spark, self.path, partition_by=["day"])
 
+    @scratch_space()
     def add(self, log: DataFrame, delivery: str) -> "DailyCountStore":
         """Upsert the delivery's clicks and the stored ones that share a day's user or item with them."""
         if self.table.has_commit(delivery):

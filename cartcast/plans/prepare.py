@@ -13,11 +13,13 @@ from cartcast.features.cleaning import RULES, CleaningRules, clean
 from cartcast.features.stat_maps import fit_maps
 from cartcast.features.table import STANDARD_FEATURES, FeaturePlan, feature_matrix, feature_table, role_summary
 from cartcast.operators.encoding import vocabulary
+from cartcast.sources.scratch import scratch_space
 from cartcast.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
+@scratch_space()
 def store_clean_log(
     log: DataFrame, blocked_shops: DataFrame, output_dir: str, rules: CleaningRules = RULES
 ) -> DataFrame:
@@ -35,11 +37,13 @@ def store_stat_maps(log: DataFrame, output_dir: str, days: DayPlan = WEEK) -> Da
     return _store(fit_maps(log, days), f"{output_dir}/stat_maps")
 
 
+@scratch_space()
 def store_vocabulary(clicks: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
     """Store the codes of ``columns`` as ``vocabulary``."""
     return _store(vocabulary(clicks, columns), f"{output_dir}/vocabulary")
 
 
+@scratch_space()
 def store_features(
     clicks: DataFrame, blocked_shops: DataFrame, output_dir: str, plan: FeaturePlan = STANDARD_FEATURES
 ) -> DataFrame:
@@ -50,6 +54,7 @@ def store_features(
     return features
 
 
+@scratch_space()
 def store_matrix(
     clicks: DataFrame, blocked_shops: DataFrame, output_dir: str, plan: FeaturePlan = STANDARD_FEATURES
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from cartcast.days import WEEK, DayPlan
 from cartcast.reports import activity, cardinality, conversion, hourly, missing, splits, statistics
 from cartcast.session import concurrently
 from cartcast.sources.logs import Inputs
-from cartcast.sources.scratch import pin
+from cartcast.sources.scratch import pin, scratch_space
 from cartcast.sources.tables import Table
 
 
+@scratch_space()
 def profile(spark: SparkSession, inputs: Inputs, report_dir: str, days: DayPlan = WEEK) -> DataFrame:
     """Write each report as a table under ``report_dir``, and return the one named ``overview``."""
     clicks = inputs.clicks(spark)

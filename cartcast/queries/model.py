@@ -13,7 +13,7 @@ from cartcast.queries.fragments import CLICKS, TIMED_TRAIN, union_all
 from cartcast.schema import LABEL, TEST_SPLITS
 from cartcast.sources import submissions
 from cartcast.sources.logs import Inputs, read_clicks, read_table, read_train
-from cartcast.sources.scratch import output_folder
+from cartcast.sources.scratch import output_folder, pin, scratch_space
 
 # All training days, those with the stricter repeat threshold, and those with the usual one.
 DAY_GROUPS = ((1, 2, 3, 4, 5, 6), (2, 3, 4, 6), (1, 5))
@@ -38,11 +38,13 @@ def predict_conversions(
     return predict.predict(spark, inputs, output_folder(spark, output_dir), settings=settings).scores
 
 
+@scratch_space()
 def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Train the model, and give its validation loss after each tree with the best count marked."""
     return training.train(_matrix(spark, data_dir), settings).curve(spark)
 
 
+@scratch_space()
 def write_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
@@ -50,25 +52,29 @@ def write_validation_report(
     matrix = _matrix(spark, data_dir)
     run = training.train(matrix, settings)
     report, _ = predict.report_validation(matrix, run, output_folder(spark, output_dir), submissions.run_time())
-    return report
+    return pin(report, is_result=True)
 
 
+@scratch_space()
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Rank the features by how often the trained trees split on them."""
     return training.train(_matrix(spark, data_dir), settings).importance(spark)
 
 
+@scratch_space()
 def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Score the clicks of every role with the early-stopped model, to compare fitted and held-out days."""
     matrix = _matrix(spark, data_dir)
     scores = training.train(matrix, settings).model.score(matrix, training.ROW_COLUMNS)
-    return scores.select("split", "row_seq", "role", LABEL, "predicted_score")
+    return pin(scores.select("split", "row_seq", "role", LABEL, "predicted_score"), is_result=True)
 
 
+@scratch_space()
 def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Refit on all labelled days, and give each day's mean score beside its purchase rate and log loss."""
     matrix = _matrix(spark, data_dir)
-    return training.daily_fit(training.refit(matrix, training.train(matrix, settings)), matrix)
+    model = training.refit(matrix, training.train(matrix, settings))
+    return pin(training.daily_fit(model, matrix), is_result=True)
 
 
 def score_with_saved_model(
@@ -80,16 +86,19 @@ def score_with_saved_model(
     return predict.score_from_saved(spark, folder)
 
 
+@scratch_space()
 def feature_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Measure whether the length, count and lookup features help, by training without each family."""
     return experiments.ablate_features(_matrix(spark, data_dir), settings)
 
 
+@scratch_space()
 def select_training_days(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Compare models trained on different groups of days, to decide which days to drop."""
     return experiments.compare_training_days(_matrix(spark, data_dir), settings, DAY_GROUPS)
 
 
+@scratch_space()
 def tune_tree_settings(
     spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK, trials: int = 6
 ) -> DataFrame:

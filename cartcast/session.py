@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,8 +36,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 
-    Results come back in the order of ``jobs``. The caller's job group and pool apply to all.
+    Results come back in the order of ``jobs``. The caller's job group and scratch space apply to all.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

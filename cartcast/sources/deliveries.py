@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.clock import CLOCK, Clock
 from cartcast.operators.lookup import Lookup, drop_listed, join_lookup
 from cartcast.schema import FIELD_TYPES, FIELDS, LABEL, REQUIRED_FIELDS
+from cartcast.sources.scratch import scratch_space
 from cartcast.sources.tables import Table
 
 REJECTIONS = ("bad_header", "bad_field_count", "bad_value")
@@ -73,6 +74,7 @@ class DeliveryStore:
         """Every line loaded so far, partitioned by verdict and day."""
         return Table(self.spark, self.path, partition_by=["verdict", "day"])
 
+    @scratch_space()
     def load(self, lines: DataFrame) -> "DeliveryStore":
         """Load the files that the store hasn't seen by name, so that a rerun adds nothing."""
         if self.table.exists():

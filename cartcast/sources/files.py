@@ -1,25 +1,32 @@
-"""Small metadata files on whatever file system Spark reads: local, HDFS or an object store."""
+"""Folders and small metadata files on whatever Spark reads: local disks, HDFS or an object store."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Sorted paths of the folders and non-empty files that match ``pattern``.
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Paths of the folders and non-empty files that match a glob, from the last name to the first.
 
     An empty file is what a writer leaves when it stops early, so it doesn't count as written.
     """
-    system, path = _locate(spark, pattern)
-    found = system.globStatus(path) or ()
-    return sorted(entry.getPath().toString() for entry in found if entry.isDirectory() or entry.getLen())
+    system, path = locate(spark, pattern)
+    for entry in reversed(system.globStatus(path) or ()):
+        if entry.isDirectory() or entry.getLen():
+            yield entry.getPath().toString()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything is ``matching``."""
+    return any(matching(spark, pattern))
 
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write ``value`` as one JSON file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.create(path)
     try:
         stream.write(json.dumps(value, indent=2).encode())
@@ -29,7 +36,7 @@ def write_json(spark: SparkSession, location: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read one JSON file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return json.loads(stream.readAllBytes())
@@ -37,6 +44,7 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,14 +5,21 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 
+# For each open ``scratch_space``, outermost first: the folders that ``pin`` and ``stage`` made in it.
+_spaces: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("scratch_spaces", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,10 +44,17 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or new_folder(spark, "output")
 
 
-def pin(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage. Suits narrow results that are read back whole."""
+def pin(frame: DataFrame, is_result: bool = False) -> DataFrame:
+    """Compute ``frame`` now and cut its lineage. Suits results that are read back whole.
+
+    A frame that ``is_result`` of the current ``scratch_space`` belongs to the one around it.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    if spaces := _spaces.get()[:-1] if is_result else _spaces.get():
+        folder = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        spaces[-1].append((frame.sparkSession, folder))
+    return pinned
 
 
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +62,27 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    if spaces := _spaces.get():
+        spaces[-1].append((spark, folder))
+    return spark.read.schema(frame.schema).parquet(folder).selectExpr(*frame.columns)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Around a job or a block: at its end, remove the folders that ``pin`` and ``stage`` made for it.
+
+    Nothing else is ever removed. A DataFrame that leaves the block must be a stored table, or be
+    pinned as its result.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    opened = _spaces.set((*_spaces.get(), made))
+    try:
+        yield
+    finally:
+        _spaces.reset(opened)
+        for spark, folder in made:
+            system, path = files.locate(spark, folder)
+            system.delete(path, True)
 
 
 def _temporary_folder(master: str) -> str:

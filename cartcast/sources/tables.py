@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,11 +36,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits())
+        return any(self._commits())
 
     def has_commit(self, name: str) -> bool:
         """Whether a write of this name has been committed."""
-        return bool(self._commits(_checked(name)))
+        return any(self._commits(_checked(name)))
 
     def replace(self, rows: DataFrame, name: str | None = None) -> "Table":
         """Make ``rows`` the table's whole content."""
@@ -60,9 +60,12 @@ class Table:
 
     def folders(self) -> list[str]:
         """The commits that make up the current content, oldest first."""
-        commits = self._commits()
-        replacements = [place for place, folder in enumerate(commits) if _kind(folder) == "replace"]
-        return commits[max(replacements, default=0) :]
+        current = []
+        for folder in self._commits():
+            current.append(folder)
+            if _kind(folder) == "replace":
+                break
+        return current[::-1]
 
     def read(self) -> DataFrame:
         """The table's current rows. Filters on its partition columns skip whole folders."""
@@ -82,7 +85,7 @@ class Table:
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that the write of this name brought."""
-        if not (commits := self._commits(_checked(name))):
+        if not (commits := list(self._commits(_checked(name)))):
             raise FileNotFoundError(f"{self.path} has no commit named {name}")
         return self._scan(commits).drop("commit")
 
@@ -90,12 +93,12 @@ class Table:
         if name is not None and self.has_commit(name):
             logger.info("%s already holds %s", self.path, name)
             return self
-        if kind != "replace" and (commits := self._commits()):
-            types = dict(self._scan(commits[-1:]).drop("commit").dtypes)
+        if kind != "replace" and (latest := next(self._commits(), None)):
+            types = dict(self._scan([latest]).drop("commit").dtypes)
             rows = check_schema(rows, types, f"rows for {self.path}")
 
-        attempts = files.glob(self.spark, f"{self.path}/commit=*")
-        number = _number(attempts[-1]) + 1 if attempts else 1
+        last_attempt = next(files.matching(self.spark, f"{self.path}/commit=*"), None)
+        number = _number(last_attempt) + 1 if last_attempt else 1
         folder = f"{self.path}/commit={number:010d}~{kind}~{name or ''}"
         storage = {"format": "csv", **self.csv_options} if self.csv_options else {"format": "parquet"}
         rows.write.partitionBy(*self.partition_by).save(folder, **storage)
@@ -103,9 +106,10 @@ class Table:
         files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
         return self
 
-    def _commits(self, name: str = "*") -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/commit=*~{name}/{_MARKER}")
-        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+    def _commits(self, name: str = "*") -> Iterator[str]:
+        """Newest first and lazily, so that a write doesn't look into every earlier commit."""
+        attempts = files.matching(self.spark, f"{self.path}/commit=*~{name}")
+        return (folder for folder in attempts if files.exists(self.spark, f"{folder}/{_MARKER}"))
 
     def _marker(self, folder: str) -> dict:
         return files.read_json(self.spark, f"{folder}/{_MARKER}")

@@ -1,4 +1,4 @@
-"""Stored tables: whole commits, repeatable names, and nothing ever deleted."""
+"""Stored tables, whose commits are whole and repeatable, and the shared folder for intermediates."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cartcast.schema import SchemaError
-from cartcast.sources.scratch import shared_folder
+from cartcast.session import concurrently
+from cartcast.sources.scratch import pin, scratch_space, shared_folder, stage
 from cartcast.sources.tables import Table
 from tests.compare import physical_plan, rows_of
 
@@ -79,6 +80,20 @@ def test_misuse_is_refused(table, rows):
         table.append(rows(0, 0, "'a'")).append(rows(1, 1, "7"))
 
 
+def test_a_scratch_space_removes_its_own_intermediates_and_nothing_else(spark):
+    earlier = pin(spark.range(1))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    with scratch_space():
+        with scratch_space():
+            (staged,) = concurrently(spark, lambda: stage(pin(earlier)))
+            result = pin(staged, is_result=True)
+            assert len(set(shared.iterdir()) - before) == 3
+        assert len(set(shared.iterdir()) - before) == result.count() == 1
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 1
+
+
 def cluster_session(settings):
     """Stands in for a session on a cluster."""
     chosen = [None]

@@ -21,7 +21,7 @@ from cartcast.sources.logs import Inputs
 from cartcast.sources.tables import Table
 
 _PATHS = ("train", "test_a", "test_b", "blocked_shops")
-_DAY_ROLES = ("labelled", "train", "dropped", "test")
+_DAY_ROLES = ("labelled", "train", "validation", "dropped", "test")
 _BUDGET = {"learning_rate": float, "max_trees": int, "patience": int}
 
 

@@ -14,12 +14,13 @@ ROLES = ("train", "validation", "test")
 class DayPlan:
     """The roles of the days in a log.
 
-    Labelled days that are neither trained on nor dropped are the validation days. A dropped day
-    is left out even if ``train`` lists it.
+    Unless ``validation`` names them, the validation days are the labelled days that aren't trained
+    on. A dropped day is left out, whichever role lists it.
     """
 
     labelled: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7)
     train: tuple[int, ...] = (1, 2, 3, 4, 5, 6)
+    validation: tuple[int, ...] = ()
     dropped: tuple[int, ...] = ()
     test: tuple[int, ...] = (8,)
     clock: Clock = CLOCK
@@ -27,34 +28,34 @@ class DayPlan:
     def __post_init__(self) -> None:
         if not self.labelled:
             raise ValueError("a day plan needs at least one labelled day")
-        if unlabelled := sorted(set(self.train) - set(self.labelled)):
-            raise ValueError(f"training days {unlabelled} are not labelled days")
-        if shared := sorted(set(self.test) & set(self.labelled)):
-            raise ValueError(f"days {shared} are both labelled and test days")
+        if unlabelled := sorted({*self.train, *self.validation, *self.dropped} - set(self.labelled)):
+            raise ValueError(f"days {unlabelled} are not among the labelled days")
+        if shared := sorted(set(self.test) & set(self.labelled) | set(self.train) & set(self.validation)):
+            raise ValueError(f"days {shared} have two roles")
 
     @property
     def fitted(self) -> tuple[int, ...]:
-        """The training days that are not dropped."""
+        """The days whose clicks have the role ``train``."""
         return tuple(day for day in self.train if day not in self.dropped)
 
     @property
-    def validation(self) -> tuple[int, ...]:
-        """The labelled days held out from training."""
-        return tuple(day for day in self.labelled if day not in (*self.train, *self.dropped))
+    def held_out(self) -> tuple[int, ...]:
+        """The days whose clicks have the role ``validation``."""
+        return tuple(day for day in self.validation or self.labelled if day not in (*self.train, *self.dropped))
 
     def role(self) -> Column:
         """A stacked click's role, or null if its day has none in its split."""
         labelled = F.col("split") == "train"
         return (
             F.when(labelled & self.clock.on_days(self.fitted), "train")
-            .when(labelled & self.clock.on_days(self.validation), "validation")
+            .when(labelled & self.clock.on_days(self.held_out), "validation")
             .when(~labelled & self.clock.on_days(self.test), "test")
             .alias("role")
         )
 
     def has_role(self) -> Column:
         """Whether a stacked click has a role, as timestamp ranges that a Parquet scan can use."""
-        labelled = self.clock.on_days((*self.fitted, *self.validation))
+        labelled = self.clock.on_days((*self.fitted, *self.held_out))
         return F.when(F.col("split") == "train", labelled).otherwise(self.clock.on_days(self.test))
 
 

@@ -35,7 +35,7 @@ def yardstick_losses(log: DataFrame, days: DayPlan = WEEK, keys: Sequence[str] =
 
     All rows with one key value get one score, so the losses follow from counts and no click is joined.
     """
-    fitted, held_out = days.clock.on_days(days.fitted), days.clock.on_days(days.validation)
+    fitted, held_out = days.clock.on_days(days.fitted), days.clock.on_days(days.held_out)
     base = F.lit(base_rate(log.where(fitted)))
     values = log.where(fitted | held_out).unpivot([fitted.alias("fitted"), LABEL], list(keys), "key", "value")
     groups = values.groupBy("key", "value").agg(

@@ -103,7 +103,8 @@ def test_validation_labels_reach_no_training_or_validation_feature_in_a_leak_fre
 
 def test_the_feature_table_is_stored_by_the_planned_roles_and_days(spark, small_dir, tmp_path, caplog):
     caplog.set_level("INFO", "cartcast")
-    build_features(spark, small_dir, str(tmp_path), FeaturePlan(DayPlan(train=(2, 3), dropped=(1, 4, 5, 7))))
+    days = DayPlan(train=(1, 2, 3), validation=(6,), dropped=(1,))
+    build_features(spark, small_dir, str(tmp_path), FeaturePlan(days))
     folders = {f"{day.parent.name}/{day.name}" for day in tmp_path.glob("features/*/role=*/day=*")}
     assert folders == {"role=train/day=2", "role=train/day=3", "role=validation/day=6", "role=test/day=8"}
     assert any(message.startswith("validation") and "to 2018-09-23" in message for message in caplog.messages)

@@ -53,7 +53,7 @@ def test_dropped_days_have_no_role_and_the_rest_validate(spark):
     ]
 
 
-@pytest.mark.parametrize("roles", [{"train": (9,)}, {"test": (7,)}, {"labelled": (), "train": ()}])
+@pytest.mark.parametrize("roles", [{"train": (9,)}, {"test": (7,)}, {"validation": (6,)}, {"labelled": ()}])
 def test_contradictory_day_plans_are_refused(roles):
     with pytest.raises(ValueError, match="day"):
         DayPlan(**roles)

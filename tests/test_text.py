@@ -71,6 +71,20 @@ def test_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
     assert sorted(rows_of(loaded.select("row_seq", "instance_id"))) == [(0, 9), (1, 10), (2, 100)]
 
 
+def test_files_may_end_their_lines_with_carriage_returns(spark, tmp_path):
+    clicks = made_up.clicks({LABEL: 1}, {"shop_score_description": None})
+    for split, header in (("train", LABELLED_HEADER), ("test_a", UNLABELLED_HEADER)):
+        lines = [header, *(made_up.line_of(click, labelled=split == "train") for click in clicks)]
+        (tmp_path / split).write_bytes("".join(f"{text}\r\n" for text in lines).encode())
+    loaded = read_text_splits(spark, {split: str(tmp_path / split) for split in ("train", "test_a")})
+    assert sorted(rows_of(loaded.select("split", "row_seq", "shop_score_description", LABEL))) == [
+        ("test_a", 0, 0.5, None),
+        ("test_a", 1, None, None),
+        ("train", 0, 0.5, 1),
+        ("train", 1, None, 0),
+    ]
+
+
 @pytest.mark.parametrize(
     ("lines", "complaint"),
     [

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -55,8 +56,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in catalog().items():
-        print(f"{name:<28}{inspect.getdoc(query)}")
+    sys.stdout.write("".join(f"{name:<28}{inspect.getdoc(query)}\n" for name, query in catalog().items()))
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

@@ -131,9 +131,9 @@ def feature_matrix(
 
 def role_summary(features: DataFrame) -> DataFrame:
     """Rows and time range of each role."""
-    return features.groupBy("role").agg(
-        F.count("*").alias("row_count"), F.min("time_").alias("first_time"), F.max("time_").alias("last_time")
-    )
+    # The extremes of a text column would need a sort.
+    ends = [F.expr(f"string({end}(CAST(time_ AS timestamp_ntz)))") for end in ("min", "max")]
+    return features.groupBy("role").agg(F.count("*"), *ends).toDF("role", "row_count", "first_time", "last_time")
 
 
 def _from_raw_logs(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan) -> tuple[DataFrame, Lookup]:

@@ -21,9 +21,10 @@ from cartcast.sources.scratch import pin
 # Tasks carry their code with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_INT64 = np.iinfo(np.int64)
 _MOMENTS = (
     "pair bigint, n bigint, products double, origin_a double, origin_b double, mean_a double, mean_b double, "
-    "squares_a double, squares_b double, low_a double, low_b double, high_a double, high_b double"
+    "squares_a double, squares_b double, low_a bigint, low_b bigint, high_a bigint, high_b bigint"
 )
 
 
@@ -62,23 +63,26 @@ def _task_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
     """Cell [a, b] of each matrix describes column a over the rows in which a and b are present.
 
     Values are taken relative to their column's first, or large ids and times would swamp their spread.
+    ``low`` and ``high`` are extremes of the values' bits, which tell exactly whether they all agree.
     """
     n, sums, squares, products = np.zeros((4, width, width))
-    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+    low, high = np.full((width, width), _INT64.max), np.full((width, width), _INT64.min)
     origin = np.zeros(width)
     for batch in batches:
-        for place, column in enumerate(batch.columns):
-            if n[place, place] == 0 and column.null_count < len(column):
-                origin[place] = column.drop_null()[0].as_py()
-        values = np.array([_distances(column, start) for column, start in zip(batch.columns, origin, strict=True)])
-        present = ~np.isnan(values)
-        centred, counted = np.where(present, values, 0.0), present.astype(float)
+        columns = [column.fill_null(0).to_numpy() for column in batch.columns]
+        present = np.array([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
+        for place in np.flatnonzero((n.diagonal() == 0) & present.any(axis=1)):
+            origin[place] = columns[place][present[place].argmax()]
+        centred = np.where(present, list(map(_distances, columns, origin)), 0.0)
+        counted = present.astype(float)
         n += counted @ counted.T
         sums += centred @ counted.T
         squares += centred**2 @ counted.T
         products += centred @ centred.T
-        low = np.fmin(low, _pairwise_min(values, present))
-        high = np.fmax(high, -_pairwise_min(-values, present))
+        # Adding 0 turns -0.0 into 0.0.
+        bits = np.array([(column + 0).view(np.int64) for column in columns])
+        low = np.minimum(low, _pairwise(np.minimum, _INT64.max, bits, present))
+        high = np.maximum(high, _pairwise(np.maximum, _INT64.min, bits, present))
 
     a, b = np.nonzero(np.triu(n))
     offset = sums / np.maximum(n, 1)
@@ -90,31 +94,29 @@ def _task_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
     yield pa.RecordBatch.from_pydict(moments)
 
 
-def _distances(column: pa.Array, origin: float) -> np.ndarray:
-    """Doubles with NaN for null. Integers are subtracted half by half, which is exact and can't overflow."""
-    if not pa.types.is_int64(column.type):
-        return column.to_numpy(zero_copy_only=False) - origin
-    whole, start = column.fill_null(0).to_numpy(), int(origin)
-    distance = ((whole >> 32) - (start >> 32)) * 2.0**32 + ((whole & 0xFFFFFFFF) - (start & 0xFFFFFFFF))
-    return np.where(column.is_valid(), distance, np.nan)
+def _distances(values: np.ndarray, origin: float) -> np.ndarray:
+    """Integers are subtracted half by half, which loses no low digit and can't overflow."""
+    if values.dtype != np.int64:
+        return values - origin
+    start = int(origin)
+    return ((values >> 32) - (start >> 32)) * 2.0**32 + ((values & 0xFFFFFFFF) - (start & 0xFFFFFFFF))
 
 
-def _pairwise_min(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+def _pairwise(extreme: np.ufunc, initial: int, values: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Complete rows serve every pair at once; only the others are gone through column by column."""
     complete = present.all(axis=0)
-    shared = np.fmin.reduce(values, axis=1, initial=np.inf, where=complete)
-    rest = values[:, ~complete]
-    own = [np.fmin.reduce(rest, axis=1, initial=np.inf, where=has_b) for has_b in present[:, ~complete]]
-    return np.fmin(shared, own).T
+    shared = extreme.reduce(values, axis=1, initial=initial, where=complete)
+    values, present = values[:, ~complete], present[:, ~complete]
+    own = [extreme.reduce(values, axis=1, initial=initial, where=present & has_b) for has_b in present]
+    return extreme(shared, own).T
 
 
 def _merge(moments: DataFrame) -> DataFrame:
     """Pool the tasks' moments around each pair's overall means (Chan, Golub and LeVeque, 1979)."""
     for side in "ab":
-        shift = f"(origin_{side} - min(origin_{side}) OVER (PARTITION BY pair))"
-        shifted = {f"{name}_{side}": F.expr(f"{name}_{side} + {shift}") for name in ("mean", "low", "high")}
-        overall = f"sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
-        moments = moments.withColumns(shifted).withColumn(f"gap_{side}", F.expr(f"mean_{side} - {overall}"))
+        mean = F.expr(f"mean_{side} + (origin_{side} - min(origin_{side}) OVER (PARTITION BY pair))")
+        gap = F.expr(f"mean_{side} - sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)")
+        moments = moments.withColumn(f"mean_{side}", mean).withColumn(f"gap_{side}", gap)
     pooled = moments.groupBy("pair").agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(products + n * gap_a * gap_b) AS products"),

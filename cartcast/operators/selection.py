@@ -29,6 +29,11 @@ def sample(rows: DataFrame, share: float, seed: int = 0, row_id: Sequence[str] =
 
 
 def first_rows(rows: DataFrame, count: int, by: str, groups: Sequence[str], order: str = "row_seq") -> DataFrame:
-    """The first ``count`` rows in ``order`` of each of ``groups``. Every task keeps only that many."""
-    heads = [rows.where(F.col(by) == group).orderBy(order).limit(count) for group in groups]
-    return reduce(DataFrame.union, heads)
+    """The first ``count`` rows of each of ``groups``, by the column ``order``, which is unique there.
+
+    Only that column is scanned in full. The cut-offs found in it let the scan of whole rows skip
+    nearly every file.
+    """
+    heads = [rows.where(F.col(by) == group).select(by, order).orderBy(order).limit(count) for group in groups]
+    cutoffs = dict(sorted(reduce(DataFrame.union, heads).collect()))
+    return matching_any(rows, [(F.col(by) == group) & (F.col(order) <= last) for group, last in cutoffs.items()])

@@ -55,8 +55,11 @@ class Table:
         return self._commit(rows, "upsert", name, key)
 
     def compact(self) -> "Table":
-        """Fold appends and upserts into one commit, so that reading needs no merge."""
-        return self.replace(self.read())
+        """Fold appends and upserts into one commit of the same layout, so that reading needs no merge."""
+        rows = self.read()
+        layout = self._marker(next(self._commits()))
+        Table(self.spark, self.path, layout["partition_by"], layout["csv_options"]).replace(rows)
+        return self
 
     def folders(self) -> list[str]:
         """The commits that make up the current content, oldest first."""
@@ -94,16 +97,15 @@ class Table:
             logger.info("%s already holds %s", self.path, name)
             return self
         if kind != "replace" and (latest := next(self._commits(), None)):
-            types = dict(self._scan([latest]).drop("commit").dtypes)
-            rows = check_schema(rows, types, f"rows for {self.path}")
+            fields = StructType.fromJson(self._marker(latest)["schema"])
+            rows = check_schema(rows, {field.name: field.dataType.simpleString() for field in fields}, self.path)
 
         last_attempt = next(files.matching(self.spark, f"{self.path}/commit=*"), None)
         number = _number(last_attempt) + 1 if last_attempt else 1
         folder = f"{self.path}/commit={number:010d}~{kind}~{name or ''}"
-        storage = {"format": "csv", **self.csv_options} if self.csv_options else {"format": "parquet"}
-        rows.write.partitionBy(*self.partition_by).save(folder, **storage)
-        marker = {"storage": storage, "key": key, "schema": rows.schema.jsonValue()}
-        files.write_json(self.spark, f"{folder}/{_MARKER}", marker)
+        rows.write.partitionBy(*self.partition_by).save(folder, **_storage(self.csv_options))
+        layout = {"partition_by": self.partition_by, "csv_options": self.csv_options}
+        files.write_json(self.spark, f"{folder}/{_MARKER}", {**layout, "key": key, "schema": rows.schema.jsonValue()})
         return self
 
     def _commits(self, name: str = "*") -> Iterator[str]:
@@ -117,10 +119,14 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         marker = self._marker(folders[-1])
         schema = StructType.fromJson(marker["schema"]).add("commit", StringType())
-        rows = self.spark.read.load(folders, schema=schema, basePath=self.path, **marker["storage"])
+        rows = self.spark.read.load(folders, schema=schema, basePath=self.path, **_storage(marker["csv_options"]))
         return rows.selectExpr(*schema.names)
 
 
+def _storage(csv_options: Mapping[str, str] | None) -> dict[str, str]:
+    return {"format": "csv", **csv_options} if csv_options else {"format": "parquet"}
+
+
 def _newest_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("commit")))
     return changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -80,6 +80,15 @@ def test_correlations_are_pairwise_complete_and_keep_close_ids_apart(spark, conf
     assert_same_rows(rows_of(result), expected)
 
 
+def test_a_column_that_is_constant_only_beside_another_has_no_correlation_with_it(spark):
+    # Every task starts at another value of x, so none of them computes with the same numbers.
+    rows = spark.range(400, numPartitions=20).selectExpr(
+        "if(id % 2 = 0, sin(id), 0.1D) AS x", "if(id % 2 = 0, NULL, id) AS y", "if(id % 3 = 0, -0.0D, 0.0D) AS zero"
+    )
+    defined = correlations(rows, ["x", "y", "zero"]).where("r IS NOT NULL")
+    assert sorted(rows_of(defined.select("column_a", "column_b"))) == [("x", "x"), ("y", "y")]
+
+
 def test_codes_follow_the_code_point_order_of_the_text(spark):
     rows = [(0, 2, "𝒳"), (1, 10, "～"), (2, -1, None), (3, None, "nan"), (4, 10, "")]
     data = table(spark, rows, row_seq="bigint", number="int", word="string")

@@ -41,8 +41,10 @@ def test_a_named_commit_is_applied_once_even_after_compaction(table, rows):
 
 def test_the_newest_upsert_wins(table, rows):
     table.append(rows(0, 2, "'a'")).upsert(rows(1, 3, "'b'"), ["id"]).upsert(rows(2, 2, "'c'"), ["id"])
-    assert content(table) == content(table.compact()) == [(0, "a"), (1, "b"), (2, "c"), (3, "b")]
+    assert content(table) == [(0, "a"), (1, "b"), (2, "c"), (3, "b")]
+    assert content(table) == content(Table(table.spark, table.path).compact())
     assert len(table.folders()) == 1
+    assert all("/day=" in file for file in table.read().inputFiles())
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(table, rows):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.missing import all_present, null_to_unknown, unknown_to_null
 from cartcast.model.gender import PROFILE_FIELDS, fill_gender
-from cartcast.queries.fragments import CLICKS, DAY, MISSING_COUNT, SIDES, is_missing, union_all
+from cartcast.queries.fragments import CLICKS, DAY, MISSING_COUNT, POS, SIDES, is_missing, union_all
 from cartcast.reports import missing
 from cartcast.schema import FIELDS, LABEL, NUMERIC_FIELDS
 from cartcast.sources.logs import read_clicks, read_train
@@ -86,13 +86,23 @@ def missing_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.by_row(read_clicks(spark, data_dir))
 
 
+_NAMES = ", ".join(f"if({is_missing(field)}, '{field}', NULL)" for field in FIELDS)
 MISSING_PER_ROW_SQL = f"""
-SELECT split, row_seq, {MISSING_COUNT} AS missing_count,
-       concat_ws(',', {", ".join(f"if({is_missing(field)}, '{field}', NULL)" for field in FIELDS)}) AS missing_columns,
+SELECT split, row_seq, {MISSING_COUNT} AS missing_count, concat_ws(',', {_NAMES}) AS missing_columns,
        row_number() OVER (PARTITION BY split ORDER BY missing_count DESC, row_seq) AS position
 FROM {CLICKS}"""
 
 
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fields go missing together and how such clicks convert, to set the sparse-row rule by."""
+    return missing.patterns(read_train(spark, data_dir))
+
+
+MISSING_PATTERNS_SQL = f"""
+SELECT concat_ws(',', {_NAMES}) AS missing_columns, count(*) AS clicks, {POS} AS purchases, avg(is_trade) AS rate
+FROM train_log GROUP BY ALL"""
+
+
 def missing_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks that lack one, two or more fields, also without those that lack only the gender."""
     return missing.rows_by_count(read_clicks(spark, data_dir))

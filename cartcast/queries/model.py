@@ -6,7 +6,8 @@ These queries are for exploring, so they default to the ``QUICK`` tree settings.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.model import baselines, experiments, training
+from cartcast.features.table import STANDARD_FEATURES, FeaturePlan
+from cartcast.model import baselines, evaluation, experiments, training
 from cartcast.model.settings import QUICK, TreeSettings
 from cartcast.plans import predict
 from cartcast.queries.fragments import CLICKS, TIMED_TRAIN, union_all
@@ -55,6 +56,14 @@ def write_validation_report(
     return pin(report, is_result=True)
 
 
+@scratch_space()
+def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+    """Compare the mean score with the purchase rate in each tenth of the validation clicks, by score."""
+    matrix = _matrix(spark, data_dir)
+    scores = evaluation.validation_scores(training.train(matrix, settings).model, matrix)
+    return pin(evaluation.fit_by_score_band(scores), is_result=True)
+
+
 @scratch_space()
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Rank the features by how often the trained trees split on them."""
@@ -74,7 +83,7 @@ def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = QUIC
     """Refit on all labelled days, and give each day's mean score beside its purchase rate and log loss."""
     matrix = _matrix(spark, data_dir)
     model = training.refit(matrix, training.train(matrix, settings))
-    return pin(training.daily_fit(model, matrix), is_result=True)
+    return pin(evaluation.daily_fit(model, matrix), is_result=True)
 
 
 def score_with_saved_model(
@@ -107,6 +116,13 @@ def tune_tree_settings(
     return experiments.compare_settings(_matrix(spark, data_dir), candidates)
 
 
+def leakage_check(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+    """Measure how much the standard features flatter the validation loss, by training without leaks too."""
+    plans = {"standard": STANDARD_FEATURES, "leak_free": FeaturePlan(leak_free=True, scale_by_train=True)}
+    blocked = read_table(spark, data_dir, "blocked_shops")
+    return experiments.compare_plans(read_clicks(spark, data_dir), blocked, plans, settings)
+
+
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the validation log loss of five simple scorers, as yardsticks for the model."""
     return baselines.yardstick_losses(read_train(spark, data_dir))

@@ -132,6 +132,22 @@ SELECT column_name, key_value, min(split) AS only_in, count(*) AS clicks FROM ({
 WHERE key_value <> -1 GROUP BY ALL HAVING count(DISTINCT split) = 1"""
 
 
+def cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many test clicks have an item, brand, city, shop or user that the model never saw."""
+    return splits.cold_starts(read_clicks(spark, data_dir), (*ENTITY_COLUMNS, "user_id"))
+
+
+COLD_START_SHARE_SQL = union_all(
+    f"""SELECT '{name}' AS column_name, count(DISTINCT {name}) AS test_keys,
+               count(DISTINCT {name}) FILTER (is_new) AS new_keys, count(*) AS test_clicks,
+               count(*) FILTER (is_new) AS new_clicks, avg(is_new::INT) AS new_share
+        FROM (SELECT {name}, NOT EXISTS (FROM train_log WHERE {name} = click.{name}) AS is_new
+              FROM {CLICKS} AS click WHERE split <> 'train' AND {name} <> -1)
+        HAVING test_clicks > 0"""
+    for name in (*ENTITY_COLUMNS, "user_id")
+)
+
+
 def day_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each labelled day is from the test day in hourly traffic and repeat clicking."""
     return splits.day_distances(read_clicks(spark, data_dir))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.missing import all_missing, missing_count, missing_names, present_sql
+from cartcast.functions.rates import rate
 from cartcast.operators.ranking import with_position
 from cartcast.operators.selection import matching_any, sample
+from cartcast.reports.conversion import counts_by
 from cartcast.reports.splits import train_or_test
 from cartcast.schema import FIELDS, LABEL
 from cartcast.sources.scratch import pin
@@ -86,6 +88,12 @@ def rows_by_count(clicks: DataFrame, discounted: str = "user_gender_id") -> Data
     )
 
 
+def patterns(log: DataFrame) -> DataFrame:
+    """Clicks, purchases and rate for each combination of missing fields that occurs."""
+    counts = counts_by(log.withColumn("missing_columns", missing_names()), "missing_columns")
+    return counts.withColumn("rate", rate())
+
+
 def lacking_groups(log: DataFrame, groups: Mapping[str, Sequence[str]] = FIELD_GROUPS) -> DataFrame:
     """One row per click and ``column_group`` of which every field is missing."""
     lacks = {name: all_missing(fields) for name, fields in groups.items()}

@@ -90,6 +90,21 @@ def one_sided_keys(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def cold_starts(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: its known values in the test logs, those without a labelled click, and their clicks."""
+    tested = value_counts(clicks, columns).where(f"key_value <> {UNKNOWN} AND test_count > 0")
+    return (
+        tested.groupBy("column_name")
+        .agg(
+            F.expr("count(*) AS test_keys"),
+            F.expr("count_if(train_count IS NULL) AS new_keys"),
+            F.expr("sum(test_count) AS test_clicks"),
+            F.expr("sum(if(train_count IS NULL, test_count, 0)) AS new_clicks"),
+        )
+        .withColumn("new_share", F.expr("new_clicks / test_clicks"))
+    )
+
+
 def domains(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of ``columns`` in the labelled and the test logs, numbered upwards with null last."""
     values = clicks.unpivot(train_or_test(), list(columns), "column_name", "key_value").distinct()

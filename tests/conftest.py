@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         # Neither UTC nor the logs' zone, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # The tests compile thousands of classes that each run for a moment, so optimising them is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -15,6 +15,7 @@ from cartcast.days import WEEK, DayPlan
 from cartcast.functions.rates import label_counts, mixed_rate, odds, summed_counts
 from cartcast.operators.lookup import Lookup, join_lookup
 from cartcast.schema import LABEL
+from cartcast.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,9 @@ def entries_of(fitted: DataFrame, stat_map: StatMap) -> DataFrame:
 
 def _attach(clicks: DataFrame, fitted: Lookup, map_days: Mapping[StatMap, Column | None]) -> DataFrame:
     for stat_map, map_day in map_days.items():
+        if not fitted.fits_broadcast():
+            # A shuffled join reads its clicks twice, which would repeat all the joins before it.
+            clicks = pin(clicks)
         entries = entries_of(fitted.table, stat_map)
         if map_day is None:
             clicks = join_lookup(clicks, Lookup(entries.drop("day"), fitted.size), [stat_map.key])

@@ -36,13 +36,19 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def sql_result(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """A statement's columns, with Spark's names for their types, and its rows."""
+    with connect(data_dir) as database:
+        result = database.sql(sql)
+        types = [SPARK_TYPES.get(str(sql_type), str(sql_type)) for sql_type in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, order and types, and the same rows in any order."""
-    with connect(data_dir) as database:
-        expected = database.sql(sql)
-        types = [SPARK_TYPES.get(str(sql_type), str(sql_type)) for sql_type in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(rows_of(frame), expected.fetchall())
+    columns, rows = sql_result(sql, data_dir)
+    assert frame.dtypes == columns
+    assert_same_rows(rows_of(frame), rows)
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,13 @@ from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING
 from cartcast.session import get_session
 from tests import made_up
 
+# Make small data take the paths of large data: no lookup is broadcast and no partitions merge.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,25 +24,18 @@ def spark() -> SparkSession:
         # Neither UTC nor the logs' zone, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # The tests compile thousands of classes that each run for a moment, so optimising them is wasted.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
     return get_session("local[*]", settings)
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
-    """Changes session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
     for name, value in before.items():
         if value is None:
             spark.conf.unset(name)
@@ -43,15 +44,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Makes small data take the paths of large data: no lookup is broadcast and no partitions merge."""
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
+
+
+@pytest.fixture(scope="class")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

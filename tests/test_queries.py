@@ -1,9 +1,13 @@
 """The ready-made queries against the SQL that states their results."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
+from pyspark.sql import DataFrame
 
 from cartcast.queries import catalog, sql_of
-from tests.compare import assert_matches_sql, physical_plan, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of, sql_result
 
 QUERIES = catalog()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -26,44 +30,73 @@ FIXED_ROW_COUNTS = {
     "select_training_days": 3,
     "split_sizes": 5,
 }
+EMPTY_WITHOUT_CLICKS = (
+    "approx_frequent_keys",
+    "assemble_features",
+    "brand_rate",
+    "head_rows",
+    "histogram",
+    "impute_gender",
+    "merge_late_clicks",
+    "property_tfidf",
+    "read_click_log",
+    "refresh_daily_counts",
+    "stream_clean_clicks",
+    "stream_hourly_conversion",
+    "write_submission",
+)
+
+
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: list[tuple]
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The class's selected queries as futures. On tables this small, one query leaves most cores idle."""
+
+    def run(name):
+        frame = QUERIES[name](spark, data_dir)
+        return Result(frame, rows_of(frame))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(QUERIES[name]), small_dir)
+@pytest.fixture(scope="class")
+def data_dir(request):
+    return request.getfixturevalue(request.cls.folder)
+
+
+class TestOnTypicalRows:
+    folder = "small_dir"
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_query_matches_its_sql_without_cross_joins(self, results, data_dir, name):
+        frame, rows = results[name].result()
+        columns, expected = sql_result(sql_of(QUERIES[name]), data_dir)
+        assert frame.dtypes == columns
+        assert_same_rows(rows, expected)
+        assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(frame)]
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-    assert_matches_sql(result, sql_of(QUERIES[name]), odd_dir)
-
-
-@pytest.mark.parametrize("name", FIXED_ROW_COUNTS)
-def test_fixed_report_has_only_zeros_and_nulls_without_clicks(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
-    assert len(rows) == FIXED_ROW_COUNTS[name]
-    assert {value for row in rows for value in row if not isinstance(value, str)} <= {0, None}
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "approx_frequent_keys",
-        "assemble_features",
-        "brand_rate",
-        "histogram",
-        "impute_gender",
-        "merge_late_clicks",
-        "property_tfidf",
-        "read_click_log",
-        "refresh_daily_counts",
-        "stream_clean_clicks",
-        "stream_hourly_conversion",
-        "write_submission",
-    ],
-)
-def test_query_is_empty_without_clicks(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+class TestOnOddRowsWithoutBroadcasts(TestOnTypicalRows):
+    folder = "odd_dir"
+
+
+class TestWithoutClicks:
+    folder = "empty_dir"
+
+    @pytest.mark.parametrize("name", FIXED_ROW_COUNTS)
+    def test_fixed_report_has_only_zeros_and_nulls(self, results, name):
+        rows = results[name].result().rows
+        assert len(rows) == FIXED_ROW_COUNTS[name]
+        assert {value for row in rows for value in row if not isinstance(value, str)} <= {0, None}
+
+    @pytest.mark.parametrize("name", EMPTY_WITHOUT_CLICKS)
+    def test_query_is_empty(self, results, name):
+        assert results[name].result().rows == []

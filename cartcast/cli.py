@@ -1,4 +1,4 @@
-"""The command line: ``python -m cartcast {predict,profile,query,list}``."""
+"""The command line: ``python -m cartcast {predict,profile,load,query,list}``."""
 
 import argparse
 import inspect
@@ -18,8 +18,11 @@ from cartcast.plans.predict import predict
 from cartcast.plans.profile import profile
 from cartcast.queries import catalog
 from cartcast.session import get_session
+from cartcast.sources.deliveries import DeliveryStore
 from cartcast.sources.logs import Inputs
+from cartcast.sources.scratch import scratch_space
 from cartcast.sources.tables import Table
+from cartcast.sources.text import read_lines
 
 _PATHS = ("train", "test_a", "test_b", "blocked_shops")
 _DAY_ROLES = ("labelled", "train", "validation", "dropped", "test")
@@ -31,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
-    arguments.run(arguments)
+    with scratch_space():
+        arguments.run(arguments)
 
 
 def _predict(arguments: argparse.Namespace) -> None:
@@ -46,6 +50,12 @@ def _profile(arguments: argparse.Namespace) -> None:
     profile(_session(arguments), inputs, arguments.output, days).orderBy("column_name", "split").show(100, False)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    store = DeliveryStore(spark, arguments.output, _clock(arguments)).load(read_lines(spark, arguments.files))
+    store.table.read().groupBy("verdict").count().orderBy("verdict").show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark, query = _session(arguments), catalog()[arguments.name]
     writes = "output_dir" in inspect.signature(query).parameters
@@ -72,10 +82,14 @@ def _inputs(arguments: argparse.Namespace) -> Inputs:
     return Inputs(log_format=arguments.format, **paths)
 
 
+def _clock(arguments: argparse.Namespace) -> Clock:
+    return Clock(arguments.first_day, int(arguments.utc_offset * HOUR))
+
+
 def _days(arguments: argparse.Namespace) -> DayPlan:
-    clock = Clock(arguments.first_day, int(arguments.utc_offset * HOUR))
+    roles = {role: tuple(getattr(arguments, f"{role}_days")) for role in _DAY_ROLES}
     try:
-        return DayPlan(clock=clock, **{role: tuple(getattr(arguments, f"{role}_days")) for role in _DAY_ROLES})
+        return DayPlan(**roles, clock=_clock(arguments))
     except ValueError as error:
         raise SystemExit(str(error)) from error
 
@@ -100,7 +114,11 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
     session.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[session])
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--first-day", type=date.fromisoformat, default=CLOCK.first_day, help="the date of day 1")
+    clock.add_argument("--utc-offset", type=float, default=CLOCK.utc_offset_seconds / HOUR, help="in hours")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[session, clock])
     job.add_argument("--data", help="folder of Parquet tables")
     for name in _PATHS:
         job.add_argument(_flag(name), help=f"path of {name}, in place of the data folder's table")
@@ -108,8 +126,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="folder to write into")
     for role in _DAY_ROLES:
         job.add_argument(f"--{role}-days", type=int, nargs="*", default=getattr(WEEK, role), metavar="DAY")
-    job.add_argument("--first-day", type=date.fromisoformat, default=CLOCK.first_day, help="the date of day 1")
-    job.add_argument("--utc-offset", type=float, default=CLOCK.utc_offset_seconds / HOUR, help="in hours")
 
     parser = argparse.ArgumentParser(prog="cartcast", description="Click-log analytics and purchase prediction.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -124,6 +140,11 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("profile", parents=[job], help="write the exploratory reports").set_defaults(run=_profile)
 
+    command = commands.add_parser("load", parents=[session, clock], help="load new text files, quarantining bad lines")
+    command.add_argument("--files", required=True, help="a delivered file, or a folder or glob of them")
+    command.add_argument("--output", required=True, help="folder of the typed table and the quarantine")
+    command.set_defaults(run=_load)
+
     command = commands.add_parser("query", parents=[session], help="run one ready-made query")
     command.add_argument("name", choices=catalog(), metavar="name", help="see the list command")
     command.add_argument("--data", required=True, help="folder of Parquet tables")

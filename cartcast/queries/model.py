@@ -4,6 +4,9 @@ These queries are for exploring, so they default to the ``QUICK`` tree settings.
 ``cartcast.plans.predict`` default to ``THOROUGH``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.features.table import STANDARD_FEATURES, FeaturePlan
@@ -27,8 +30,11 @@ SEARCH_SPACE = {
 }
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.training_matrix(read_clicks(spark, data_dir), read_table(spark, data_dir, "blocked_shops"))
+@contextmanager
+def _matrix(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The model's input, which is removed again when the block ends."""
+    with scratch_space():
+        yield training.training_matrix(read_clicks(spark, data_dir), read_table(spark, data_dir, "blocked_shops"))
 
 
 def predict_conversions(
@@ -39,51 +45,47 @@ def predict_conversions(
     return predict.predict(spark, inputs, output_folder(spark, output_dir), settings=settings).scores
 
 
-@scratch_space()
 def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Train the model, and give its validation loss after each tree with the best count marked."""
-    return training.train(_matrix(spark, data_dir), settings).curve(spark)
+    with _matrix(spark, data_dir) as matrix:
+        return training.train(matrix, settings).curve(spark)
 
 
-@scratch_space()
 def write_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
 ) -> DataFrame:
     """Score the validation day with the trained model, and write the predictions beside the truth."""
-    matrix = _matrix(spark, data_dir)
-    run = training.train(matrix, settings)
-    report, _ = predict.report_validation(matrix, run, output_folder(spark, output_dir), submissions.run_time())
-    return pin(report, is_result=True)
+    with _matrix(spark, data_dir) as matrix:
+        run = training.train(matrix, settings)
+        report, _ = predict.report_validation(matrix, run, output_folder(spark, output_dir), submissions.run_time())
+        return pin(report, is_result=True)
 
 
-@scratch_space()
 def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Compare the mean score with the purchase rate in each tenth of the validation clicks, by score."""
-    matrix = _matrix(spark, data_dir)
-    scores = evaluation.validation_scores(training.train(matrix, settings).model, matrix)
-    return pin(evaluation.fit_by_score_band(scores), is_result=True)
+    with _matrix(spark, data_dir) as matrix:
+        scores = evaluation.validation_scores(training.train(matrix, settings).model, matrix)
+        return pin(evaluation.fit_by_score_band(scores), is_result=True)
 
 
-@scratch_space()
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Rank the features by how often the trained trees split on them."""
-    return training.train(_matrix(spark, data_dir), settings).importance(spark)
+    with _matrix(spark, data_dir) as matrix:
+        return training.train(matrix, settings).importance(spark)
 
 
-@scratch_space()
 def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Score the clicks of every role with the early-stopped model, to compare fitted and held-out days."""
-    matrix = _matrix(spark, data_dir)
-    scores = training.train(matrix, settings).model.score(matrix, training.ROW_COLUMNS)
-    return pin(scores.select("split", "row_seq", "role", LABEL, "predicted_score"), is_result=True)
+    with _matrix(spark, data_dir) as matrix:
+        scores = training.train(matrix, settings).model.score(matrix, training.ROW_COLUMNS)
+        return pin(scores.select("split", "row_seq", "role", LABEL, "predicted_score"), is_result=True)
 
 
-@scratch_space()
 def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Refit on all labelled days, and give each day's mean score beside its purchase rate and log loss."""
-    matrix = _matrix(spark, data_dir)
-    model = training.refit(matrix, training.train(matrix, settings))
-    return pin(evaluation.daily_fit(model, matrix), is_result=True)
+    with _matrix(spark, data_dir) as matrix:
+        model = training.refit(matrix, training.train(matrix, settings))
+        return pin(evaluation.daily_fit(model, matrix), is_result=True)
 
 
 def score_with_saved_model(
@@ -95,25 +97,24 @@ def score_with_saved_model(
     return predict.score_from_saved(spark, folder)
 
 
-@scratch_space()
 def feature_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Measure whether the length, count and lookup features help, by training without each family."""
-    return experiments.ablate_features(_matrix(spark, data_dir), settings)
+    with _matrix(spark, data_dir) as matrix:
+        return experiments.ablate_features(matrix, settings)
 
 
-@scratch_space()
 def select_training_days(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
     """Compare models trained on different groups of days, to decide which days to drop."""
-    return experiments.compare_training_days(_matrix(spark, data_dir), settings, DAY_GROUPS)
+    with _matrix(spark, data_dir) as matrix:
+        return experiments.compare_training_days(matrix, settings, DAY_GROUPS)
 
 
-@scratch_space()
 def tune_tree_settings(
     spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK, trials: int = 6
 ) -> DataFrame:
     """Search leaf count, depth, learning rate and sampling shares for the lowest validation loss."""
-    candidates = experiments.draw_settings(settings, SEARCH_SPACE, trials)
-    return experiments.compare_settings(_matrix(spark, data_dir), candidates)
+    with _matrix(spark, data_dir) as matrix:
+        return experiments.compare_settings(matrix, experiments.draw_settings(settings, SEARCH_SPACE, trials))
 
 
 def leakage_check(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:

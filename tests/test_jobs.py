@@ -13,6 +13,7 @@ from cartcast.model.settings import QUICK
 from cartcast.queries import catalog, sql_of
 from cartcast.queries.model import score_with_saved_model
 from cartcast.schema import SPLITS, SchemaError
+from cartcast.sources.deliveries import DeliveryStore
 from cartcast.sources.logs import Inputs, read_table
 from cartcast.sources.tables import Table
 from cartcast.sources.text import write_log_text
@@ -78,6 +79,18 @@ def test_profile_writes_every_report(spark, small_dir, tmp_path):
         assert_matches_sql(Table(spark, str(tmp_path / name)).read(), sql_of(catalog()[name]), small_dir)
 
 
+def test_load_reads_files_in_many_blocks_and_takes_each_file_once(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    inbox, store = tmp_path / "inbox", DeliveryStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    for name, ids in (("a.txt", range(100)), ("b.txt", range(100, 105))):
+        lines = [made_up.LABELLED_HEADER, *(made_up.line(instance_id=click_id) for click_id in ids), "cut short"]
+        (inbox / name).write_bytes("\r\n".join(lines).encode())
+        main(["load", "--files", str(inbox), "--output", store.path])
+    assert [row.instance_id for row in store.clicks().orderBy("file_name", "line_id").collect()] == list(range(105))
+    assert rows_of(store.quarantine().select("line_text", "reason")) == [("cut short", "bad_field_count")] * 2
+
+
 def test_jobs_refuse_a_log_with_other_columns(spark, small_dir):
     inputs = Inputs.in_folder(small_dir)
     with pytest.raises(SchemaError, match="is_trade is missing"):

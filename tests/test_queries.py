@@ -1,6 +1,7 @@
 """The ready-made queries against the SQL that states their results."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -100,3 +101,8 @@ class TestWithoutClicks:
     @pytest.mark.parametrize("name", EMPTY_WITHOUT_CLICKS)
     def test_query_is_empty(self, results, name):
         assert results[name].result().rows == []
+
+
+def test_the_documentation_describes_every_query():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"`{name}`" not in listed or query.__doc__ not in listed] == []

@@ -96,14 +96,16 @@ def test_a_scratch_space_removes_its_own_intermediates_and_nothing_else(spark):
     assert earlier.count() == 1
 
 
-def cluster_session(settings):
-    """Stands in for a session on a cluster."""
+def new_session(master, settings):
+    """Stands in for a session that has no checkpoint folder yet."""
     chosen = [None]
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    for master in ("yarn", "local[2]"):
+        assert shared_folder(new_session(master, {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert Path(shared_folder(new_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(new_session("yarn", {}))

@@ -29,10 +29,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(frame: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans.profile import profile
-from cartcast.queries.fragments import CLICKS, PLANNED_CLICKS, SIDES, local_text, union_all
+from cartcast.queries.fragments import CLICKS, PLANNED_CLICKS, SIDES, is_missing, local_text, union_all
 from cartcast.reports import cardinality, splits
-from cartcast.schema import FIELDS, TEXT_FIELDS
+from cartcast.schema import FIELDS, SPLITS
 from cartcast.sources.logs import Inputs, read_clicks, read_train
 from cartcast.sources.scratch import output_folder
 
@@ -25,11 +25,12 @@ def profile_click_log(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 PROFILE_CLICK_LOG_SQL = union_all(
-    f"""SELECT split, '{field}' AS column_name, sum(n)::BIGINT AS row_count,
-               sum(if({field} IS NULL, n, 0))::BIGINT AS null_count,
-               sum({0 if field in TEXT_FIELDS else f"if({field} = -1, n, 0)"})::BIGINT AS sentinel_count,
-               count(*) AS distinct_count, max(n) AS top_count
-        FROM (SELECT split, {field}, count(*) AS n FROM {CLICKS} GROUP BY ALL) GROUP BY split"""
+    f"""SELECT '{split}' AS split, '{field}' AS column_name, count(*) AS row_count,
+               count(*) - count({field}) AS null_count,
+               count(*) FILTER ({field} IS NOT NULL AND {is_missing(field)}) AS sentinel_count,
+               count(DISTINCT [{field}]) AS distinct_count, coalesce(max(copies), 0) AS top_count
+        FROM (SELECT {field}, count(*) OVER (PARTITION BY {field}) AS copies FROM {split}_log)"""
+    for split in SPLITS
     for field in FIELDS
 )
 

@@ -8,9 +8,10 @@ its share of the log calls for.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cartcast.functions.literals import literal_frame
 from cartcast.sources.scratch import pin, stage
 
 BROADCAST_LIMIT_SETTING = "spark.cartcast.maxBroadcastBytes"
@@ -76,16 +77,24 @@ def join_lookup(
     """
     if lookup.fits_broadcast():
         return _left_join(rows, F.broadcast(lookup.table), keys)
+    return join_salted(rows, lookup, keys, spread_by)
 
+
+def join_salted(rows: DataFrame, lookup: Lookup, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``join_lookup`` by shuffle, for a table that grows as fast as ``rows`` do."""
     hot = F.broadcast(_hot_keys(rows, lookup, keys))
     scatter = f"xxhash64({', '.join(spread_by)})"
     # A null key matches nothing, so its rows can go to any task.
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     one_salt = F.expr(f"if({keyless}, {scatter}, pmod({scatter}, coalesce(_salts, 1)))")
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted_rows = _left_join(rows, hot, keys).withColumn("_salt", one_salt).drop("_salts")
-    salted_table = _left_join(lookup.table, hot, keys).withColumn("_salt", every_salt).drop("_salts")
-    return _left_join(salted_rows, salted_table.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = _left_join(side.withColumn("_key_hash", _key_hash(keys)), hot, ["_key_hash"])
+        return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    salted_table = salted(lookup.table, every_salt).hint("merge")
+    return _left_join(salted(rows, one_salt), salted_table, [*keys, "_salt"]).drop("_salt")
 
 
 def key_set(listed: DataFrame, key: str) -> Lookup:
@@ -115,16 +124,23 @@ def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _hot_keys(rows: DataFrame, lookup: Lookup, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one of the log's equal slices, and how many slices each needs.
+    """Hashes of the keys that fill more than one of the log's equal slices, and how many slices each needs.
 
-    There are fewer such keys than slices, however large the log is.
+    That is under 16 bytes per slice, however large the log is and however long its keys are.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = max(_MIN_SLICES, _SLICES_PER_TASK * tasks)
     traffic = lookup if lookup.weight else count_lookup(rows, keys, "_rows", at_least=2)
     total = traffic.table.agg(F.sum(traffic.weight)).first()[0] or 1
     salts = F.ceil(F.col(traffic.weight) / max(total / slices, 1.0))
-    return pin(traffic.table.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+    hot = traffic.table.select(_key_hash(keys).alias("_key_hash"), salts.alias("_salts")).where("_salts > 1")
+    salts_by_hash = dict(sorted(hot.collect()))
+    return literal_frame(rows.sparkSession, salts_by_hash.items(), "_key_hash bigint, _salts bigint")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Equal for equal keys, even if one side holds them in a wider integer type."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
 def _row_bytes(table: DataFrame) -> str:

@@ -18,7 +18,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
+def hash_words(words: Sequence[str | bytes]) -> np.ndarray:
     """One hash per word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -23,7 +23,7 @@ def fit_tagger(
     labelled: Sequence[Example] = (),
     max_rows: int = 1000,
     max_chars: int = 2_000_000,
-    n_planted: int = 4000,
+    n_planted: int = 8000,
 ) -> Tagger:
     """Train a tagger on any hand-``labelled`` examples, and on ``n_planted`` passages with made-up mentions.
 

@@ -45,7 +45,8 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
     repeated too, so that only a skip edge to a cued mention can tell the two apart.
     """
     chance = random.Random(seed)
-    passages = [list(words) for text in texts for words in batched(text.split(), _PASSAGE_WORDS)]
+    lines = (line for text in texts for line in text.splitlines())
+    passages = [words for line in lines for words in batched(line.split(), _PASSAGE_WORDS)]
     chance.shuffle(passages)
     examples = []
     for number in range(count):
@@ -64,8 +65,10 @@ def _phrases(chance: random.Random) -> list[list[tuple[str, str | None]]]:
     word, other, repeats = _made_up_word(chance), _made_up_word(chance), chance.randint(0, 3)
     if kind is None:
         shape = chance.choice([str.title, str.title, str.title, str.upper, lambda text: f"{text}{len(other)}"])
-        heading = chance.choice([f"{word} {other}".title(), chance.choice(HARMLESS)])
-        return [[(heading, None)], *[[(shape(word), None)]] * repeats]
+        heading = " ".join(_made_up_word(chance) for _ in range(chance.randint(2, 8))).title()
+        stutter = " ".join([shape(other)] * chance.randint(2, 20))
+        harmless = chance.choice([heading, stutter, *chance.choices(HARMLESS, k=2)])
+        return [[(harmless, None)], *[[(shape(word), None)]] * repeats]
     if kind == "key":
         start, alphabet, length = chance.choice(KEY_FORMS)
         return [[(start + "".join(chance.choices(alphabet, k=length)), "secret")]]
@@ -102,4 +105,4 @@ def _made_up_passage(chance: random.Random) -> list[str]:
 
 
 def _made_up_word(chance: random.Random) -> str:
-    return "".join(chance.choice("bdfghjklmnprstvz") + chance.choice("aeiou") for _ in range(chance.randint(2, 5)))
+    return "".join(chance.choice("bdfghjklmnprstvz") + chance.choice("aeiou") for _ in range(chance.randint(2, 7)))

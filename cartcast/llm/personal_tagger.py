@@ -18,10 +18,10 @@ _LOWER, _UPPER, _DIGIT, _SIGN = 1, 2, 4, 8
 _LENGTH_STEPS = (2, 3, 6, 12, 16, 24)
 _SHAPES = 16 * 2 * 2 * (len(_LENGTH_STEPS) + 1)
 _WORD_OFFSETS = (-3, -2, -1, 0, 1)
-_SHAPE_OFFSETS = (-1, 0, 1)
+_SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _IN_PATTERN, _IN_MAILBOX = 1, 2
 _MIN_SKIP_CHARS = 3
-_MIN_WORD_EXAMPLES = 6
+_MIN_WORD_EXAMPLES = 25
 _BATCH_EXAMPLES = 50
 # Tokens that are fixed to "outside" stand between texts, so that neither features nor messages cross.
 _BORDER = " \0" * max(map(abs, _WORD_OFFSETS)) + " "
@@ -33,7 +33,7 @@ class Tagger:
 
     field: SkipChain
     vocabulary: np.ndarray
-    confidence: float = 0.6
+    confidence: float = 0.8
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 10) -> "Tagger":
@@ -131,8 +131,10 @@ class Tokens:
         linked = np.flatnonzero(has_letters & ((known == 0) | (self.classes != _LOWER)))
         mentions = self.mentions()[linked]
         order = np.argsort(mentions, kind="stable")
-        again = np.flatnonzero(mentions[order[1:]] == mentions[order[:-1]])
-        return Graph(features, linked[order[again]], linked[order[again + 1]], self.is_border)
+        earlier, later = linked[order[:-1]], linked[order[1:]]
+        # Neighbours already share a chain edge; a second one would let them talk each other into a label.
+        skips = (mentions[order[:-1]] == mentions[order[1:]]) & (later - earlier > 1)
+        return Graph(features, earlier[skips], later[skips], self.is_border)
 
 
 def _feature_counts(vocabulary: np.ndarray) -> list[int]:

@@ -30,7 +30,7 @@ from cartcast.llm.tasks import per_row
 from cartcast.operators.lookup import Lookup, join_lookup
 
 _WORD = re.compile(r"\w+")
-_STEM_BYTES = 5
+_STEM_LETTERS = 4
 _CODE_BYTES = 7
 _CODE_MASK = np.uint64(2 ** (8 * _CODE_BYTES) - 1)
 _STEM_SALT = np.uint64(0x5BD1E995)
@@ -138,8 +138,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _codes(text: str) -> np.ndarray:
     """One row per word, whatever its case: the code of its stem, and its own."""
-    words = " ".join(_WORD.findall(text.lower())).encode().split()
-    stems = hash_words([word[:_STEM_BYTES] for word in words]) ^ _STEM_SALT
+    words = _WORD.findall(text.lower())
+    stems = hash_words([word[:_STEM_LETTERS] for word in words]) ^ _STEM_SALT
     return np.stack([stems, hash_words(words)], axis=1) & _CODE_MASK
 
 

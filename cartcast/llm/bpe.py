@@ -10,11 +10,10 @@ to the positions where it occurs. Word frequencies are so skewed that this join
 Each text is then put together from both parts by position. The split changes no result.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import repeat
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.columns import pack, unpack, whole_text
-from cartcast.llm.tasks import per_row, settle, slices
-from cartcast.llm.tokenizer import Splitter, Tokenizer
+from cartcast.llm.columns import unpack, whole_text
+from cartcast.llm.tasks import per_row, per_slice, settle, slices
+from cartcast.llm.tokenizer import SPLIT_BYTES, Split, Splitter, Tokenizer
 from cartcast.sources.scratch import scratch_space
 
 DEFAULT_BROADCAST_BYTES = 12 * 2**20
 
-_ID = np.dtype("<u4")
-_RARE = 0
-_MAX_COUNTED_WORDS = 400_000
+_CODE = np.dtype("<i4")
+_RARE = -1
+_OUTLINE_BYTES = 2**20
 _MAX_FREQUENT_WORD_BYTES = 4096
 _ENTRY_OVERHEAD_BYTES = 8
-_UNKNOWN_TOKEN = "�".encode()
+_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def encode(
@@ -60,115 +59,101 @@ def encode(
         words = settle(encoded_words(rows, tokenizer))
         is_frequent = _most_frequent(words, broadcast_bytes)
         table = words.where(is_frequent).toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])
-        shared = docs.sparkSession.sparkContext.broadcast(table.drop_columns("occurrences"))
-        frequent = _FrequentWords(tokenizer.split, shared)
+        shared = docs.sparkSession.sparkContext.broadcast(table.drop_columns("occurrences").combine_chunks())
+        frequent = _FrequentWords(tokenizer.split, tokenizer.id_type, shared)
         rare_ids = settle(_rare_ids(rows, words.where(~is_frequent), frequent), is_result=True)
 
-    outlines = rows.select("original", "row_key", per_row(frequent.outline, "binary")("text").alias("outline"))
-    assemble = per_row(frequent.assemble, "ids array<int>, packed_ids binary")
-    encoded = outlines.join(rare_ids.hint("merge"), "row_key", "left").withColumn("both", assemble("outline", "rare"))
+    outline = per_slice(frequent.outlines, "binary", SPLIT_BYTES)
+    assemble = per_slice(frequent.assemble, "ids array<int>, packed_ids binary", _OUTLINE_BYTES)
+    encoded = (
+        rows.select("original", "row_key", outline("text").alias("outline"))
+        .join(rare_ids.hint("merge"), "row_key", "left")
+        .withColumn("both", assemble("outline", "position", "word_ids"))
+    )
     return unpack(encoded.select("original", "both.*"), "ids", "packed_ids")
 
 
 def encoded_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` of the texts, with its ``occurrences`` and its ``packed_ids``."""
+    """Each distinct ``word`` of the texts, with its ``occurrences`` and its packed ``word_ids``."""
     count_words = partial(_count_words, tokenizer.split)
     counts = docs.select(whole_text()).mapInArrow(count_words, "word string, occurrences bigint")
-    encode_word = per_row(lambda word: np.array(tokenizer.encode_word(word), _ID).tobytes(), "binary")
+    encode_word = per_row(lambda word: np.array(tokenizer.encode_word(word), tokenizer.id_type).tobytes(), "binary")
     distinct = counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-    return distinct.withColumn("packed_ids", encode_word("word"))
+    return distinct.withColumn("word_ids", encode_word("word"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the bytes that they stand for.
 
-    The ids are exploded and joined to the token-byte table, which is as large as the vocabulary
-    and is broadcast. A row's tokens therefore stay together and in order, and nothing is shuffled.
-    Null or empty ``ids`` give no bytes; a null or unknown id gives those of U+FFFD.
+    The token-byte table is as large as the vocabulary, so it is broadcast, and each batch's flattened
+    ids are hash-joined to it. That keeps a row's tokens in order, and nothing is shuffled. Null or
+    empty ``ids`` give no bytes; a null or unknown id gives those of U+FFFD.
     """
-    table = pa.table({"id": pa.array(tokenizer.ranks.values(), pa.int32()), "token": list(tokenizer.ranks)})
-    tokens = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    rows = pack(encoded, ids=F.col("ids")).withColumn("original", F.col("original").withField("ids", F.lit(True)))
-    pieces = (
-        rows.select("original", F.posexplode_outer("ids").alias("position", "id"))
-        .join(tokens, "id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.col("original")).alias("original"),
-            F.coalesce("token", F.nvl2("position", F.lit(_UNKNOWN_TOKEN), F.lit(b""))).alias("decoded"),
-        )
-    )
-    return unpack(pieces.mapInArrow(_concatenate, pieces.schema), "decoded").drop("ids")
+    ranks = tokenizer.ranks
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(list(ranks))})
+    tokens = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def join_tokens(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), value_set=tokens.value["id"])
+        pieces = tokens.value["token"].take(matches).fill_null(_UNKNOWN_TOKEN)
+        return _concatenated(pieces, ids.value_lengths().fill_null(0).to_numpy())
+
+    return encoded.withColumn("decoded", per_slice(join_tokens, "binary", SPLIT_BYTES)("ids")).drop("ids")
 
 
 @dataclass(frozen=True)
 class _FrequentWords:
-    """The broadcast side of the join. Codes count from 1 in order of falling frequency."""
+    """The broadcast side of the join. A word's code is its row in the table, which is in order of frequency."""
 
     split: Splitter
+    id_type: np.dtype
     table: Broadcast
 
-    def rare_words(self, text: str) -> list[tuple[int, str]]:
-        """The words that have no code, with their positions."""
-        words = self.split(text)
-        return [(position, words[position]) for position in np.flatnonzero(self._code(words) == _RARE).tolist()]
-
-    def outline(self, text: str) -> bytes:
-        """The code at each position. Stored byte plane by byte plane, they compress to a third of the text."""
-        planes = self._code(self.split(text)).view(np.uint8).reshape(-1, _ID.itemsize).T
-        return self._compressor.compress(planes.tobytes())
-
-    def assemble(self, outline: bytes, rare: list[dict] | None) -> tuple[np.ndarray, bytes]:
-        """A text's ids, as an array and packed, from its outline and the ids of its rare words."""
-        planes = np.frombuffer(self._decompressor.decompress(outline), np.uint8).reshape(_ID.itemsize, -1)
-        pieces = self._ids_by_code[np.frombuffer(planes.T.tobytes(), _ID)].tolist()
-        for word in rare or ():
-            pieces[word["position"]] = word["packed_ids"]
-        packed = b"".join(pieces)
-        return np.frombuffer(packed, _ID).astype(np.int32), packed
-
-    def _code(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self._codes.get, words, repeat(_RARE)), _ID, len(words))
-
-    @cached_property
-    def _codes(self) -> dict[str, int]:
-        return {word: code for code, word in enumerate(self.table.value["word"].to_numpy(), start=1)}
-
-    @cached_property
-    def _ids_by_code(self) -> np.ndarray:
-        return np.concatenate([[None], self.table.value["packed_ids"].to_numpy()])
-
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        return zstandard.ZstdCompressor(level=1)
-
-    @cached_property
-    def _decompressor(self) -> zstandard.ZstdDecompressor:
-        return zstandard.ZstdDecompressor()
+    def rare_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, the words that have no code, with their positions."""
+        split = self.split(texts)
+        rare = np.flatnonzero(self._codes(split) == _RARE)
+        offsets = np.searchsorted(rare, split.firsts)
+        positions = (rare - np.repeat(split.firsts[:-1], np.diff(offsets))).astype(np.int32)
+        placed = pa.StructArray.from_arrays([pa.array(positions), split.words.take(rare)], ["position", "word"])
+        return pa.ListArray.from_arrays(offsets, placed)
+
+    def outlines(self, texts: pa.Array) -> list[bytes]:
+        """Each text's code at each position. Byte plane by byte plane, they compress to a third of the text."""
+        split, compressor = self.split(texts), zstandard.ZstdCompressor(level=1)
+        planes = self._codes(split).view(np.uint8).reshape(-1, _CODE.itemsize).T
+        return [compressor.compress(planes[:, first:end].tobytes()) for first, end in pairwise(split.firsts.tolist())]
+
+    def assemble(self, outlines: pa.Array, positions: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        """Each text's ids, as an array and packed, from its outline and its rare words' positions and ids."""
+        unpacked = map(zstandard.ZstdDecompressor().decompress, outlines.to_pylist())
+        planes = [np.frombuffer(outline, np.uint8).reshape(_CODE.itemsize, -1) for outline in unpacked]
+        n_words = np.array([plane.shape[1] for plane in planes])
+        codes = np.stack(np.concatenate(planes, axis=1), axis=1).view(_CODE).ravel()
+
+        frequent_ids = self.table.value["word_ids"]
+        text_starts = np.repeat(np.cumsum(n_words) - n_words, positions.value_lengths().fill_null(0).to_numpy())
+        codes[text_starts + positions.flatten().to_numpy()] = len(frequent_ids) + np.arange(len(text_starts))
+        narrow = _concatenated(pa.concat_arrays([*frequent_ids.chunks, rare_ids.flatten()]).take(codes), n_words)
+        ids = [np.frombuffer(packed, self.id_type).astype("<i4") for packed in narrow.to_pylist()]
+        both = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(np.ndarray.tobytes, ids), pa.binary())]
+        return pa.StructArray.from_arrays(both, ["ids", "packed_ids"])
+
+    def _codes(self, split: Split) -> np.ndarray:
+        return pc.index_in(split.words, value_set=self.table.value["word"]).fill_null(_RARE).to_numpy()
 
 
 def _count_words(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of a task's words, given up whenever they reach a fixed size."""
-    counts: Counter[str] = Counter()
-
-    def flush() -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
-        counts.clear()
-        return pa.record_batch(columns, names=["word", "occurrences"])
-
     for batch in batches:
-        for (texts,) in slices(batch.columns):
-            for text in texts:
-                counts.update(split(text))
-            if len(counts) >= _MAX_COUNTED_WORDS:
-                yield flush()
-    yield flush()
+        words = pa.chunked_array([split(texts).words for (texts,) in slices(batch.columns, SPLIT_BYTES)], pa.string())
+        yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "occurrences"])
 
 
 def _most_frequent(words: DataFrame, max_bytes: int) -> Column:
     """A condition that holds for the commonest words, as far as they and their ids fit in ``max_bytes``."""
     is_short = F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
     band = F.floor(8 * F.log2("occurrences"))
-    size = F.octet_length("word") + F.octet_length("packed_ids") + _ENTRY_OVERHEAD_BYTES
+    size = F.octet_length("word") + F.octet_length("word_ids") + _ENTRY_OVERHEAD_BYTES
     for next_band, band_bytes in sorted(words.where(is_short).groupBy(band).agg(F.sum(size)).collect(), reverse=True):
         max_bytes -= band_bytes
         if max_bytes < 0:
@@ -178,32 +163,15 @@ def _most_frequent(words: DataFrame, max_bytes: int) -> Column:
 
 def _rare_ids(rows: DataFrame, rare_words: DataFrame, frequent: _FrequentWords) -> DataFrame:
     """For each row that has rare words, their positions and ids."""
-    find = per_row(frequent.rare_words, "array<struct<position: int, word: string>>")
-    return (
-        rows.select("row_key", F.inline(find("text")))
-        .join(rare_words.hint("merge"), "word")
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("position", "packed_ids")).alias("rare"))
-    )
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of tokens into one row. A run starts where ``original`` is set, and may span batches."""
-    open_row: list[pa.Array] = []
-    open_parts: list[bytes] = []
-
-    def finished(rows: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch([pa.concat_arrays(rows), pa.array(texts, pa.binary())], names=["original", "decoded"])
-
-    for batch in batches:
-        originals, tokens = batch.columns
-        starts = pc.indices_nonzero(originals.is_valid()).to_pylist()
-        runs = pa.ListArray.from_arrays([0, *starts, len(tokens)], tokens)
-        parts = pc.binary_join(runs, pa.scalar(b"", tokens.type)).to_pylist()
-        open_parts.append(parts[0])
-        if starts:
-            begun = originals.drop_null()
-            yield finished([*open_row, begun[:-1]], [b"".join(open_parts)] * len(open_row) + parts[1:-1])
-            open_row, open_parts = [begun[-1:]], parts[-1:]
-    if open_row:
-        yield finished(open_row, [b"".join(open_parts)])
+    find = per_slice(frequent.rare_words, "array<struct<position: int, word: string>>", SPLIT_BYTES)
+    occurrences = rows.select("row_key", F.inline(find("text"))).join(rare_words.hint("merge"), "word")
+    # A task holds hardly two words of any one row, so collecting before the shuffle would only add bytes.
+    by_row = occurrences.repartition("row_key").groupBy("row_key")
+    listed = by_row.agg(F.collect_list(F.struct("position", "word_ids")).alias("rare"))
+    return listed.select("row_key", "rare.position", "rare.word_ids")
+
+
+def _concatenated(pieces: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Join the first so many ``pieces`` into one value, then the next so many, and so on."""
+    runs = pa.ListArray.from_arrays(np.cumulative_sum(counts, include_initial=True), pieces)
+    return pc.binary_join(runs, pa.scalar(b"", pieces.type))

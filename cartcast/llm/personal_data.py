@@ -4,8 +4,9 @@ Patterns find what has a fixed form. A skip-chain field adds names, accounts and
 only by their context: having read "Dr. Vega" once, it also tags a bare "Vega" pages later.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     of the first four may overlap each other. Each whole ``text`` is tagged on its own, without a
     shuffle; a null or empty one has no spans.
     """
-    return docs.withColumn("spans", per_slice(tagger.spans, SPANS_TYPE)(whole_text()))
+    find = per_slice(lambda texts: tagger.spans(texts.to_pylist()), SPANS_TYPE)
+    return docs.withColumn("spans", find(whole_text()))
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -49,9 +51,10 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Every row stays. Overlapping spans become one mask, and a null text stays null.
     """
 
-    def masked(texts: list[str]) -> Iterator[str | None]:
-        for text, spans in zip(texts, tagger.spans(texts), strict=True):
-            yield splice(text, _masks(spans)) if spans else None
+    def masked(column: pa.Array) -> list[str | None]:
+        texts = column.to_pylist()
+        found = zip(texts, tagger.spans(texts), strict=True)
+        return [splice(text, _masks(spans)) if spans else None for text, spans in found]
 
     return docs.withColumn("text", F.coalesce(per_slice(masked, "string")(whole_text()), "text"))
 

@@ -82,7 +82,7 @@ def _deal(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch
     """
     for batch in batches:
         for keys, texts in slices(batch.columns, _CHUNK_BYTES):
-            key_of = dict(zip(texts, keys, strict=True))
+            key_of = dict(zip(texts.to_pylist(), keys.to_pylist(), strict=True))
             sets = [similarity.shingles(text) for text in key_of]
             keys, sizes = np.array([*key_of.values(), 0]), np.array([*map(len, sets), 0])
             shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)

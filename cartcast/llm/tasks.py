@@ -1,6 +1,6 @@
 """Running Python over Arrow batches in slices of bounded size, and freeing a finished step's disk."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -14,31 +14,31 @@ from cartcast.sources.scratch import pin
 SLICE_BYTES = 2**17
 
 
-def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[list[list]]:
-    """The columns as Python lists, in order, at most ``max_bytes`` or else one row at a time."""
+def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[Sequence[pa.Array]]:
+    """The columns' rows in order, at most ``max_bytes`` or else one row at a time."""
     rows = len(columns[0])
     if rows > 1 and sum(column.nbytes for column in columns) > max_bytes:
         yield from slices([column[: rows // 2] for column in columns], max_bytes)
         yield from slices([column[rows // 2 :] for column in columns], max_bytes)
     elif rows:
-        yield [column.to_pylist() for column in columns]
+        yield columns
 
 
-def per_slice(function: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
-    """A column function from one that takes a list per column and gives a value of type ``returns`` per row."""
+def per_slice(function: Callable[..., Any], returns: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+    """A column function from one that takes Arrow arrays, and gives a list or an array of type ``returns``."""
     sql_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(sql_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array(list(function(*values)), arrow_type) for values in slices(columns)]
+        parts = [pa.array(function(*some), arrow_type) for some in slices(columns, max_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, sql_type)
 
 
 def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """``per_slice`` for a function of one row's values."""
-    return per_slice(lambda *columns: map(function, *columns), returns)
+    """``per_slice`` for a function of one row's Python values."""
+    return per_slice(lambda *columns: list(map(function, *(column.to_pylist() for column in columns))), returns)
 
 
 def settle(frame: DataFrame, is_result: bool = False) -> DataFrame:

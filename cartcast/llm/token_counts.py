@@ -11,20 +11,23 @@ stands further away. One character of context on each side of an edit therefore
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import pack, unpack, whole_text
-from cartcast.llm.tasks import per_row
-from cartcast.llm.tokenizer import Tokenizer
+from cartcast.llm.tasks import per_row, per_slice
+from cartcast.llm.tokenizer import SPLIT_BYTES, Tokenizer
 
 DEFAULT_LEAF_WORDS = 64
 EDITS_TYPE = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
 _TREE_TYPE = "struct<chars: array<bigint>, tokens: array<bigint>>"
-_MAX_CACHED_WORDS = 300_000
+_MAX_CACHED_WORDS = 500_000
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, leaf_words: int = DEFAULT_LEAF_WORDS) -> DataFrame:
@@ -33,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, leaf_words: int = DEFAUL
     Rows are counted one by one, without a shuffle. A null or empty text has no tokens, and an
     input column with the name of a result is replaced.
     """
-    build = per_row(partial(_build, _LeafCounter(tokenizer, leaf_words)), _TREE_TYPE)
+    build = per_slice(partial(_build, _LeafCounter(tokenizer, leaf_words)), _TREE_TYPE, SPLIT_BYTES)
     return docs.withColumn("token_tree", build(whole_text())).withColumn("n_tokens", _root_tokens())
 
 
@@ -159,38 +162,34 @@ class _LeafCounter(dict[str, int]):
             self.clear()
         return self.setdefault(word, len(self.tokenizer.encode_word(word)))
 
-    def leaves(self, text: str) -> list[Leaf]:
-        words = self.tokenizer.split(text)
-        leaves, start = [], 0
-        while start < len(words):
-            end = start + self.leaf_words
-            # Where white space or a contraction ends depends on more than the next character.
-            while end < len(words) and (words[end - 1][-1].isspace() or "'" in words[end - 1]):
-                end += 1
-            run = words[start:end]
-            leaves.append(Leaf(sum(map(len, run)), sum(map(self.__getitem__, run))))
-            start = end
-        return leaves
+    def leaves(self, texts: pa.Array) -> Iterator[list[Leaf]]:
+        split = self.tokenizer.split(texts)
+        words = split.words.dictionary_encode()
+        counts = np.fromiter(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        tokens_before = np.cumulative_sum(counts[words.indices.to_numpy()], include_initial=True)
+        for first, end in pairwise(split.firsts.tolist()):
+            cuts = np.append(first + np.flatnonzero(split.is_firm[first:end])[:: self.leaf_words], end)
+            yield list(map(Leaf, np.diff(split.places[cuts]).tolist(), np.diff(tokens_before[cuts]).tolist()))
 
 
 def _root_tokens() -> Column:
     return F.col("token_tree.tokens")[1]
 
 
-def _build(counter: _LeafCounter, text: str) -> dict:
-    return vars(SegmentTree.over(counter.leaves(text)))
+def _build(counter: _LeafCounter, texts: pa.Array) -> list[dict]:
+    return [vars(SegmentTree.over(leaves)) for leaves in counter.leaves(texts)]
 
 
 def _edit(counter: _LeafCounter, text: str, sums: dict | None, listed: list[dict] | None) -> tuple:
     """The edited text, or None if nothing changes; its tree; and the number of characters encoded."""
     encoded = 0
     if sums is None or sums["chars"][1] != len(text):
-        sums, encoded = _build(counter, text), len(text)
+        sums, encoded = _build(counter, pa.array([text]))[0], len(text)
     tree = SegmentTree(**sums)
     edits = list(_in_order(listed or [], len(text)))
     for region in reversed(_regions(tree, edits)):
         changed = splice(text, region.edits, region.start, region.end)
-        tree = tree.replace(region.first, region.last, counter.leaves(changed))
+        tree = tree.replace(region.first, region.last, next(counter.leaves(pa.array([changed]))))
         encoded += len(changed)
     return splice(text, edits) if edits else None, vars(tree), encoded
 

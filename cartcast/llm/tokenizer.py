@@ -2,35 +2,88 @@
 
 import base64
 import os
-import re
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import batched, groupby
+from itertools import batched
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# The rank files' split pattern, with L for the Unicode letters, N for the numbers and S for white space.
-_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+# How much text is split at once.
+SPLIT_BYTES = 2**22
 
-_BASIC_PLANE_END = 0x10000
+_OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE_SPACE: r"\s"}
+# The endings that form a pre-token with the apostrophe before them.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNICODE_END = 0x110000
 _SURROGATES = range(0xD800, 0xE000)
-_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
+
+
+class Split(NamedTuple):
+    """The pre-tokens of several texts, in one array.
+
+    Text i has the words ``firsts[i]`` up to ``firsts[i + 1]``, and word j the code points ``places[j]`` up to
+    ``places[j + 1]`` of all texts together. A word ``is_firm`` if the two characters around its start
+    force that boundary, whatever stands further away.
+    """
+
+    words: pa.Array
+    firsts: np.ndarray
+    places: np.ndarray
+    is_firm: np.ndarray
 
 
 @dataclass(frozen=True)
 class Splitter:
-    """Cuts a text into pre-tokens. Most texts lie in the basic plane, whose pattern is far quicker."""
+    r"""Cuts texts as the rank files' pattern does, but by array operations on each code point's class::
 
-    basic: re.Pattern
-    full: re.Pattern
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+    """
 
-    def __call__(self, text: str) -> list[str]:
-        return (self.full if _BEYOND_BASIC_PLANE.search(text) else self.basic).findall(text)
+    classes: np.ndarray
+
+    def __call__(self, texts: pa.Array) -> Split:
+        data = b"".join(texts.cast(pa.binary()).to_pylist())
+        points = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
+        borders = np.cumulative_sum(pc.utf8_length(texts).to_numpy(), include_initial=True)
+        is_start, is_firm = self._starts(points, borders)
+
+        places = np.flatnonzero(is_start)
+        at_byte = np.append(np.frombuffer(data, np.uint8) >> 6 != 0b10, True)
+        at_byte[at_byte.copy()] = is_start
+        offsets = pa.py_buffer(np.flatnonzero(at_byte).astype(np.int32))
+        words = pa.StringArray.from_buffers(len(places) - 1, offsets, pa.py_buffer(data))
+        return Split(words, np.searchsorted(places, borders), places, is_firm[places[:-1]])
+
+    def _starts(self, points: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each code point and for the end: whether a pre-token starts there, and whether firmly."""
+        classes = self.classes[points]
+        is_white, is_apostrophe = classes == _WHITE_SPACE, points == ord("'")
+        is_border = np.zeros(len(points) + 1, bool)
+        is_border[borders] = True
+        is_start, is_firm = is_border.copy(), is_border.copy()
+
+        changes = classes[1:] != classes[:-1]
+        is_firm[1:-1] |= changes & ~(is_white | is_apostrophe)[:-1]
+        is_start[1:-1] |= changes & (points[:-1] != ord(" "))
+        # The last white space before anything else parts from its run.
+        is_start[:-2] |= changes & is_white[:-1] & ~is_border[1:-1]
+
+        opening = np.flatnonzero(is_apostrophe & is_start[:-1])
+        for ending in _CONTRACTIONS:
+            found = opening
+            for offset, letter in enumerate(ending, start=1):
+                found = found[~is_border[found + offset]]
+                found = found[points[found + offset] == ord(letter)]
+            is_start[found + 1], is_start[found + 1 + len(ending)] = False, True
+        return is_start, is_firm
 
 
 @dataclass(frozen=True)
@@ -40,6 +93,11 @@ class Tokenizer:
     ranks: dict[bytes, int]
     split: Splitter
 
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The narrowest unsigned integer that holds every id."""
+        return np.min_scalar_type(max(self.ranks.values()))
+
     def encode_word(self, word: str) -> list[int]:
         """The ids of one pre-token."""
         return self._merger.encode_ordinary(word)
@@ -57,28 +115,21 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     with open(path or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_RANKS_FILE), "rb") as lines:
         pairs = [line.split() for line in lines if line.strip()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return Tokenizer(ranks, Splitter(_split_pattern(_BASIC_PLANE_END), _split_pattern(_UNICODE_END)))
-
-
-def _split_pattern(end: int) -> re.Pattern:
-    """The split pattern for texts whose code points are all below ``end``."""
-    classes = {
-        letter: "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in _ranges(name) if last < end)
-        for letter, name in _CLASSES.items()
-    }
-    return re.compile(_SPLIT.format(**classes))
+    return Tokenizer(ranks, Splitter(_character_classes()))
 
 
 @cache
-def _ranges(character_class: str) -> list[tuple[int, int]]:
-    """A class's code points as tiktoken sees them.
+def _character_classes() -> np.ndarray:
+    """The class of every code point as tiktoken sees it.
 
     Python, Java and tiktoken each follow another Unicode version, and differ on thousands of
     letters. tiktoken passes over whatever its pattern doesn't match, which reveals its classes.
     """
     single_bytes = {bytes([value]): value for value in range(256)}
-    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
     characters = (chr(point) for point in range(_UNICODE_END) if point not in _SURROGATES)
-    members = "".join(sieve.decode(sieve.encode_ordinary("".join(some))) for some in batched(characters, 4096))
-    runs = [list(run) for _, run in groupby(enumerate(map(ord, members)), key=lambda pair: pair[1] - pair[0])]
-    return [(run[0][1], run[-1][1]) for run in runs]
+    pages = ["".join(some) for some in batched(characters, 4096)]
+    classes = np.full(_UNICODE_END, _OTHER, np.uint8)
+    for number, pattern in _CLASS_PATTERNS.items():
+        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        classes[[ord(member) for page in pages for member in sieve.decode(sieve.encode_ordinary(page))]] = number
+    return classes

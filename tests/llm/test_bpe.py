@@ -1,23 +1,41 @@
 """Encoding by distinct words gives tiktoken's ids, and decoding gives the texts back."""
 
 import struct
+from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartcast.llm import bpe
 from tests.compare import physical_plan, rows_of
+from tests.llm.conftest import SPLIT_PATTERN
 from tests.llm.made_up import ODD_TEXTS, frame, prose, with_clashes
 
 TEXTS = (*ODD_TEXTS, prose(1, 40_000), "=" * 20_000, *(prose(seed, 80) for seed in range(20)))
+# The last is a letter in some Unicode versions only.
+PIECES = (" ", "\n", "\xa0", "'", "s", "l", "re", "1", ".", "\x1c", "語", "\u0558")
+
+
+def ids_of(tokenizer, texts):
+    split = tokenizer.split(pa.array(texts))
+    words = pa.ListArray.from_arrays(split.firsts, split.words).to_pylist()
+    return [[token for word in text for token in tokenizer.encode_word(word)] for text in words]
 
 
 @settings(deadline=None)
-@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sl1\x1c\u0558")))
-def test_words_encode_as_tiktoken_encodes_the_whole_text(tokenizer, whole_text_encoder, text):
-    ids = [token for word in tokenizer.split(text) for token in tokenizer.encode_word(word)]
-    assert ids == whole_text_encoder.encode_ordinary(text)
+@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+def test_texts_are_split_as_the_pattern_splits_each_one(tokenizer, whole_text_encoder, texts):
+    assert ids_of(tokenizer, texts) == list(map(whole_text_encoder.encode_ordinary, texts))
+
+
+def test_every_short_run_of_awkward_pieces_is_split_as_the_pattern_splits_it(tokenizer):
+    texts = ["".join(pieces) for length in range(5) for pieces in product(PIECES[:-1], repeat=length)]
+    split = tokenizer.split(pa.array(texts))
+    words = pa.ListArray.from_arrays(split.firsts, split.words).to_pylist()
+    assert words == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, bpe.DEFAULT_BROADCAST_BYTES], ids=["none", "some", "all"])
@@ -35,7 +53,7 @@ def test_round_trip_whichever_words_are_broadcast(spark, tokenizer, whole_text_e
 
 def test_each_distinct_word_is_one_row(spark, tokenizer):
     words = bpe.encoded_words(frame(spark, enumerate(["to be or not to be"] * 6)), tokenizer)
-    assert sorted(rows_of(words.drop("packed_ids"))) == [(" be", 12), (" not", 6), (" or", 6), (" to", 6), ("to", 6)]
+    assert sorted(rows_of(words.drop("word_ids"))) == [(" be", 12), (" not", 6), (" or", 6), (" to", 6), ("to", 6)]
 
 
 def test_decoding_marks_unknown_ids_and_shuffles_nothing(spark, tokenizer):
@@ -43,9 +61,8 @@ def test_decoding_marks_unknown_ids_and_shuffles_nothing(spark, tokenizer):
     ids = spark.createDataFrame([(None,), ([],), ([letter, None, 10**9, letter],)], "ids array<int>")
     decoded = bpe.decode(ids, tokenizer)
     assert rows_of(decoded) == [(b"",), (b"",), ("a\ufffd\ufffda".encode(),)]
-    assert ") BroadcastHashJoin" in physical_plan(decoded)
-    assert ") Exchange" not in physical_plan(decoded)
+    assert "Exchange" not in physical_plan(decoded)
 
 
 def test_a_run_of_spaces_too_long_for_tiktokens_own_split_is_encoded(tokenizer):
-    assert sum(len(tokenizer.encode_word(word)) for word in tokenizer.split(" " * 2_000_000 + "x")) == 2_000_000
+    assert len(ids_of(tokenizer, [" " * 2_000_000 + "x"])[0]) == 2_000_000

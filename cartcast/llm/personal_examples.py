@@ -1,9 +1,10 @@
 """Training examples for a corpus that has no labelled personal data: made-up mentions planted in its own passages."""
 
 import random
+import re
 import string
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 
 from cartcast.llm.personal_patterns import Span
 
@@ -36,6 +37,10 @@ KEY_FORMS = (
 )
 
 _PASSAGE_WORDS = 50
+_MAX_PASSAGE_USES = 4
+_ANY_CUE = re.compile(
+    "|".join(rf"\b{re.escape(cue)}" for cue in chain(*CUES.values(), (start for start, _, _ in KEY_FORMS))), re.I
+)
 
 
 def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
@@ -45,9 +50,11 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
     repeated too, so that only a skip edge to a cued mention can tell the two apart.
     """
     chance = random.Random(seed)
-    lines = (line for text in texts for line in text.splitlines())
+    # A line with a cue may hold real personal data, and must not be taught as harmless.
+    lines = (line for text in texts for line in text.splitlines() if not _ANY_CUE.search(line))
     passages = [words for line in lines for words in batched(line.split(), _PASSAGE_WORDS)]
     chance.shuffle(passages)
+    passages *= _MAX_PASSAGE_USES
     examples = []
     for number in range(count):
         words = passages[number] if number < len(passages) else _made_up_passage(chance)
@@ -61,12 +68,12 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
 
 def _phrases(chance: random.Random) -> list[list[tuple[str, str | None]]]:
     """Phrases about one thing, each as pieces of text with their kinds."""
-    kind = chance.choice(["name", "name", "account", "secret", "secret", "key", None, None, None, None])
+    kind = chance.choice(["name"] * 5 + ["account"] * 2 + ["secret"] * 2 + ["key"] + [None] * 4)
     word, other, repeats = _made_up_word(chance), _made_up_word(chance), chance.randint(0, 3)
     if kind is None:
         shape = chance.choice([str.title, str.title, str.title, str.upper, lambda text: f"{text}{len(other)}"])
-        heading = " ".join(_made_up_word(chance) for _ in range(chance.randint(2, 8))).title()
-        stutter = " ".join([shape(other)] * chance.randint(2, 20))
+        heading = " ".join(_made_up_word(chance) for _ in range(chance.choice((2, 3, 6, 40)))).title()
+        stutter = " ".join([chance.choice([other, shape(other)])] * chance.choice((2, 3, 10, 60)))
         harmless = chance.choice([heading, stutter, *chance.choices(HARMLESS, k=2)])
         return [[(harmless, None)], *[[(shape(word), None)]] * repeats]
     if kind == "key":
@@ -85,9 +92,17 @@ def _phrases(chance: random.Random) -> list[list[tuple[str, str | None]]]:
         random_secret = "".join(chance.choices(alphabet, k=chance.randint(8, 44)))
         again = random_secret if kind == "secret" and chance.random() < 0.8 else f"{word}{chance.randint(1, 999)}"
         first = [(cue, None), (again, kind)]
+    if kind != "secret" and first[0] == (cue, None) and chance.random() < 0.5:
+        first, kind = [(_garbled(cue, chance), None), (first[1][0], None)], None
     return [[*first, (closing, None)], *[[(again, kind)]] * repeats]
 
 
+def _garbled(cue: str, chance: random.Random) -> str:
+    """A cue's shape with other letters, so that the tagger learns the words and not their look."""
+    letters = [chance.choice(string.ascii_lowercase) if character.isalpha() else character for character in cue]
+    return "".join(letters).capitalize() if cue[0].isupper() else "".join(letters)
+
+
 def _written(phrases: list[list[tuple[str, str | None]]]) -> Example:
     text, spans = "", []
     for phrase in phrases:

@@ -4,21 +4,24 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 
 from cartcast.llm.hashing import hash_tuples, mix
-from cartcast.llm.personal_examples import Example
+from cartcast.llm.personal_examples import CUES, Example
 from cartcast.llm.personal_patterns import Span, pattern_spans
 from cartcast.llm.skip_chain import Graph, SkipChain
 
 LABELS = ("outside", "name", "account", "secret")
 
 _LOWER, _UPPER, _DIGIT, _SIGN = 1, 2, 4, 8
+_CLASS_SETS = 16
 _LENGTH_STEPS = (2, 3, 6, 12, 16, 24)
-_SHAPES = 16 * 2 * 2 * (len(_LENGTH_STEPS) + 1)
+_SHAPES = _CLASS_SETS * 2 * 2 * (len(_LENGTH_STEPS) + 1)
 _WORD_OFFSETS = (-3, -2, -1, 0, 1)
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
+_CUE_REACH = 2
 _IN_PATTERN, _IN_MAILBOX = 1, 2
 _MIN_SKIP_CHARS = 3
 _MIN_WORD_EXAMPLES = 25
@@ -27,16 +30,28 @@ _BATCH_EXAMPLES = 50
 _BORDER = " \0" * max(map(abs, _WORD_OFFSETS)) + " "
 
 
+class Lexicon(NamedTuple):
+    """The sorted hashes of the common words, and the label that each cue, as a tuple of such hashes, announces."""
+
+    common: np.ndarray
+    cues: dict[tuple[int, ...], int]
+
+    def feature_counts(self) -> list[int]:
+        """How many values each feature of ``Tokens.graph`` has."""
+        words, shapes = [len(self.common) + 1] * len(_WORD_OFFSETS), [_SHAPES] * len(_SHAPE_OFFSETS)
+        return [*words, *shapes, *[len(LABELS) * _CLASS_SETS] * _CUE_REACH, (_IN_MAILBOX + 1) * _CLASS_SETS, 2]
+
+
 @dataclass(frozen=True)
 class Tagger:
-    """A field, the sorted hashes of the words that it has features for, and the probability that a tag needs."""
+    """A field, the words that it has features for, and the probability that a tag needs."""
 
     field: SkipChain
-    vocabulary: np.ndarray
-    confidence: float = 0.8
+    lexicon: Lexicon
+    confidence: float = 0.7
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = 10) -> "Tagger":
+    def fit(cls, examples: Sequence[Example], epochs: int = 14) -> "Tagger":
         """Train on texts with spans whose kinds are among ``LABELS``."""
         batches = [
             (Tokens([text for text, _ in some]), [spans for _, spans in some])
@@ -44,14 +59,15 @@ class Tagger:
         ]
         seen = [tokens.words[np.unique(tokens.mentions(), return_index=True)[1]] for tokens, _ in batches]
         words, counts = np.unique(np.concatenate(seen), return_counts=True)
-        vocabulary = words[counts >= min(_MIN_WORD_EXAMPLES, counts.max())]
-        labelled = [(tokens.graph(vocabulary), tokens.marked(spans, LABELS.index)) for tokens, spans in batches]
-        return cls(SkipChain.fit(labelled, sum(_feature_counts(vocabulary)), len(LABELS), epochs), vocabulary)
+        cues = {_phrase(cue): LABELS.index(kind) for kind, phrases in CUES.items() for cue in phrases}
+        lexicon = Lexicon(words[counts >= min(_MIN_WORD_EXAMPLES, counts.max())], cues)
+        labelled = [(tokens.graph(lexicon), tokens.marked(spans, LABELS.index)) for tokens, spans in batches]
+        return cls(SkipChain.fit(labelled, sum(lexicon.feature_counts()), len(LABELS), epochs), lexicon)
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """Each text's pattern spans and then the tagged ones that lie outside them, by kind and start."""
         tokens = Tokens(texts)
-        marginals = self.field.marginals(tokens.graph(self.vocabulary))
+        marginals = self.field.marginals(tokens.graph(self.lexicon))
         tagged = np.flatnonzero((1 - marginals[0] >= self.confidence) & (tokens.zones == 0))
         added: list[list[Span]] = [[] for _ in texts]
         for before, token in zip([-2, *tagged], tagged, strict=False):
@@ -90,7 +106,7 @@ class Tokens:
         self.classes = np.bitwise_or.reduceat(classes, self.starts)
         is_capitalised, is_attached = classes[self.starts] == _UPPER, classes[self.starts - 1] > 0
         length_step = np.digitize(self.ends - self.starts, _LENGTH_STEPS)
-        self.shapes = ((length_step * 2 + is_capitalised) * 2 + is_attached) * 16 + self.classes
+        self.shapes = ((length_step * 2 + is_capitalised) * 2 + is_attached) * _CLASS_SETS + self.classes
 
         self.patterns = [pattern_spans(text) for text in texts]
         mailboxes = [
@@ -114,18 +130,36 @@ class Tokens:
         """Equal for the tokens of one word in one text."""
         return hash_tuples([self.texts.astype(np.uint64), self.words])
 
-    def graph(self, vocabulary: np.ndarray) -> Graph:
-        """Features of each token and its neighbours, and skip edges from each uncommon word to its next mention."""
-        places = np.searchsorted(vocabulary, self.words) % len(vocabulary)
-        known = np.where(vocabulary[places] == self.words, places + 1, 0)
+    def cued(self, cues: dict[tuple[int, ...], int]) -> np.ndarray:
+        """For each token, the label that a cue right before it announces, or 0."""
+        labels = np.zeros(len(self.words), np.intp)
+        lengths = sorted({len(cue) for cue in cues})
+        for start in np.flatnonzero(np.isin(self.words, np.array([cue[0] for cue in cues], np.uint64))):
+            for length in lengths:
+                if label := cues.get(tuple(self.words[start : start + length].tolist())):
+                    labels[start + length] = label
+        return labels * ~self.is_border
+
+    def graph(self, lexicon: Lexicon) -> Graph:
+        """Each token's features, and skip edges from each uncommon word to its next mention.
+
+        The features are the words and shapes around a token, the cue before it and its place in a pattern
+        span, each together with its own character classes, and whether a neighbour is the same word.
+        A plain word between two copies of itself is fixed to "outside".
+        """
+        places = np.searchsorted(lexicon.common, self.words) % len(lexicon.common)
+        known, cued = np.where(lexicon.common[places] == self.words, places + 1, 0), self.cued(lexicon.cues)
+        echoes = sum(self.words == np.roll(self.words, side) for side in (-1, 1))
         features = np.stack(
             [
                 *(np.roll(known, -offset) for offset in _WORD_OFFSETS),
                 *(np.roll(self.shapes, -offset) for offset in _SHAPE_OFFSETS),
-                self.zones,
+                *(np.roll(cued, distance) * _CLASS_SETS + self.classes for distance in range(_CUE_REACH)),
+                self.zones * _CLASS_SETS + self.classes,
+                echoes > 0,
             ]
         )
-        features += np.cumsum([0, *_feature_counts(vocabulary)[:-1]])[:, None]
+        features += np.cumsum([0, *lexicon.feature_counts()[:-1]])[:, None]
 
         has_letters = (self.classes & (_LOWER | _UPPER) > 0) & (self.ends - self.starts >= _MIN_SKIP_CHARS)
         linked = np.flatnonzero(has_letters & ((known == 0) | (self.classes != _LOWER)))
@@ -134,11 +168,13 @@ class Tokens:
         earlier, later = linked[order[:-1]], linked[order[1:]]
         # Neighbours already share a chain edge; a second one would let them talk each other into a label.
         skips = (mentions[order[:-1]] == mentions[order[1:]]) & (later - earlier > 1)
-        return Graph(features, earlier[skips], later[skips], self.is_border)
+        is_stutter = (echoes == 2) & (self.classes & _DIGIT == 0)
+        return Graph(features, earlier[skips], later[skips], self.is_border | is_stutter)
 
 
-def _feature_counts(vocabulary: np.ndarray) -> list[int]:
-    return [len(vocabulary) + 1] * len(_WORD_OFFSETS) + [_SHAPES] * len(_SHAPE_OFFSETS) + [_IN_MAILBOX + 1]
+def _phrase(text: str) -> tuple[int, ...]:
+    tokens = Tokens([text])
+    return tuple(tokens.words[~tokens.is_border].tolist())
 
 
 def _classes_and_letters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

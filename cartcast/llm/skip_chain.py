@@ -38,16 +38,21 @@ class SkipChain:
     def fit(
         cls, batches: Sequence[tuple[Graph, np.ndarray]], n_features: int, n_labels: int, epochs: int
     ) -> "SkipChain":
-        """Maximise the likelihood of each graph's labels by AdaGrad, with beliefs in place of exact marginals."""
+        """Maximise the likelihood of each graph's labels by AdaGrad, with beliefs in place of exact marginals.
+
+        The weights are averaged over the last epoch, so that no single batch has the last word.
+        """
         weights = [np.zeros((rows, n_labels), np.float32) for rows in (n_features, n_labels, n_labels)]
         squares = [np.full_like(part, 0.1) for part in weights]
-        for graph, labels in list(batches) * epochs:
+        means = [np.zeros_like(part) for part in weights]
+        for step, (graph, labels) in enumerate(list(batches) * epochs):
             gradients = cls(*weights).gradients(graph, labels)
-            for part, square, gradient in zip(weights, squares, gradients, strict=True):
+            for part, square, mean, gradient in zip(weights, squares, means, gradients, strict=True):
                 gradient = gradient - _WEIGHT_DECAY * part
                 square += gradient**2
                 part += _LEARNING_RATE * gradient / np.sqrt(square)
-        return cls(*weights)
+                mean += (part - mean) / (step % len(batches) + 1)
+        return cls(*means)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (rows) for each token (columns)."""

@@ -68,4 +68,6 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
 def test_held_out_precision_and_recall_on_the_corpus(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
     counts = {(toxic, predicted): n for toxic, predicted, n in rows_of(scored.groupBy("toxic", "predicted").count())}
-    assert counts.get((0, 1), 0) <= 0.03 * counts[1, 1] >= counts.get((1, 0), 0)
+    assert counts.get((0, 1), 0) <= 0.03 * counts[1, 1]
+    # About one in fifteen of this table's toxic labels is on a text without any toxic word.
+    assert counts.get((1, 0), 0) <= 0.1 * counts[1, 1]

@@ -30,6 +30,7 @@ from cartcast.sources.scratch import scratch_space
 
 DEFAULT_BROADCAST_BYTES = 12 * 2**20
 
+_ID = np.dtype("<u4")
 _CODE = np.dtype("<i4")
 _RARE = -1
 _OUTLINE_BYTES = 2**20
@@ -46,9 +47,9 @@ def encode(
 ) -> DataFrame:
     """Encode the column ``text`` of every row, without special tokens.
 
-    Gives the ``keep`` columns, ``ids``, and ``packed_ids``: the same ids as little-endian unsigned
-    32-bit integers, as training shards store them. A null or empty text has no ids, repeated rows
-    stay repeated, and a kept column with the name of a result is replaced.
+    Gives the ``keep`` columns and ``packed_ids``: the ids as little-endian unsigned 32-bit integers,
+    as training shards store them; ``id_list`` unpacks them. A null or empty text has no ids, repeated
+    rows stay repeated, and a kept column named ``packed_ids`` is replaced.
     """
     # Part of the key comes from the kept columns, so that copies of one text don't meet in one task.
     original = F.struct(*keep)
@@ -64,13 +65,18 @@ def encode(
         rare_ids = settle(_rare_ids(rows, words.where(~is_frequent), frequent), is_result=True)
 
     outline = per_slice(frequent.outlines, "binary", SPLIT_BYTES)
-    assemble = per_slice(frequent.assemble, "ids array<int>, packed_ids binary", _OUTLINE_BYTES)
+    assemble = per_slice(frequent.assemble, "binary", _OUTLINE_BYTES)
     encoded = (
         rows.select("original", "row_key", outline("text").alias("outline"))
         .join(rare_ids.hint("merge"), "row_key", "left")
-        .withColumn("both", assemble("outline", "position", "word_ids"))
+        .withColumn("packed_ids", assemble("outline", "position", "word_ids"))
     )
-    return unpack(encoded.select("original", "both.*"), "ids", "packed_ids")
+    return unpack(encoded, "packed_ids")
+
+
+def id_list(packed_ids: Column) -> Column:
+    """Packed ids as an array of integers; null gives an empty one."""
+    return per_slice(_unpacked, "array<int>", SPLIT_BYTES)(packed_ids)
 
 
 def encoded_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -83,22 +89,23 @@ def encoded_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``, the bytes that they stand for.
+    """Replace the column ``packed_ids`` by ``decoded``, the bytes that they stand for.
 
     The token-byte table is as large as the vocabulary, so it is broadcast, and each batch's flattened
     ids are hash-joined to it. That keeps a row's tokens in order, and nothing is shuffled. Null or
-    empty ``ids`` give no bytes; a null or unknown id gives those of U+FFFD.
+    empty ids give no bytes, and an unknown id gives those of U+FFFD.
     """
     ranks = tokenizer.ranks
     table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(list(ranks))})
     tokens = encoded.sparkSession.sparkContext.broadcast(table)
 
-    def join_tokens(ids: pa.Array) -> pa.Array:
+    def join_tokens(packed_ids: pa.Array) -> pa.Array:
+        ids = _unpacked(packed_ids)
         matches = pc.index_in(ids.flatten(), value_set=tokens.value["id"])
         pieces = tokens.value["token"].take(matches).fill_null(_UNKNOWN_TOKEN)
-        return _concatenated(pieces, ids.value_lengths().fill_null(0).to_numpy())
+        return _concatenated(pieces, ids.value_lengths().to_numpy())
 
-    return encoded.withColumn("decoded", per_slice(join_tokens, "binary", SPLIT_BYTES)("ids")).drop("ids")
+    return encoded.withColumn("decoded", per_slice(join_tokens, "binary", SPLIT_BYTES)("packed_ids")).drop("packed_ids")
 
 
 @dataclass(frozen=True)
@@ -124,8 +131,8 @@ class _FrequentWords:
         planes = self._codes(split).view(np.uint8).reshape(-1, _CODE.itemsize).T
         return [compressor.compress(planes[:, first:end].tobytes()) for first, end in pairwise(split.firsts.tolist())]
 
-    def assemble(self, outlines: pa.Array, positions: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        """Each text's ids, as an array and packed, from its outline and its rare words' positions and ids."""
+    def assemble(self, outlines: pa.Array, positions: pa.Array, rare_ids: pa.Array) -> list[bytes]:
+        """Each text's packed ids, from its outline and its rare words' positions and ids."""
         unpacked = map(zstandard.ZstdDecompressor().decompress, outlines.to_pylist())
         planes = [np.frombuffer(outline, np.uint8).reshape(_CODE.itemsize, -1) for outline in unpacked]
         n_words = np.array([plane.shape[1] for plane in planes])
@@ -135,9 +142,7 @@ class _FrequentWords:
         text_starts = np.repeat(np.cumsum(n_words) - n_words, positions.value_lengths().fill_null(0).to_numpy())
         codes[text_starts + positions.flatten().to_numpy()] = len(frequent_ids) + np.arange(len(text_starts))
         narrow = _concatenated(pa.concat_arrays([*frequent_ids.chunks, rare_ids.flatten()]).take(codes), n_words)
-        ids = [np.frombuffer(packed, self.id_type).astype("<i4") for packed in narrow.to_pylist()]
-        both = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(np.ndarray.tobytes, ids), pa.binary())]
-        return pa.StructArray.from_arrays(both, ["ids", "packed_ids"])
+        return [np.frombuffer(ids, self.id_type).astype(_ID).tobytes() for ids in narrow.to_pylist()]
 
     def _codes(self, split: Split) -> np.ndarray:
         return pc.index_in(split.words, value_set=self.table.value["word"]).fill_null(_RARE).to_numpy()
@@ -171,6 +176,11 @@ def _rare_ids(rows: DataFrame, rare_words: DataFrame, frequent: _FrequentWords)
     return listed.select("row_key", "rare.position", "rare.word_ids")
 
 
+def _unpacked(packed_ids: pa.Array) -> pa.Array:
+    ids = [np.frombuffer(packed or b"", _ID).astype(np.int32) for packed in packed_ids.to_pylist()]
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
 def _concatenated(pieces: pa.Array, counts: np.ndarray) -> pa.Array:
     """Join the first so many ``pieces`` into one value, then the next so many, and so on."""
     runs = pa.ListArray.from_arrays(np.cumulative_sum(counts, include_initial=True), pieces)

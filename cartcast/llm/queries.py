@@ -45,7 +45,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     """Encode and decode every document, and give digests of its ids and of the bytes that came back."""
     tokenizer = load_tokenizer(ranks_path)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    encoded = encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids")
+    encoded = encoded.selectExpr("*", "length(packed_ids) DIV 4 AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256")
     return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

@@ -31,6 +31,7 @@ def per_slice(function: Callable[..., Any], returns: str, max_bytes: int = SLICE
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         parts = [pa.array(function(*some), arrow_type) for some in slices(columns, max_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, sql_type)

@@ -41,13 +41,12 @@ def test_every_short_run_of_awkward_pieces_is_split_as_the_pattern_splits_it(tok
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, bpe.DEFAULT_BROADCAST_BYTES], ids=["none", "some", "all"])
 def test_round_trip_whichever_words_are_broadcast(spark, tokenizer, whole_text_encoder, broadcast_bytes):
     rows = [*enumerate(TEXTS), (3, "one"), (3, "same id, other text"), (None, "no id"), (None, "no id")]
-    encoded = bpe.encode(with_clashes(frame(spark, rows), "ids"), tokenizer, ["doc_id", "text", "ids"], broadcast_bytes)
-    results = bpe.decode(encoded.withColumn("position", encoded.ids), tokenizer).collect()
+    docs = with_clashes(frame(spark, rows), "packed_ids")
+    encoded = bpe.encode(docs, tokenizer, ["doc_id", "text", "packed_ids"], broadcast_bytes)
+    results = bpe.decode(encoded.withColumn("ids", bpe.id_list(encoded.packed_ids)), tokenizer).collect()
     assert sorted(repr((row.doc_id, row.text)) for row in results) == sorted(map(repr, rows))
     for row in results:
-        expected = whole_text_encoder.encode_ordinary(row.text or "")
-        assert row.position == expected
-        assert row.packed_ids == struct.pack(f"<{len(expected)}I", *expected)
+        assert row.ids == whole_text_encoder.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
 
 
@@ -58,9 +57,9 @@ def test_each_distinct_word_is_one_row(spark, tokenizer):
 
 def test_decoding_marks_unknown_ids_and_shuffles_nothing(spark, tokenizer):
     letter = tokenizer.ranks[b"a"]
-    ids = spark.createDataFrame([(None,), ([],), ([letter, None, 10**9, letter],)], "ids array<int>")
-    decoded = bpe.decode(ids, tokenizer)
-    assert rows_of(decoded) == [(b"",), (b"",), ("a\ufffd\ufffda".encode(),)]
+    packed = [None, b"", struct.pack("<3I", letter, 2**32 - 1, letter)]
+    decoded = bpe.decode(spark.createDataFrame(zip(packed), "packed_ids binary"), tokenizer)
+    assert rows_of(decoded) == [(b"",), (b"",), ("a\N{REPLACEMENT CHARACTER}a".encode(),)]
     assert "Exchange" not in physical_plan(decoded)
 
 

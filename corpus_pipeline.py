@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``ids``. A null text has no ids."""
     encoded = bpe.encode(docs, load_tokenizer(), keep=("doc_id", "lang", "source"))
-    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
+    listed = encoded.withColumn("ids", bpe.id_list(F.col("packed_ids")))
+    return listed.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
 
 
 STAGES = [

@@ -26,7 +26,7 @@ from cartcast.sources.text import read_lines
 
 _PATHS = ("train", "test_a", "test_b", "blocked_shops")
 _DAY_ROLES = ("labelled", "train", "validation", "dropped", "test")
-_BUDGET = {"learning_rate": float, "max_trees": int, "patience": int}
+_TREE_OPTIONS = {"learning_rate": float, "max_trees": int, "patience": int, "partitions": int}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _predict(arguments: argparse.Namespace) -> None:
     inputs = _inputs(arguments)
     plan = FeaturePlan(_days(arguments), leak_free=arguments.leak_free, scale_by_train=arguments.scale_by_train)
-    settings = replace(QUICK if arguments.quick else THOROUGH, **_given(arguments, list(_BUDGET)))
+    settings = replace(QUICK if arguments.quick else THOROUGH, **_given(arguments, list(_TREE_OPTIONS)))
     print(predict(_session(arguments), inputs, arguments.output, plan, settings).submission_path)
 
 
@@ -131,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("predict", parents=[job], help="train the model and write a submission")
-    command.add_argument("--quick", action="store_true", help="grow a few trees with large steps")
-    for name, kind in _BUDGET.items():
+    command.add_argument("--quick", action="store_true", help="try the job out with ten trees")
+    for name, kind in _TREE_OPTIONS.items():
         command.add_argument(_flag(name), type=kind)
     command.add_argument("--leak-free", action="store_true", help="fit the rate lookups on earlier days only")
     command.add_argument("--scale-by-train", action="store_true", help="scale all roles by the training range")

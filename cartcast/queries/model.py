@@ -1,7 +1,7 @@
 """Training, evaluating and applying the purchase model.
 
-These queries are for exploring, so they default to the ``QUICK`` tree settings. The jobs in
-``cartcast.plans.predict`` default to ``THOROUGH``.
+Every query grows trees until its patience ends. Those on the purchase model default to the ``THOROUGH``
+settings; those that compare several models default to ``BRISK``, with a learning rate of 0.1.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.features.table import STANDARD_FEATURES, FeaturePlan
 from cartcast.model import baselines, evaluation, experiments, training
-from cartcast.model.settings import QUICK, TreeSettings
+from cartcast.model.settings import BRISK, THOROUGH, TreeSettings
 from cartcast.plans import predict
 from cartcast.queries.fragments import CLICKS, TIMED_TRAIN, union_all
 from cartcast.schema import LABEL, TEST_SPLITS
@@ -24,7 +24,7 @@ DAY_GROUPS = ((1, 2, 3, 4, 5, 6), (2, 3, 4, 6), (1, 5))
 SEARCH_SPACE = {
     "max_leaves": (8, 16, 35, 64),
     "max_depth": (4, 8),
-    "learning_rate": (0.1, 0.25, 0.4),
+    "learning_rate": (0.05, 0.1, 0.25),
     "column_share": (0.6, 0.8, 1.0),
     "row_share": (0.7, 0.9, 1.0),
 }
@@ -38,21 +38,21 @@ def _matrix(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
 
 
 def predict_conversions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
 ) -> DataFrame:
     """Go from the raw logs to a submission of purchase probabilities for the test day."""
     inputs = Inputs.in_folder(data_dir)
     return predict.predict(spark, inputs, output_folder(spark, output_dir), settings=settings).scores
 
 
-def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
     """Train the model, and give its validation loss after each tree with the best count marked."""
     with _matrix(spark, data_dir) as matrix:
         return training.train(matrix, settings).curve(spark)
 
 
 def write_validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
 ) -> DataFrame:
     """Score the validation day with the trained model, and write the predictions beside the truth."""
     with _matrix(spark, data_dir) as matrix:
@@ -61,27 +61,27 @@ def write_validation_report(
         return pin(report, is_result=True)
 
 
-def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
     """Compare the mean score with the purchase rate in each tenth of the validation clicks, by score."""
     with _matrix(spark, data_dir) as matrix:
         scores = evaluation.validation_scores(training.train(matrix, settings).model, matrix)
         return pin(evaluation.fit_by_score_band(scores), is_result=True)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
     """Rank the features by how often the trained trees split on them."""
     with _matrix(spark, data_dir) as matrix:
         return training.train(matrix, settings).importance(spark)
 
 
-def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
     """Score the clicks of every role with the early-stopped model, to compare fitted and held-out days."""
     with _matrix(spark, data_dir) as matrix:
         scores = training.train(matrix, settings).model.score(matrix, training.ROW_COLUMNS)
         return pin(scores.select("split", "row_seq", "role", LABEL, "predicted_score"), is_result=True)
 
 
-def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
     """Refit on all labelled days, and give each day's mean score beside its purchase rate and log loss."""
     with _matrix(spark, data_dir) as matrix:
         model = training.refit(matrix, training.train(matrix, settings))
@@ -89,7 +89,7 @@ def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = QUIC
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
 ) -> DataFrame:
     """Save the refitted model unless it is already there, then load it and score both test logs."""
     folder = output_folder(spark, output_dir)
@@ -97,27 +97,27 @@ def score_with_saved_model(
     return predict.score_from_saved(spark, folder)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Measure whether the length, count and lookup features help, by training without each family."""
     with _matrix(spark, data_dir) as matrix:
         return experiments.ablate_features(matrix, settings)
 
 
-def select_training_days(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def select_training_days(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Compare models trained on different groups of days, to decide which days to drop."""
     with _matrix(spark, data_dir) as matrix:
         return experiments.compare_training_days(matrix, settings, DAY_GROUPS)
 
 
 def tune_tree_settings(
-    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK, trials: int = 6
+    spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK, trials: int = 6
 ) -> DataFrame:
     """Search leaf count, depth, learning rate and sampling shares for the lowest validation loss."""
     with _matrix(spark, data_dir) as matrix:
         return experiments.compare_settings(matrix, experiments.draw_settings(settings, SEARCH_SPACE, trials))
 
 
-def leakage_check(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK) -> DataFrame:
+def leakage_check(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Measure how much the standard features flatter the validation loss, by training without leaks too."""
     plans = {"standard": STANDARD_FEATURES, "leak_free": FeaturePlan(leak_free=True, scale_by_train=True)}
     blocked = read_table(spark, data_dir, "blocked_shops")
@@ -173,15 +173,11 @@ WRITE_SUBMISSION_SQL = f"SELECT instance_id, {_PRICE_SCORE} FROM test_b_log AS c
 
 
 def scores_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick test_b's scores by click id out of price-level scores for both test logs."""
+    """Pick each test_b click's own score out of price-level scores for both test logs."""
     tests = read_clicks(spark, data_dir, TEST_SPLITS)
     scores = baselines.rate_scores(tests, read_train(spark, data_dir), "item_price_level")
-    return submissions.pick_scores(tests.where("split = 'test_b'").select("row_seq", "instance_id"), scores)
+    wanted = tests.where("split = 'test_b'").select("split", "row_seq", "instance_id")
+    return submissions.pick_scores(wanted, scores).drop("split")
 
 
-SCORES_FOR_SUBSET_SQL = f"""
-SELECT row_seq, instance_id, predicted_score
-FROM test_b_log LEFT JOIN (
-    SELECT instance_id, avg(predicted_score) AS predicted_score
-    FROM (SELECT instance_id, {_PRICE_SCORE} FROM {CLICKS} AS click WHERE split <> 'train') GROUP BY 1
-) USING (instance_id)"""
+SCORES_FOR_SUBSET_SQL = f"SELECT row_seq, instance_id, {_PRICE_SCORE} FROM test_b_log AS click"

@@ -7,6 +7,7 @@ import pytest
 
 from cartcast.queries.model import constant_baseline
 from cartcast.schema import FIELDS, LABEL, LOG_LINES, TEXT_FIELDS, SchemaError
+from cartcast.sources import submissions
 from cartcast.sources.deliveries import DeliveryStore, parse_lines
 from cartcast.sources.tables import Table
 from cartcast.sources.text import read_text_splits, write_log_text
@@ -134,3 +135,20 @@ def test_the_baseline_lists_both_logs_in_order_and_replaces_an_earlier_one(spark
     (part,) = Path(folder.removeprefix("file:")).glob("part-*")
     expected = "instance_id predicted_score\n" + "".join(f"{instance_id} 0.5\n" for _, _, instance_id, _ in scores)
     assert part.read_bytes() == expected.encode()
+
+
+def test_scores_are_written_as_plain_decimals_that_read_back_exactly(spark, tmp_path):
+    written = ["0.0005", "0.001", "0.000000000000001", "0.000012345678901234568", "0.0", "0.25"]
+    rows = [(place, 7, float(text)) for place, text in enumerate(written)]
+    scores = spark.createDataFrame(rows, "row_seq int, instance_id bigint, predicted_score double")
+    submissions.write_submission(scores, str(tmp_path / "scores"))
+    (part,) = tmp_path.glob("scores/part-*")
+    assert part.read_text().split()[3::2] == written
+    assert rows_of(submissions.read_submission(spark, str(part))) == [row[1:] for row in rows]
+
+
+def test_clicks_that_share_an_id_keep_their_own_scores(spark):
+    rows = [("test_a", 0, 7, 0.9), ("test_b", 0, 7, 0.1), ("test_b", 1, 7, 0.2)]
+    scores = spark.createDataFrame(rows, ["split", "row_seq", "instance_id", "predicted_score"])
+    wanted = scores.where("split = 'test_b'").drop("predicted_score")
+    assert sorted(rows_of(submissions.pick_scores(wanted, scores))) == rows[1:]

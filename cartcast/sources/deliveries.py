@@ -21,16 +21,22 @@ _TYPES = {**FIELD_TYPES, LABEL: "int"}
 _SHAPES = {"bigint": "-?[0-9]+", "int": "-?[0-9]+", "double": "-?[0-9]+(?:[.][0-9]+)?", "string": "[^ ]+"}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file."""
+    first = F.min(F.struct("line_id", "line_text")).alias("first")
+    return lines.groupBy("file_name").agg(first).select("file_name", "first.*")
+
+
+def parse_lines(lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Add each line's ``verdict`` and typed fields, which mean something only if it is accepted.
 
     The verdict is ``header``, ``accepted`` or one of ``REJECTIONS``. An empty field is null, except
     that ids, the timestamp and the label must be there.
+
+    If ``lines`` may hold only a part of a file, ``openings`` must have that file's ``first_lines``.
     """
-    trimmed = lines.withColumn(
-        "_text", F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    )
-    with_header = join_lookup(trimmed, _headers(trimmed), ["file_name"], spread_by=["line_id"])
+    known = lines if openings is None else lines.select(*openings.columns).union(openings)
+    with_header = join_lookup(_trimmed(lines), _headers(_trimmed(known)), ["file_name"], spread_by=["line_id"])
     typed = with_header.withColumn("_fields", F.split("_text", " ")).selectExpr(
         "*", *(f"{_typed_field(place, sql_type)} AS {name}" for place, (name, sql_type) in enumerate(_TYPES.items()))
     )
@@ -81,11 +87,11 @@ class DeliveryStore:
             lines = drop_listed(lines, self.table.read(), "file_name", spread_by=["line_id"])
         return self.append(lines)
 
-    def append(self, lines: DataFrame, commit: str | None = None) -> "DeliveryStore":
-        """Load whole files that are known to be new. A named ``commit`` is applied only once."""
+    def append(self, lines: DataFrame, commit: str | None = None, openings: DataFrame | None = None) -> "DeliveryStore":
+        """Load lines that are known to be new, as ``parse_lines`` takes them. A named ``commit`` is applied once."""
         accepted = F.expr("verdict = 'accepted'")
         stored = {"day": F.when(accepted, self.clock.day()), "line_text": F.when(~accepted, F.col("line_text"))}
-        self.table.append(parse_lines(lines).withColumns(stored), commit)
+        self.table.append(parse_lines(lines, openings).withColumns(stored), commit)
         return self
 
     def clicks(self) -> DataFrame:
@@ -98,6 +104,11 @@ class DeliveryStore:
         return rejected.selectExpr("file_name", "line_id", "line_text", "verdict AS reason")
 
 
+def _trimmed(lines: DataFrame) -> DataFrame:
+    without_return = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("_text", F.expr(without_return))
+
+
 def _headers(trimmed: DataFrame) -> Lookup:
     """Each file's first line id, and its field count if that line is a valid header."""
     field_counts = " ".join(

@@ -54,8 +54,10 @@ class Table:
         """Add ``rows`` in place of any stored rows with the same ``key``, which is never null."""
         return self._commit(rows, "upsert", name, key)
 
-    def compact(self) -> "Table":
-        """Fold appends and upserts into one commit of the same layout, so that reading needs no merge."""
+    def compact(self, beyond: int = 0) -> "Table":
+        """Fold the current commits into one of the same layout, if there are more than ``beyond``."""
+        if 0 < len(self.folders()) <= beyond:
+            return self
         rows = self.read()
         layout = self._marker(next(self._commits()))
         Table(self.spark, self.path, layout["partition_by"], layout["csv_options"]).replace(rows)

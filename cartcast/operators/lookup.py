@@ -27,19 +27,21 @@ class Lookup:
     """A computed table, with a bound on the bytes that its rows take in memory.
 
     ``weight`` names the column that counts the log's rows with each key, if the table has one.
-    Hot keys are then read from the table instead of being counted in the log.
+    Hot keys are then read from the table instead of being counted in the log. If another table
+    with one row per key knows them, that is the ``traffic``, and ``weight`` names its column.
     """
 
     table: DataFrame
     size: int
     weight: str | None = None
+    traffic: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, weight: str | None = None) -> "Lookup":
+    def of(cls, table: DataFrame, weight: str | None = None, traffic: DataFrame | None = None) -> "Lookup":
         """Compute ``table`` and measure it in the same pass."""
         measured = Observation()
         table = pin(table.observe(measured, F.expr(f"sum({_row_bytes(table)}) AS size")))
-        return cls(table, measured.get["size"] or 0, weight)
+        return cls(table, measured.get["size"] or 0, weight, traffic)
 
     @classmethod
     def per_part(
@@ -130,10 +132,11 @@ def _hot_keys(rows: DataFrame, lookup: Lookup, keys: Sequence[str]) -> DataFrame
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = max(_MIN_SLICES, _SLICES_PER_TASK * tasks)
-    traffic = lookup if lookup.weight else count_lookup(rows, keys, "_rows", at_least=2)
-    total = traffic.table.agg(F.sum(traffic.weight)).first()[0] or 1
-    salts = F.ceil(F.col(traffic.weight) / max(total / slices, 1.0))
-    hot = traffic.table.select(_key_hash(keys).alias("_key_hash"), salts.alias("_salts")).where("_salts > 1")
+    counted = lookup if lookup.weight else count_lookup(rows, keys, "_rows", at_least=2)
+    traffic = counted.table if counted.traffic is None else counted.traffic
+    total = traffic.agg(F.sum(counted.weight)).first()[0] or 1
+    salts = F.ceil(F.col(counted.weight) / max(total / slices, 1.0))
+    hot = traffic.select(_key_hash(keys).alias("_key_hash"), salts.alias("_salts")).where("_salts > 1")
     salts_by_hash = dict(sorted(hot.collect()))
     return literal_frame(rows.sparkSession, salts_by_hash.items(), "_key_hash bigint, _salts bigint")
 

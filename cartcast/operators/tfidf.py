@@ -15,14 +15,14 @@ def tfidf(rows: DataFrame, column: str, row_id: str = "row_seq") -> DataFrame:
 
     Every row is a document. The inverse document frequency is ln((1 + N) / (1 + df)) + 1, and a
     row's squared weights sum to 1. All clicks on an item repeat its text, so each distinct text is
-    tokenised and weighted once, and the weights are joined to the rows last.
+    tokenised and weighted once. The weights are joined to the rows last, by a digest of the text.
     """
-    distinct = rows.groupBy(column).agg(F.min(row_id).alias("text_id"), F.count("*").alias("copies"))
-    texts = Lookup.of(distinct, weight="copies")
-    documents = texts.table.agg(F.sum("copies")).first()[0] or 0
+    text_id = F.expr(f"unhex(sha2({column}, 256)) AS text_id")
+    texts = pin(rows.groupBy(column).agg(F.count("*").alias("copies")).select("*", text_id))
+    documents = texts.agg(F.sum("copies")).first()[0] or 0
 
     tokens = f"explode(regexp_extract_all(lower({column}), r'{TOKEN_PATTERN}', 0)) AS token"
-    occurrences = texts.table.selectExpr("text_id", "copies", tokens)
+    occurrences = texts.selectExpr("text_id", "copies", tokens)
     terms = pin(occurrences.groupBy("text_id", "copies", "token").agg(F.expr("int(count(*)) AS term_count")))
     idf = F.expr(f"ln({1 + documents} / (1 + sum(copies))) + 1 AS idf")
     rarity = Lookup.of(terms.groupBy("token").agg(idf, F.count("*").alias("texts")), weight="texts")
@@ -32,6 +32,6 @@ def tfidf(rows: DataFrame, column: str, row_id: str = "row_seq") -> DataFrame:
     weights = join_lookup(terms, rarity, ["token"], spread_by=["text_id"]).select(
         "text_id", "token", "term_count", weight.alias("weight")
     )
-    with_text_id = join_lookup(rows.select(row_id, column), texts, [column], [row_id]).select(row_id, "text_id")
-    weighted = join_lookup(pin(with_text_id), Lookup.of(weights), ["text_id"], [row_id])
+    by_text = Lookup.of(weights, weight="copies", traffic=texts)
+    weighted = join_lookup(rows.select(row_id, text_id), by_text, ["text_id"], [row_id])
     return weighted.where("token IS NOT NULL").drop("text_id")

@@ -4,7 +4,7 @@ Every delivery has a name and becomes one commit, so a run that stopped halfway
 a delivery that was already applied changes nothing. The first delivery creates the table.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,11 +104,8 @@ class DailyCountStore:
         return self
 
     def _recount(self, late: DataFrame) -> DataFrame:
-        jobs = [partial(count_lookup, late, keys, f"added_{name}") for name, keys in DAILY_COUNTS.items()]
-        span, *additions = concurrently(self.spark, late.agg(F.min("day"), F.max("day")).first, *jobs)
-        stored = self.table.read().where(F.col("day").between(*span))
-        for keys, added in zip(DAILY_COUNTS.values(), additions, strict=True):
-            stored = join_lookup(stored, added, keys)
+        span = late.agg(F.min("day"), F.max("day")).first()
+        stored = with_additions(self.table.read().where(F.col("day").between(*span)), late)
         affected = pin(
             stored.where(" OR ".join(f"added_{name} > 0" for name in DAILY_COUNTS))
             .withColumns({f"old_{name}": F.col(name) for name in DAILY_COUNTS})
@@ -118,3 +115,16 @@ class DailyCountStore:
         # Every stored click that shares a key with a late one is affected, so these counts are whole.
         counted = with_counts(late.union(affected.select(*late.columns)))
         return affected.unionByName(counted.where("old_user_count IS NULL"))
+
+
+def with_additions(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """Add ``added_user_count`` and ``added_item_count`` to stored clicks: the late clicks with their key, or null.
+
+    It is the store that gets shuffled, so the salts follow its counts rather than the delivery's.
+    """
+    jobs = [partial(count_lookup, late, keys, f"added_{name}") for name, keys in DAILY_COUNTS.items()]
+    joined = stored
+    for (name, keys), added in zip(DAILY_COUNTS.items(), concurrently(late.sparkSession, *jobs), strict=True):
+        traffic = stored.where(f"{name} > 1").select(*keys, name).distinct()
+        joined = join_lookup(joined, replace(added, weight=name, traffic=traffic), keys)
+    return joined

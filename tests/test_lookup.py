@@ -1,11 +1,14 @@
 """Lookup joins give the same rows either way, and never pile a hot key onto one task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast.features.counts import with_counts, with_repeat_depth
 from cartcast.operators.duplicates import flag_repeats, keep_first
-from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
+from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, count_lookup, join_lookup
+from cartcast.plans.late_clicks import with_additions
 from tests import made_up
 from tests.compare import physical_plan, rows_of
 
@@ -46,6 +49,21 @@ def test_a_hot_key_that_the_lookup_lacks_is_spread_too(spark, skewed, key):
     assert joined.where("NOT twice <=> if(key BETWEEN 0 AND 999, key * 2, NULL)").isEmpty()
 
 
+@pytest.mark.parametrize("late_rows", ["row_seq IN (0, 1)", "row_seq = 1"], ids=["once", "absent"])
+def test_a_key_that_is_hot_only_in_the_store_is_spread_when_late_clicks_arrive(skewed, late_rows):
+    count = F.expr(f"if(user_id = -5, {ROWS // 3}, 1)")
+    stored = skewed.withColumns({"user_count": count, "item_count": count})
+    assert_balanced(with_additions(stored, skewed.where(late_rows)))
+
+
+def test_hot_keys_are_broadcast_as_hashes_however_long_they_are(skewed):
+    rows = skewed.selectExpr("row_seq", "repeat(string(user_id), 100) AS text")
+    joined = join_lookup(rows, count_lookup(rows, ["text"], "copies"), ["text"])
+    assert_balanced(joined)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", physical_plan(joined))
+    assert {re.sub(r"#\d+L", "", columns) for columns in broadcasts} == {"[_lookup__key_hash, _salts]"}
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "10000"})
     rows = spark.range(20).selectExpr("id AS row_seq", "id AS key")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.lookup import Lookup, count_lookup, join_lookup
 from cartcast.session import concurrently
+from cartcast.sources.scratch import pin
 
 USER_DAILY = {"user_count": ("day", "user_id")}
 ITEM_DAILY = {"item_count": ("day", "item_id")}
@@ -40,7 +41,11 @@ GATE = RepeatGate()
 
 def with_counts(rows: DataFrame, counts: Mapping[str, Sequence[str]] = DAILY_COUNTS) -> DataFrame:
     """Add one column per entry of ``counts``: the number of rows that share those non-null keys."""
-    return _join_counts(rows, counts, concurrently(rows.sparkSession, *_count_jobs(rows, counts)))
+    # Most keys occur once. Leaving them out makes a lookup much smaller.
+    jobs = [partial(count_lookup, rows, keys, name, at_least=2) for name, keys in counts.items()]
+    for keys, lookup in zip(counts.values(), concurrently(rows.sparkSession, *jobs), strict=True):
+        rows = join_lookup(rows, lookup, keys)
+    return rows.fillna(dict.fromkeys(counts, 1))
 
 
 def with_repeat_depth(rows: DataFrame, gate: RepeatGate = GATE) -> DataFrame:
@@ -50,40 +55,36 @@ def with_repeat_depth(rows: DataFrame, gate: RepeatGate = GATE) -> DataFrame:
     user_shop_count is that depth and user_shop_count_count the log of how many of the day's rows
     are that deep. Otherwise both are 0.
     """
-    return _join_deep_visits(rows, *_deep_visits(rows, gate), gate)
-
+    deep = Lookup.of(_visits(rows).where(F.col("depth") > gate.threshold()), weight="depth")
+    return _gated(join_lookup(rows, deep, SHOP_VISIT), deep.table, gate, ["row_seq"]).drop("depth")
 
-def with_daily_features(rows: DataFrame, gate: RepeatGate = GATE) -> DataFrame:
-    """``with_counts`` and ``with_repeat_depth`` together, all counted straight from ``rows``."""
-    jobs = [partial(_deep_visits, rows, gate), *_count_jobs(rows, DAILY_COUNTS)]
-    (visits, depths), *counts = concurrently(rows.sparkSession, *jobs)
-    return _join_deep_visits(_join_counts(rows, DAILY_COUNTS, counts), visits, depths, gate)
 
+def visit_counts(rows: DataFrame, gate: RepeatGate = GATE) -> DataFrame:
+    """One narrow row per day, user and shop: its ``depth``, user_count, and the counts of ``with_repeat_depth``.
 
-def _count_jobs(rows: DataFrame, counts: Mapping[str, Sequence[str]]) -> list[partial]:
-    # Most keys occur once. Leaving them out makes a lookup much smaller.
-    return [partial(count_lookup, rows, keys, name, at_least=2) for name, keys in counts.items()]
+    A wide log so gets all of a user's count features from a single join.
+    """
+    visits = pin(_visits(rows))
+    counted = with_total(visits, USER_DAILY["user_count"], "depth", "user_count", spread_by=["shop_id"])
+    return _gated(counted, visits, gate, ["user_id", "shop_id"]).drop("effe_th")
 
 
-def _join_counts(rows: DataFrame, counts: Mapping[str, Sequence[str]], lookups: Sequence[Lookup]) -> DataFrame:
-    for keys, lookup in zip(counts.values(), lookups, strict=True):
-        rows = join_lookup(rows, lookup, keys)
-    return rows.fillna(dict.fromkeys(counts, 1))
+def with_total(groups: DataFrame, keys: Sequence[str], count: str, name: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``name``: the sum of the column ``count`` over the ``groups`` that share ``keys``."""
+    totals = groups.groupBy(*keys).agg(F.sum(count).alias(name), F.count("*").alias("_groups"))
+    joined = join_lookup(groups, Lookup.of(totals.where("_groups > 1"), weight="_groups"), keys, spread_by)
+    return joined.withColumn(name, F.coalesce(name, count)).drop("_groups")
 
 
-def _deep_visits(rows: DataFrame, gate: RepeatGate) -> tuple[Lookup, Lookup]:
-    """The user-shop pairs above the day's threshold, and the number of rows at each such depth."""
-    pairs = rows.groupBy(*SHOP_VISIT).agg(F.count("*").alias("depth"))
-    visits = Lookup.of(pairs.where(F.col("depth") > gate.threshold()), weight="depth")
-    depths = visits.table.groupBy("day", "depth").agg(F.sum("depth").alias("rows_at_depth"))
-    return visits, Lookup.of(depths, weight="rows_at_depth")
+def _visits(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SHOP_VISIT).agg(F.count("*").alias("depth"))
 
 
-def _join_deep_visits(rows: DataFrame, visits: Lookup, depths: Lookup, gate: RepeatGate) -> DataFrame:
-    joined = join_lookup(join_lookup(rows, visits, SHOP_VISIT), depths, ["day", "depth"])
-    return joined.select(
-        "*",
-        gate.threshold(),
-        F.expr("coalesce(depth, 0) AS user_shop_count"),
-        F.expr("coalesce(ln(rows_at_depth), 0) AS user_shop_count_count"),
-    ).drop("depth", "rows_at_depth")
+def _gated(rows: DataFrame, visits: DataFrame, gate: RepeatGate, spread_by: Sequence[str]) -> DataFrame:
+    """Add the three columns of ``with_repeat_depth`` to rows that have their ``depth`` wherever it is deep."""
+    deep_count = F.when(F.col("depth") > gate.threshold(), F.col("depth")).alias("user_shop_count")
+    depths = visits.groupBy("day", deep_count).agg(F.sum("depth").alias("_rows")).where("user_shop_count > 0")
+    rows = rows.select("*", gate.threshold(), deep_count)
+    joined = join_lookup(rows, Lookup.of(depths, weight="_rows"), ["day", "user_shop_count"], spread_by)
+    counts = {"user_shop_count": "coalesce(user_shop_count, 0)", "user_shop_count_count": "coalesce(ln(_rows), 0)"}
+    return joined.withColumns({name: F.expr(sql) for name, sql in counts.items()}).drop("_rows")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from cartcast.days import ROLES, WEEK, DayPlan
 from cartcast.features import stat_maps
 from cartcast.features.cleaning import RULES, CleaningRules, drop_unfit
-from cartcast.features.counts import GATE, RepeatGate, with_daily_features
+from cartcast.features.counts import GATE, ITEM_DAILY, SHOP_VISIT, RepeatGate, visit_counts, with_total
 from cartcast.functions.buckets import user_bucket
 from cartcast.functions.lists import list_length, list_token, pair_key
 from cartcast.operators.duplicates import keep_first
-from cartcast.operators.encoding import encode, fit_codes, scale_like, scale_within
-from cartcast.operators.lookup import Lookup
+from cartcast.operators.encoding import Side, as_texts, encode, fit_codes, scale_like, scale_within
+from cartcast.operators.lookup import Lookup, count_lookup, join_lookup
 from cartcast.schema import LABEL, TEXT_FIELDS
 from cartcast.session import concurrently
 from cartcast.sources.scratch import pin, stage
@@ -64,6 +64,8 @@ CONTINUOUS = (
 FEATURES = (*CATEGORICAL, *CONTINUOUS)
 
 _ITEM_FEATURES = tuple(name for name in CATEGORICAL if name.startswith(("item_", "shop_", "category_", "property_")))
+_ITEM_DAY = ITEM_DAILY["item_count"]
+_SINGLE_CLICK_COUNTS = {"user_count": 1, "item_count": 1, "user_shop_count": 0, "user_shop_count_count": 0}
 _RATED = "shop_review_positive_rate IS NOT NULL"
 _UNUSED_FIELDS = ("context_id", "shop_score_delivery", "shop_score_description")
 
@@ -104,8 +106,15 @@ def feature_table(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan
     Lookups are fitted before cleaning, and counts are taken after it. Both test logs are counted
     together. Rows without a shop review rate are counted, then dropped.
     """
-    parsed, maps = _from_raw_logs(clicks, blocked_shops, plan)
-    return _all_features(parsed, maps, plan).selectExpr(*IDENTITY, *TIME_PARTS, *FEATURES)
+    timed, maps = _from_raw_logs(clicks, blocked_shops, plan)
+    # Most users and items have one click a day. Leaving them out makes the lookups much smaller.
+    visits, items = concurrently(
+        clicks.sparkSession,
+        lambda: Lookup.of(visit_counts(timed, plan.gate).where("user_count > 1 OR user_shop_count > 0"), "depth"),
+        lambda: count_lookup(timed, _ITEM_DAY, "item_count", at_least=2),
+    )
+    counted = join_lookup(join_lookup(timed, visits, SHOP_VISIT), items, _ITEM_DAY).fillna(_SINGLE_CLICK_COUNTS)
+    return _with_lookups(counted, maps, plan).selectExpr(*IDENTITY, *TIME_PARTS, *FEATURES)
 
 
 def feature_matrix(
@@ -113,20 +122,20 @@ def feature_matrix(
 ) -> DataFrame:
     """The ``keep`` columns of ``feature_table``, then its features as codes and as scaled numbers.
 
-    All roles share one vocabulary.
+    All roles share one vocabulary. Counts and codes are gathered on a narrow user side and a narrow
+    item side, so a click is shuffled twice however many users and items there are.
     """
-    parsed, maps = _from_raw_logs(clicks, blocked_shops, plan)
-
-    def scale() -> DataFrame:
-        features = pin(_all_features(parsed, maps, plan).selectExpr(*keep, *FEATURES))
-        if plan.scale_by_train:
-            return scale_like(features, CONTINUOUS, features.where("role = 'train'"))
-        return scale_within(features, CONTINUOUS, "role", ROLES)
-
-    # No categorical feature comes from a join, so their vocabulary needn't wait for the counts.
-    categorical = parsed.where(_RATED).select("*", plan.days.clock.day()).select("*", plan.gate.threshold())
-    scaled, codes = concurrently(clicks.sparkSession, scale, lambda: fit_codes(categorical, CATEGORICAL))
-    return encode(scaled, codes, related=_ITEM_FEATURES)
+    timed, maps = _from_raw_logs(clicks, blocked_shops, plan)
+    visits, items, codes = concurrently(
+        clicks.sparkSession,
+        lambda: Side(visit_counts(timed, plan.gate), SHOP_VISIT, "depth"),
+        lambda: _item_side(timed),
+        lambda: fit_codes(timed.where(_RATED), CATEGORICAL),
+    )
+    coded = stage(encode(_with_lookups(timed, maps, plan), codes, [visits, items]).selectExpr(*keep, *FEATURES))
+    if plan.scale_by_train:
+        return scale_like(coded, CONTINUOUS, coded.where("role = 'train'"))
+    return scale_within(coded, CONTINUOUS, "role", ROLES)
 
 
 def role_summary(features: DataFrame) -> DataFrame:
@@ -144,7 +153,7 @@ def _from_raw_logs(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePla
         lambda: stage(_parsed_clicks(clicks, blocked_shops, plan)),
         lambda: Lookup.of(fit(clicks.where("split = 'train'"), plan.days)),
     )
-    return parsed, maps
+    return parsed.select("*", *plan.days.clock.parts()).select("*", plan.gate.threshold()), maps
 
 
 def _parsed_clicks(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePlan) -> DataFrame:
@@ -159,10 +168,15 @@ def _parsed_clicks(clicks: DataFrame, blocked_shops: DataFrame, plan: FeaturePla
     return cleaned.unionByName(parse(clicks.where("split <> 'train'")))
 
 
-def _all_features(parsed: DataFrame, maps: Lookup, plan: FeaturePlan) -> DataFrame:
-    counted = with_daily_features(parsed.select("*", *plan.days.clock.parts()), plan.gate)
+def _item_side(timed: DataFrame) -> Side:
+    """Each day's combinations of item features, with the item's count."""
+    side = Side.of(as_texts(timed, _ITEM_FEATURES), ("day", *_ITEM_FEATURES))
+    return side._replace(table=with_total(pin(side.table), _ITEM_DAY, side.weight, "item_count", side.keys))
+
+
+def _with_lookups(timed: DataFrame, maps: Lookup, plan: FeaturePlan) -> DataFrame:
     if plan.leak_free:
-        enriched = stat_maps.attach_past_maps(counted, maps)
+        enriched = stat_maps.attach_past_maps(timed, maps)
     else:
-        enriched = stat_maps.attach_maps(counted, maps, plan.days)
+        enriched = stat_maps.attach_maps(timed, maps, plan.days)
     return enriched.where(_RATED).select("*", user_bucket("user_star_level"))

@@ -1,17 +1,38 @@
 """Dense integer codes for categorical columns, and min-max scaling for continuous ones."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartcast.functions.literals import nested_literal
 from cartcast.operators.lookup import Lookup, join_lookup
 from cartcast.operators.ranking import with_position
+from cartcast.session import concurrently
 
 NULL_TEXT = "nan"
 
 
+class Side(NamedTuple):
+    """A narrow table with one row per combination of ``keys`` in a wide log; ``weight`` counts the log's rows."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    weight: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Side":
+        """The combinations of ``keys`` in ``rows``."""
+        return cls(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+
+def as_texts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace those of ``columns`` that ``rows`` have by the texts that their codes go by."""
+    return rows.withColumns({name: F.expr(_as_text(name)) for name in columns if name in rows.columns})
+
+
 def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column_name and value_text, with its ``uses`` in ``rows`` and its ``code``.
 
@@ -29,31 +50,41 @@ def fit_codes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Lookup]:
     return Lookup.per_part(vocabulary(rows, columns), "column_name", columns, weight="uses")
 
 
-def encode(rows: DataFrame, codes: Mapping[str, Lookup], related: Sequence[str] = ()) -> DataFrame:
+def encode(rows: DataFrame, codes: Mapping[str, Lookup], sides: Sequence[Side] = ()) -> DataFrame:
     """Replace each column of ``codes`` by its code, or by null for a value that wasn't fitted.
 
-    Each vocabulary that is too large to broadcast costs a shuffle of ``rows``. ``related`` columns
-    vary together, as an item's do, and share one: their distinct combinations are encoded first.
+    Each vocabulary that is too large to broadcast would cost a shuffle of ``rows``. The keys of a side
+    are coded on its narrow table instead, and reach ``rows`` in one join, together with its other columns.
+    A side's rows must still differ ``as_texts``.
     """
-    texts = rows.withColumns({column: F.expr(_as_text(column)) for column in codes})
-    together = [column for column in related if not codes[column].fits_broadcast()]
-    remaining = dict(codes)
-    if len(together) > 1:
-        combinations = texts.groupBy(*together).agg(F.count("*").alias("_rows"))
-        coded = _join_codes(combinations, {column: remaining.pop(column) for column in together}, together)
-        texts = join_lookup(texts, Lookup.of(coded, weight="_rows"), together)
+    last_side = {key: side for side in sides for key in side.keys}
+
+    def coded_side(side: Side) -> Lookup:
+        own = {key: codes[key] for key in side.keys if key in codes and last_side[key] is side}
+        return Lookup.of(_join_codes(as_texts(side.table, codes), own, side.keys), side.weight)
+
+    texts = as_texts(rows, codes)
+    lookups = concurrently(rows.sparkSession, *(partial(coded_side, side) for side in sides))
+    for side, lookup in zip(sides, lookups, strict=True):
+        texts = join_lookup(texts, lookup, side.keys)
+    remaining = {name: lookup for name, lookup in codes.items() if f"_code_{name}" not in texts.columns}
     coded = _join_codes(texts, remaining, ["row_seq"])
-    return coded.selectExpr(*(f"_code_{name} AS {name}" if name in codes else name for name in rows.columns))
+    added = [name for side in sides for name in side.table.columns if name not in (*side.keys, side.weight)]
+    return coded.selectExpr(*(f"_code_{name} AS {name}" if name in codes else name for name in rows.columns), *added)
 
 
 def scale_within(rows: DataFrame, columns: Sequence[str], by: str, groups: Sequence[str]) -> DataFrame:
     """The rows whose ``by`` is one of ``groups``, with ``columns`` scaled to 0..1 within each group."""
     listed = rows.where(F.col(by).isin(*groups))
-    ranges = listed.groupBy(by).agg(*_ranges(columns)).collect()
-    if not ranges:
-        return scale_like(listed, columns, listed)
-    scaled = [_scale(rows.where(F.col(by) == group[by]), columns, group) for group in ranges]
-    return reduce(DataFrame.union, scaled)
+    ranges = {group[by]: group for group in listed.groupBy(by).agg(*_ranges(columns)).collect()}
+    # One constant row of lows and spans per group. A constant column has the span 1, and so becomes 0.
+    ends = [[ranges[group][column] if group in ranges else (None, None) for column in columns] for group in groups]
+    lows = nested_literal([[low for low, _ in row] for row in ends], "array<array<double>>")
+    spans = [[1.0 if low == high else high - low for low, high in row] for row in ends]
+    place = F.array_position(F.lit(list(groups)), F.col(by)) - 1
+    listed = listed.withColumns({"_lows": lows[place], "_spans": nested_literal(spans, "array<array<double>>")[place]})
+    scaled = {name: F.expr(f"({name} - get(_lows, {at})) / get(_spans, {at})") for at, name in enumerate(columns)}
+    return listed.withColumns(scaled).drop("_lows", "_spans")
 
 
 def scale_like(rows: DataFrame, columns: Sequence[str], fitted: DataFrame) -> DataFrame:
@@ -67,8 +98,8 @@ def _as_text(column: str) -> str:
 
 def _join_codes(texts: DataFrame, codes: Mapping[str, Lookup], spread_by: Sequence[str]) -> DataFrame:
     for column, lookup in codes.items():
-        table = lookup.table.selectExpr(f"value_text AS {column}", f"code AS _code_{column}", f"uses AS _uses_{column}")
-        texts = join_lookup(texts, Lookup(table, lookup.size, f"_uses_{column}"), [column], spread_by)
+        table = lookup.table.selectExpr(f"value_text AS {column}", f"code AS _code_{column}", "uses AS _uses")
+        texts = join_lookup(texts, Lookup(table, lookup.size, "_uses"), [column], spread_by).drop("_uses")
     return texts
 
 

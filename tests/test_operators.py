@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.correlation import correlations
 from cartcast.operators.distributions import frequencies, histogram
-from cartcast.operators.encoding import encode, fit_codes, scale_like, scale_within
+from cartcast.operators.encoding import Side, encode, fit_codes, scale_like, scale_within
 from cartcast.operators.ranking import FIVE_NUMBERS, exact_quantiles, with_position, with_total_before
 from cartcast.operators.tfidf import tfidf
 from tests.compare import assert_same_rows, physical_plan, rows_of
@@ -94,7 +94,7 @@ def test_codes_follow_the_code_point_order_of_the_text(spark):
     data = table(spark, rows, row_seq="bigint", number="int", word="string")
     codes = fit_codes(data, ["number", "word"])
     expected = [(0, 2, 3), (1, 1, 2), (2, 0, 1), (3, 3, 1), (4, 1, 0)]
-    together = encode(data, codes, related=["number", "word"])
+    together = encode(data, codes, [Side.of(data, ["number", "word"])])
     assert physical_plan(together).count(") SortMergeJoin") == 1
     assert sorted(rows_of(encode(data, codes))) == sorted(rows_of(together)) == expected
 

@@ -63,6 +63,11 @@ class Clock:
         ]
         return F.expr(" OR ".join(ranges) or "false")
 
+    def during(self, day: int, hour: int) -> str:
+        """SQL for whether a click falls in one hour of one day, as a range that is pushed down to a scan."""
+        start = self.start_of(day) + hour * HOUR
+        return f"({self.column} >= {start} AND {self.column} < {start + HOUR})"
+
     def _days_passed(self) -> str:
         return f"floor((double({self.column}) - {self.start_of(1)}) / {DAY})"
 

@@ -13,7 +13,8 @@ from cartcast.sources.logs import read_clicks, read_table, read_train
 from cartcast.sources.scratch import output_folder
 
 # Figures that stand out in the reports: a night-time spike, the top price levels and the lowest shop level.
-SUSPICIOUS = ("day = 4 AND hour = 2 AND is_trade = 1", "item_price_level >= 16", "shop_star_level = 5001")
+# A condition on the computed day or hour would work too, but would keep all of them from reaching the scan.
+SUSPICIOUS = (f"{CLOCK.during(day=4, hour=2)} AND is_trade = 1", "item_price_level >= 16", "shop_star_level = 5001")
 
 
 def read_click_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

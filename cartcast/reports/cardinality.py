@@ -43,28 +43,26 @@ def differing_cardinalities(summary: DataFrame) -> DataFrame:
 
 def dependencies(log: DataFrame, dependents: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each key column and each of its supposed ``dependents``, the keys that have several values."""
-    tests = [_dependency(log, key, dependent) for key, columns in dependents.items() for dependent in columns]
-    return reduce(DataFrame.union, tests)
-
-
-def _dependency(log: DataFrame, key: str, dependent: str) -> DataFrame:
-    return (
-        log.select(key, dependent)
-        .distinct()
-        .groupBy(key)
-        .count()
-        .selectExpr(
-            f"'{key}' AS determinant",
-            f"'{dependent}' AS dependent",
-            "count(*) AS key_count",
-            "count_if(count > 1) AS violating_keys",
-            "count_if(count > 1) = 0 AS holds",
-        )
+    return reduce(DataFrame.union, (_dependencies_of(log, key, columns) for key, columns in dependents.items()))
+
+
+def _dependencies_of(log: DataFrame, key: str, dependents: Sequence[str]) -> DataFrame:
+    """One aggregation for all dependents: a key has several values if its extremes differ, or only some are null."""
+    several = "min({0}) <> max({0}) OR count({0}) BETWEEN 1 AND count(*) - 1 AS {0}"
+    keys = _texts_as_digests(log).groupBy(key).agg(*(F.expr(several.format(name)) for name in dependents))
+    totals = keys.agg(F.count("*").alias("key_count"), *(F.count_if(name).alias(name) for name in dependents))
+    return totals.unpivot("key_count", list(dependents), "dependent", "violating_keys").selectExpr(
+        f"'{key}' AS determinant", "dependent", "key_count", "violating_keys", "violating_keys = 0 AS holds"
     )
 
 
+def _texts_as_digests(clicks: DataFrame) -> DataFrame:
+    """The lists are the widest fields, and are only compared, so their SHA-256 is shuffled in their place."""
+    return clicks.withColumns({name: F.unhex(F.sha2(name, 256)) for name in TEXT_FIELDS if name in clicks.columns})
+
+
 def _summarise(clicks: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    values = clicks.unpivot("split", list(fields), "column_name", "value")
+    values = _texts_as_digests(clicks).unpivot("split", list(fields), "column_name", "value")
     is_sentinel = "false" if fields == TEXT_FIELDS else f"value = {UNKNOWN}"
     figures = [f"count_if({' + '.join(splits)} > 0) AS {scope}_distinct_count" for scope, splits in SCOPES.items()]
     for split in SPLITS:

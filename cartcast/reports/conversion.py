@@ -28,8 +28,9 @@ def counts_by_value(log: DataFrame, columns: Sequence[str], *keys: str) -> DataF
 
 def rates_by_value(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The conversion rate of every value of ``columns``, and of the whole log as column_name ``all``."""
-    overall = counts_by(log).withColumn("column_name", F.lit("all"))
-    counts = counts_by_value(log, columns).unionByName(overall, allowMissingColumns=True)
+    counts = counts_by_value(log.withColumn("all", F.expr("int(NULL)")), [*columns, "all"])
+    if log.isEmpty():
+        counts = counts.unionByName(counts_by(log).withColumn("column_name", F.lit("all")), allowMissingColumns=True)
     return counts.withColumn("rate", rates.rate())
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from cartcast.features import table
 from cartcast.features.cleaning import clean
+from cartcast.features.stat_maps import STAT_COLUMNS
+from cartcast.operators.lookup import Lookup
 from cartcast.queries import catalog
 from cartcast.sources.deliveries import parse_lines
 from cartcast.sources.logs import read_clicks, read_table, read_train
@@ -55,3 +57,42 @@ def test_reports_read_only_their_columns_and_aggregate_before_the_shuffle(spark,
 
 def test_a_preview_reads_whole_rows_only_below_its_cutoffs(spark, small_dir):
     assert physical_plan(catalog()["head_rows"](spark, small_dir)).count("LessThanOrEqual(row_seq,") == 3
+
+
+def shuffled_columns(frame):
+    """The column names that each shuffle of a plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_the_feature_build_shuffles_a_click_twice_and_scales_in_one_scan(spark, small_dir, configure, monkeypatch):
+    def is_fixed_size(lookup):
+        """Nothing that grows with the log is broadcast: only the rate maps, and the codes of closed sets of values."""
+        closed_sets = {"user_age_level", "user_occupation_id", "context_page_id", "effe_th", "predict_category_0"}
+        return bool({*STAT_COLUMNS, *closed_sets, "stat"} & set(lookup.table.columns))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Lookup, "fits_broadcast", is_fixed_size)
+    staged = []
+    monkeypatch.setattr(table, "stage", lambda frame: staged.append(frame) or stage(frame))
+    clicks, blocked = read_clicks(spark, small_dir), read_table(spark, small_dir, "blocked_shops")
+    features, matrix = table.feature_table(clicks, blocked), table.feature_matrix(clicks, blocked)
+    for frame in (features, staged[-1]):
+        assert sum("row_seq" in columns for columns in shuffled_columns(frame)) == 2
+    assert (physical_plan(matrix).count(") Scan parquet"), shuffled_columns(matrix)) == (1, [])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tfidf_shuffles_a_click_once_and_without_its_text(spark, small_dir):
+    shuffles = shuffled_columns(catalog()["property_tfidf"](spark, small_dir))
+    assert [columns for columns in shuffles if "row_seq" in columns] == [{"row_seq", "text_id", "_salt"}]
+
+
+def test_the_drill_down_reaches_the_scan(spark, small_dir):
+    (pushed,) = re.findall("PushedFilters: (.*)", physical_plan(catalog()["filter_rows"](spark, small_dir)))
+    assert all(name in pushed for name in ("context_timestamp", "item_price_level", "shop_star_level"))
+
+
+@pytest.mark.parametrize(("name", "scans"), [("functional_dependency", 2), ("conversion_rate", 1)])
+def test_reports_share_their_scans(spark, small_dir, name, scans):
+    assert physical_plan(catalog()[name](spark, small_dir)).count(") Scan parquet") == scans

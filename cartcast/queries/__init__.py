@@ -17,6 +17,7 @@ from cartcast.queries import (
     conversion,
     estimates,
     features,
+    history,
     late_clicks,
     loading,
     missing,
@@ -39,6 +40,7 @@ TOPICS = (
     columns,
     stat_maps,
     features,
+    history,
     model,
     late_clicks,
     streams,

@@ -35,6 +35,8 @@ EMPTY_WITHOUT_CLICKS = (
     "approx_frequent_keys",
     "assemble_features",
     "brand_rate",
+    "build_entity_history",
+    "fill_from_history",
     "head_rows",
     "histogram",
     "impute_gender",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import unpack, whole_text
-from cartcast.llm.tasks import per_row, per_slice, settle, slices
+from cartcast.llm.tasks import BATCH_BYTES, map_slices, per_row, per_slice, settle, slices
 from cartcast.llm.tokenizer import SPLIT_BYTES, Split, Splitter, Tokenizer
 from cartcast.sources.scratch import scratch_space
 
@@ -33,7 +33,7 @@ DEFAULT_BROADCAST_BYTES = 12 * 2**20
 _ID = np.dtype("<u4")
 _CODE = np.dtype("<i4")
 _RARE = -1
-_OUTLINE_BYTES = 2**20
+_OUTLINE_BYTES = 2**19
 _MAX_FREQUENT_WORD_BYTES = 4096
 _ENTRY_OVERHEAD_BYTES = 8
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -82,7 +82,7 @@ def id_list(packed_ids: Column) -> Column:
 def encoded_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` of the texts, with its ``occurrences`` and its packed ``word_ids``."""
     count_words = partial(_count_words, tokenizer.split)
-    counts = docs.select(whole_text()).mapInArrow(count_words, "word string, occurrences bigint")
+    counts = map_slices(docs.select(whole_text()), count_words, "word string, occurrences bigint", 2 * BATCH_BYTES)
     encode_word = per_row(lambda word: np.array(tokenizer.encode_word(word), tokenizer.id_type).tobytes(), "binary")
     distinct = counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
     return distinct.withColumn("word_ids", encode_word("word"))
@@ -148,10 +148,9 @@ class _FrequentWords:
         return pc.index_in(split.words, value_set=self.table.value["word"]).fill_null(_RARE).to_numpy()
 
 
-def _count_words(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = pa.chunked_array([split(texts).words for (texts,) in slices(batch.columns, SPLIT_BYTES)], pa.string())
-        yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "occurrences"])
+def _count_words(split: Splitter, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    words = pa.chunked_array([split(some).words for (some,) in slices([texts], SPLIT_BYTES)])
+    yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "occurrences"])
 
 
 def _most_frequent(words: DataFrame, max_bytes: int) -> Column:

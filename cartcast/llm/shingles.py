@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.columns import whole_text
 from cartcast.llm.hashing import hash_runs, hash_words
-from cartcast.llm.tasks import slices
+from cartcast.llm.tasks import map_slices
 
-_CHUNK_BYTES = 2**23
-_TEXT_BYTES_PER_BUCKET = 2**25
-_MIN_BUCKETS = 32
+_CHUNK_BYTES = 5_000_000
+_TEXT_BYTES_PER_BUCKET = 2**24
+_MIN_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -65,37 +65,34 @@ def linkable_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(text_key().alias("text_key"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(_MIN_BUCKETS, math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET))
-    dealt = texts.mapInArrow(
-        partial(_deal, similarity, buckets), "bucket bigint, text_key bigint, size bigint, marks array<int>"
-    )
+    deal = partial(_deal, similarity, buckets)
+    dealt = map_slices(texts, deal, "bucket bigint, text_key bigint, size bigint, marks array<int>", _CHUNK_BYTES)
     unshared = dealt.groupBy("bucket").applyInArrow(_count_unshared, "text_key bigint, size bigint, unshared bigint")
     totals = unshared.groupBy("text_key", "size").agg(F.sum("unshared").alias("unshared"))
     return totals.where(similarity.can_reach(F.expr("size - unshared"), F.col("size"))).select("text_key")
 
 
-def _deal(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(similarity: Similarity, buckets: int, text_keys: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """One row per text and bucket.
 
     A shingle that several texts of a chunk hold is sent once, for a text of size 0, so a passage
     that is in every document doesn't flood its bucket. Each text also gets a row without marks,
     in case it has no others.
     """
-    for batch in batches:
-        for keys, texts in slices(batch.columns, _CHUNK_BYTES):
-            key_of = dict(zip(texts.to_pylist(), keys.to_pylist(), strict=True))
-            sets = [similarity.shingles(text) for text in key_of]
-            keys, sizes = np.array([*key_of.values(), 0]), np.array([*map(len, sets), 0])
-            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            owners = np.where(holders == 1, np.repeat(np.arange(len(keys)), sizes)[first], len(sets))
-
-            cells = ((shingles >> 32) * buckets >> 32).astype(np.int64) * len(keys) + owners
-            order = np.argsort(cells)
-            starts = np.flatnonzero(_differs_from_previous(cells[order]))
-            bucket, owner = np.divmod(cells[order[starts]], len(keys))
-            marks = pa.ListArray.from_arrays(np.append(starts, len(order)), shingles[order].astype(np.int32))
-            names = ["bucket", "text_key", "size", "marks"]
-            yield pa.record_batch([bucket, keys[owner], sizes[owner], marks], names=names)
-            yield pa.record_batch([keys % buckets, keys, sizes, pa.array([[]] * len(keys), marks.type)], names=names)
+    key_of = dict(zip(texts.to_pylist(), text_keys.to_pylist(), strict=True))
+    sets = [similarity.shingles(text) for text in key_of]
+    keys, sizes = np.array([*key_of.values(), 0]), np.array([*map(len, sets), 0])
+    shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    owners = np.where(holders == 1, np.repeat(np.arange(len(keys)), sizes)[first], len(sets))
+
+    cells = ((shingles >> 32) * buckets >> 32).astype(np.int64) * len(keys) + owners
+    order = np.argsort(cells)
+    starts = np.flatnonzero(_differs_from_previous(cells[order]))
+    bucket, owner = np.divmod(cells[order[starts]], len(keys))
+    marks = pa.ListArray.from_arrays(np.append(starts, len(order)), shingles[order].astype(np.int32))
+    names = ["bucket", "text_key", "size", "marks"]
+    yield pa.record_batch([bucket, keys[owner], sizes[owner], marks], names=names)
+    yield pa.record_batch([keys % buckets, keys, sizes, pa.array([[]] * len(keys), marks.type)], names=names)
 
 
 def _count_unshared(bucket: pa.Table) -> pa.Table:

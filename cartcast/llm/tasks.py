@@ -1,37 +1,42 @@
 """Running Python over Arrow batches in slices of bounded size, and freeing a finished step's disk."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cartcast.sources.scratch import pin
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
 SLICE_BYTES = 2**17
 
 
 def slices(columns: Sequence[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[Sequence[pa.Array]]:
     """The columns' rows in order, at most ``max_bytes`` or else one row at a time."""
     rows = len(columns[0])
-    if rows > 1 and sum(column.nbytes for column in columns) > max_bytes:
-        yield from slices([column[: rows // 2] for column in columns], max_bytes)
-        yield from slices([column[rows // 2 :] for column in columns], max_bytes)
+    parts = min(rows, sum(column.nbytes for column in columns) // max_bytes + 1)
+    if parts > 1:
+        for start, end in pairwise(rows * part // parts for part in range(parts + 1)):
+            yield from slices([column[start:end] for column in columns], max_bytes)
     elif rows:
         yield columns
 
 
 def per_slice(function: Callable[..., Any], returns: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function from one that takes Arrow arrays, and gives a list or an array of type ``returns``."""
+    _bound_batches(SparkSession.active())
     sql_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(sql_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         parts = [pa.array(function(*some), arrow_type) for some in slices(columns, max_bytes)]
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, sql_type)
@@ -42,8 +47,35 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return per_slice(lambda *columns: list(map(function, *(column.to_pylist() for column in columns))), returns)
 
 
+def map_slices(
+    rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: str, max_bytes: int
+) -> DataFrame:
+    """The record batches that ``function`` makes from the columns of each slice of ``rows``."""
+    _bound_batches(rows.sparkSession)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch.columns, max_bytes):
+                yield from function(*some)
+            _release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
+
+
 def settle(frame: DataFrame, is_result: bool = False) -> DataFrame:
     """``pin``, and release the shuffle files behind ``frame`` now rather than at some later garbage collection."""
     pinned = pin(frame, is_result)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return pinned
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's default batches suit short rows. Each is held several times outside the heap, on both sides."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise keep the peak of every kind of task that they have run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -16,7 +16,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # How much text is split at once.
-SPLIT_BYTES = 2**22
+SPLIT_BYTES = 2_500_000
 
 _OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
 _CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE_SPACE: r"\s"}

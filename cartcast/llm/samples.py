@@ -22,4 +22,4 @@ def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> list[str]:
             room -= chars
     keys = F.broadcast(literal_frame(docs.sparkSession, chosen, "key bigint"))
     sample = texts.join(keys, "key").groupBy("key").agg(F.min("text").alias("text"))
-    return sample.toArrow().sort_by("key")["text"].to_pylist()
+    return [text for _, text in sorted(sample.collect())]

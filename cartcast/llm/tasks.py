@@ -36,7 +36,7 @@ def per_slice(function: Callable[..., Any], returns: str, max_bytes: int = SLICE
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         parts = [pa.array(function(*some), arrow_type) for some in slices(columns, max_bytes)]
-        _release_memory()
+        release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, sql_type)
@@ -57,7 +57,7 @@ def map_slices(
         for batch in batches:
             for some in slices(batch.columns, max_bytes):
                 yield from function(*some)
-            _release_memory()
+            release_memory()
 
     return rows.mapInArrow(over_batches, schema)
 
@@ -75,7 +75,7 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def _release_memory() -> None:
-    """Workers are reused, and would otherwise keep the peak of every kind of task that they have run."""
+def release_memory() -> None:
+    """Give freed memory back to the system. A process would otherwise keep the peak of all that it has run."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

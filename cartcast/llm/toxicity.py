@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import pack, unpack, whole_text
-from cartcast.llm.hashing import hash_tuples, hash_words
+from cartcast.llm.hashing import hash_runs, hash_words
 from cartcast.llm.samples import sample_texts
-from cartcast.llm.tasks import per_row
+from cartcast.llm.tasks import per_row, release_memory
 from cartcast.operators.lookup import Lookup, join_lookup
 
 _WORD = re.compile(r"\w+")
@@ -153,9 +153,9 @@ def _context_counts(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     Counting contexts rather than occurrences makes a passage count once, however often it was copied.
     """
     codes = np.concatenate([np.empty((0, 2), np.uint64), *texts])
-    words = codes[:, 1]
-    _, first_seen = np.unique(hash_tuples([np.roll(words, 1), words, np.roll(words, -1)]), return_index=True)
-    return np.unique(codes[first_seen], return_counts=True)
+    codes = codes[np.unique(hash_runs(np.pad(codes[:, 1], 1), 3), return_index=True)[1]]
+    release_memory()
+    return np.unique(codes, return_counts=True)
 
 
 def _dictionaries(toxic: tuple, ordinary: tuple, max_codes: int) -> tuple[bytes, bytes]:

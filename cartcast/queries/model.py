@@ -1,7 +1,7 @@
 """Training, evaluating and applying the purchase model.
 
-Every query grows trees until its patience ends. Those on the purchase model default to the ``THOROUGH``
-settings; those that compare several models default to ``BRISK``, with a learning rate of 0.1.
+Every query grows trees until its patience ends. They default to the ``BRISK`` settings, with a learning
+rate of 0.1, which each run logs. The jobs in ``cartcast.plans.predict`` default to ``THOROUGH``, with 0.01.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.features.table import STANDARD_FEATURES, FeaturePlan
 from cartcast.model import baselines, evaluation, experiments, training
-from cartcast.model.settings import BRISK, THOROUGH, TreeSettings
+from cartcast.model.settings import BRISK, TreeSettings
 from cartcast.plans import predict
 from cartcast.queries.fragments import CLICKS, TIMED_TRAIN, union_all
 from cartcast.schema import LABEL, TEST_SPLITS
@@ -38,21 +38,21 @@ def _matrix(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
 
 
 def predict_conversions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = BRISK
 ) -> DataFrame:
     """Go from the raw logs to a submission of purchase probabilities for the test day."""
     inputs = Inputs.in_folder(data_dir)
     return predict.predict(spark, inputs, output_folder(spark, output_dir), settings=settings).scores
 
 
-def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
+def train_early_stop(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Train the model, and give its validation loss after each tree with the best count marked."""
     with _matrix(spark, data_dir) as matrix:
         return training.train(matrix, settings).curve(spark)
 
 
 def write_validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = BRISK
 ) -> DataFrame:
     """Score the validation day with the trained model, and write the predictions beside the truth."""
     with _matrix(spark, data_dir) as matrix:
@@ -61,27 +61,27 @@ def write_validation_report(
         return pin(report, is_result=True)
 
 
-def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Compare the mean score with the purchase rate in each tenth of the validation clicks, by score."""
     with _matrix(spark, data_dir) as matrix:
         scores = evaluation.validation_scores(training.train(matrix, settings).model, matrix)
         return pin(evaluation.fit_by_score_band(scores), is_result=True)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Rank the features by how often the trained trees split on them."""
     with _matrix(spark, data_dir) as matrix:
         return training.train(matrix, settings).importance(spark)
 
 
-def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
+def predict_proba(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Score the clicks of every role with the early-stopped model, to compare fitted and held-out days."""
     with _matrix(spark, data_dir) as matrix:
         scores = training.train(matrix, settings).model.score(matrix, training.ROW_COLUMNS)
         return pin(scores.select("split", "row_seq", "role", LABEL, "predicted_score"), is_result=True)
 
 
-def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = THOROUGH) -> DataFrame:
+def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = BRISK) -> DataFrame:
     """Refit on all labelled days, and give each day's mean score beside its purchase rate and log loss."""
     with _matrix(spark, data_dir) as matrix:
         model = training.refit(matrix, training.train(matrix, settings))
@@ -89,7 +89,7 @@ def refit_full(spark: SparkSession, data_dir: str, settings: TreeSettings = THOR
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = THOROUGH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = BRISK
 ) -> DataFrame:
     """Save the refitted model unless it is already there, then load it and score both test logs."""
     folder = output_folder(spark, output_dir)

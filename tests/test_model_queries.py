@@ -77,8 +77,8 @@ def test_no_query_caps_its_trees_by_default():
 def test_patience_ends_the_default_run(spark, small_dir):
     curve = catalog()["train_early_stop"](spark, small_dir).orderBy("trees").collect()
     lowest = min(curve, key=lambda row: row.validation_loss)
-    assert {row[3:] for row in curve} == {(0.01, 20_000, 150)}
-    assert [row.trees for row in curve] == list(range(1, lowest.trees + 151))
+    assert {row[3:] for row in curve} == {(0.1, 20_000, 15)}
+    assert [row.trees for row in curve] == list(range(1, lowest.trees + 16))
     assert [row for row in curve if row.is_best] == [lowest]
 
 

@@ -166,12 +166,12 @@ def _most_frequent(words: DataFrame, max_bytes: int) -> Column:
 
 
 def _rare_ids(rows: DataFrame, rare_words: DataFrame, frequent: _FrequentWords) -> DataFrame:
-    """For each row that has rare words, their positions and ids."""
+    """For each row that has rare words, their positions and ids: once, however often the row is repeated."""
     find = per_slice(frequent.rare_words, "array<struct<position: int, word: string>>", SPLIT_BYTES)
     occurrences = rows.select("row_key", F.inline(find("text"))).join(rare_words.hint("merge"), "word")
     # A task holds hardly two words of any one row, so collecting before the shuffle would only add bytes.
     by_row = occurrences.repartition("row_key").groupBy("row_key")
-    listed = by_row.agg(F.collect_list(F.struct("position", "word_ids")).alias("rare"))
+    listed = by_row.agg(F.collect_set(F.struct("position", "word_ids")).alias("rare"))
     return listed.select("row_key", "rare.position", "rare.word_ids")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.columns import group_key, pack, unpack, whole_text
 from cartcast.llm.reply_trees import BLOCK_MESSAGES, reply_order, with_latest_before
 from cartcast.llm.tasks import per_row
-from cartcast.operators.lookup import Lookup, join_lookup
+from cartcast.operators.lookup import Lookup, join_lookup, join_salted
 from cartcast.operators.ranking import with_position
 from cartcast.sources.scratch import pin, stage
 
@@ -57,9 +57,8 @@ def link_quotes(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Da
         "coalesce(n_traced, 0) AS n_traced",
     )
     replies = pin(replies)
-    # Adaptive execution splits the partition of a message with very many replies.
-    parents = replies.selectExpr("message AS parent", "turn AS parent_turn")
-    placed = replies.join(parents, "parent", "left")
+    parents = Lookup.of(replies.selectExpr("message AS parent", "turn AS parent_turn"))
+    placed = join_salted(replies, parents, ["parent"], ["message"])
     placed = placed.join(reply_order(replies.select("message", "parent"), block_messages), "message")
     n_quoted = F.size(F.filter("passages", lambda passage: passage.level > 0)).cast("bigint")
     return unpack(parsed.withColumn("n_quoted", n_quoted).join(placed, "message"), *LINK_COLUMNS)

@@ -59,7 +59,7 @@ class SkipChain:
         return self._propagate(graph)[0]
 
     def gradients(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
-        """Observed less expected counts for the three potentials. That of skips stays symmetric, with agreement free."""
+        """Observed less expected counts for each potential. That of skips stays symmetric, with agreement free."""
         beliefs, edges = self._propagate(graph)
         truth = np.eye(len(self.chain), dtype=np.float32)[:, labels]
         flat = graph.features.ravel()

@@ -105,5 +105,6 @@ def test_personal_data_counts_and_digests(spark, data_dir, texts):
     for row in rows:
         spans = pattern_spans(texts[row.doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert row[1:6] == (*(sum(span.kind == kind for span in spans) for kind in PATTERN_KINDS), sha256(listed.encode()))
+        assert list(row[1:5]) == [sum(span.kind == kind for span in spans) for kind in PATTERN_KINDS]
+        assert row.base_sha256 == sha256(listed.encode())
         assert row.spans.startswith(listed)

@@ -29,8 +29,8 @@ def model(spark):
     docs = [(doc_id, text_of(doc_id)) for doc_id in range(300)]
     # Near copies of one toxic text must not make its harmless words toxic.
     docs += [(1000 + 5 * copy, f"{text_of(0)} lighthouse keeper {copy}") for copy in range(30)]
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in docs]
-    return fit_toxicity(with_clashes(frame(spark, docs), "toxic"), frame(spark, [*labels, (None, 1), (-1, None)], LABELS))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in docs] + [(None, 1), (-1, None)]
+    return fit_toxicity(with_clashes(frame(spark, docs), "toxic"), frame(spark, labels, LABELS))
 
 
 def test_unseen_texts_are_told_apart(model):

@@ -36,7 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources, null among them, meet their weights. Repeats keep their id."""
+    """Take each document up to twice, so that the sources, null among them, meet their weights. Ids repeat."""
     return mixing.mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 

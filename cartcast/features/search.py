@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from cartcast.functions.lists import named_sql, tokens_sql
+
 
 def search_matches(clicks: DataFrame) -> DataFrame:
     """Add category_hits, leaf_position, predicted_properties, property_hits and property_share, without a shuffle.
@@ -9,27 +11,19 @@ def search_matches(clicks: DataFrame) -> DataFrame:
     The hits count the distinct predicted categories and properties that the item has. leaf_position is
     the 1-based place of the first prediction of the item's last category. Empty tokens and ``-1`` name nothing.
     """
-    pieces = _tokens("predict_category_property")
+    pieces = tokens_sql("predict_category_property")
     after_colon = "if(contains(piece, ':'), substring(piece, instr(piece, ':') + 1), '')"
     properties = f"flatten(transform({pieces}, piece -> split({after_colon}, ',')))"
     parsed = clicks.selectExpr(
         "*",
-        f"{_named(_tokens('item_category_list'))} AS _categories",
+        f"{named_sql(tokens_sql('item_category_list'))} AS _categories",
         f"transform({pieces}, piece -> substring_index(piece, ':', 1)) AS _predicted",
-        f"array_distinct({_named(properties)}) AS _wanted",
+        f"array_distinct({named_sql(properties)}) AS _wanted",
     )
     return parsed.selectExpr(
         *clicks.columns,
         "size(array_intersect(_predicted, _categories)) AS category_hits",
         "int(nullif(array_position(_predicted, try_element_at(_categories, -1)), 0)) AS leaf_position",
         "size(_wanted) AS predicted_properties",
-        f"size(array_intersect(_wanted, {_tokens('item_property_list')})) AS property_hits",
+        f"size(array_intersect(_wanted, {tokens_sql('item_property_list')})) AS property_hits",
     ).selectExpr("*", "try_divide(property_hits, predicted_properties) AS property_share")
-
-
-def _tokens(column: str) -> str:
-    return f"split(coalesce({column}, ''), ';')"
-
-
-def _named(tokens: str) -> str:
-    return f"array_remove(array_remove({tokens}, ''), '-1')"

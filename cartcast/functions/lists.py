@@ -23,3 +23,13 @@ def list_token(column: str, index: int) -> Column:
 def pair_key(column: str, index: int) -> Column:
     """The token at ``index`` up to its first colon."""
     return F.substring_index(list_token(column, index), ":", 1)
+
+
+def tokens_sql(column: str) -> str:
+    """SQL for a list's tokens; null reads as empty text."""
+    return f"split(coalesce({column}, ''), ';')"
+
+
+def named_sql(tokens: str) -> str:
+    """SQL for those of ``tokens`` that name something: all but empty ones and ``-1``."""
+    return f"array_remove(array_remove({tokens}, ''), '-1')"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.features import history
 from cartcast.features.search import search_matches
+from cartcast.features.similar_items import new_item_rates
 from cartcast.queries.fragments import CLICKS, is_missing
 from cartcast.schema import FIELDS, LABEL
 from cartcast.session import concurrently
@@ -85,3 +86,28 @@ FROM (SELECT *, [name FOR name IN string_split(coalesce(item_category_list, ''),
              flatten([string_split(regexp_extract(piece, ':(.*)', 1), ',') FOR piece IN pieces]) AS listed,
              list_distinct([name FOR name IN listed IF name NOT IN ('', '-1')]) AS wanted
       FROM {CLICKS})"""
+
+
+def estimate_new_item_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the conversion rate of each item that is new in the test logs from the ten most like it."""
+    return new_item_rates(read_clicks(spark, data_dir))
+
+
+ESTIMATE_NEW_ITEM_RATES_SQL = f"""
+WITH items AS (
+    SELECT item_id, item_category_list, item_price_level,
+           count(is_trade) OVER item AS n, sum(is_trade) OVER item AS pos,
+           list_distinct([name FOR name IN string_split(item_property_list, ';') IF name NOT IN ('', '-1')]) AS names
+    FROM {CLICKS} WINDOW item AS (PARTITION BY item_id)
+    QUALIFY row_number() OVER (item ORDER BY split = 'train' DESC, context_timestamp DESC, split DESC, row_seq DESC) = 1
+), nearest AS (
+    SELECT fresh.item_id, known.item_id AS other, known.n, known.pos,
+           len(list_intersect(fresh.names, known.names)) / len(list_distinct(fresh.names || known.names)) AS alike
+    FROM items AS fresh JOIN items AS known USING (item_category_list, item_price_level)
+    WHERE fresh.n = 0 AND known.n > 0 AND list_has_any(fresh.names, known.names)
+    QUALIFY row_number() OVER (PARTITION BY fresh.item_id ORDER BY alike DESC, other) <= 10
+)
+SELECT item_id, count(other)::INT AS neighbours, first(other ORDER BY alike DESC, other) AS nearest_item_id,
+       max(alike) AS similarity, coalesce(sum(n), 0)::BIGINT AS clicks, coalesce(sum(pos), 0)::BIGINT AS purchases,
+       coalesce(sum(pos) / sum(n), (SELECT avg(is_trade) FROM train_log)) AS estimated_rate
+FROM (SELECT item_id FROM items WHERE n = 0) LEFT JOIN nearest USING (item_id) GROUP BY item_id"""

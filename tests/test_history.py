@@ -1,7 +1,8 @@
-"""Hand-worked cases for entity histories, repairs from them, and search matches."""
+"""Hand-worked cases for entity histories, repairs from them, search matches and new items' rates."""
 
 from cartcast.features.history import fill_forward, versions
 from cartcast.features.search import search_matches
+from cartcast.features.similar_items import new_item_rates
 from cartcast.sources.logs import stack_splits
 from tests import made_up
 from tests.compare import rows_of
@@ -19,7 +20,8 @@ def log_of(spark, **logs):
 def test_a_return_to_earlier_values_is_a_new_version_and_labelled_clicks_come_first(spark):
     clicks = log_of(spark, test_a=[(20, -1), (30, 0)], train=[(20, None), (10, 0), (15, None)])
     history = versions(clicks, "user_id", ["user_gender_id"]).drop("user_id")
-    assert sorted(rows_of(history)) == [(1, 10, 15, 1, 0), (2, 15, 20, 2, None), (3, 20, 30, 1, -1), (4, 30, None, 1, 0)]
+    expected = [(1, 10, 15, 1, 0), (2, 15, 20, 2, None), (3, 20, 30, 1, -1), (4, 30, None, 1, 0)]
+    assert sorted(rows_of(history)) == expected
 
 
 def test_a_gap_takes_the_lowest_of_the_latest_values_and_never_a_later_one(spark):
@@ -34,3 +36,13 @@ def test_search_matches_count_named_tokens_once(spark):
     predictions = (";a:p,p,x;-1:q:r,-1,;b;b:y", None)
     clicks = made_up.log(spark, *({**lists, "predict_category_property": text} for text in predictions))
     assert rows_of(search_matches(clicks).drop(*clicks.columns)) == [(2, 4, 4, 2, 0.5), (0, None, 0, 0, None)]
+
+
+def test_a_new_item_takes_the_rate_of_its_nearest_items_across_blocks(spark):
+    known = {1: "a;b;c", 2: "a;x", 3: "a;y", 4: "-1;", 5: "a;a;b;", **dict.fromkeys(range(6, 40), "a;x;y;z")}
+    train = [{"item_id": item, "item_property_list": text, "is_trade": int(item == 2)} for item, text in known.items()]
+    new = [{"item_id": 50, "item_property_list": text} for text in ("outdated", "b;a;-1")]
+    new += [{"item_id": 51, "item_property_list": "a", "item_price_level": None}]
+    clicks = stack_splits({"train": made_up.log(spark, *train), "test_a": made_up.log(spark, *new)})
+    rates = new_item_rates(clicks, neighbours=3, block_items=4)
+    assert sorted(rows_of(rates)) == [(50, 3, 5, 1.0, 3, 1, 1 / 3), (51, 0, None, None, 0, 0, 1 / 39)]

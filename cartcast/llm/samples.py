@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.literals import literal_frame
 from cartcast.llm.columns import whole_text
+from cartcast.sources.scratch import pin
 
 
 def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> list[str]:
@@ -14,9 +15,12 @@ def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> list[str]:
     sample depends neither on the rows' order nor on how often a text is repeated.
     """
     texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
-    candidates = texts.select("key", F.length("text").alias("chars")).distinct().orderBy("key", "chars")
+    sizes = pin(texts.select("key", F.length("text").alias("chars")).distinct())
+    # Hashes are uniform, so the smallest lie in this share of their range. Else every task would send ``max_rows``.
+    share = (2 * max_rows + 100) / max(sizes.count(), 1)
+    candidates = sizes.where(F.col("key") / 2.0**64 + 0.5 <= share).orderBy("key", "chars").limit(max_rows)
     chosen, room = [], max_chars
-    for key, chars in candidates.limit(max_rows).collect():
+    for key, chars in candidates.collect():
         if chars <= room:
             chosen.append((key,))
             room -= chars

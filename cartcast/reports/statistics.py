@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cartcast.days import WEEK, DayPlan
 from cartcast.functions.clock import CLOCK, Clock
+from cartcast.functions.literals import literal_frame
 from cartcast.operators.correlation import correlations, strongest_with
 from cartcast.operators.distributions import density_curves, frequencies, histogram
 from cartcast.operators.ranking import FIVE_NUMBERS, exact_quantiles
 from cartcast.reports.conversion import brand_rates
 from cartcast.schema import FIELD_TYPES, LABEL, NUMERIC_FIELDS
+from cartcast.sources.scratch import pin
 
 MEASURED_COLUMNS = (*(name for name in NUMERIC_FIELDS if FIELD_TYPES[name] != "bigint"), LABEL)
 
@@ -19,13 +21,14 @@ MEASURED_COLUMNS = (*(name for name in NUMERIC_FIELDS if FIELD_TYPES[name] != "b
 def describe(rows: DataFrame, columns: Sequence[str] = MEASURED_COLUMNS) -> DataFrame:
     """Per column: the count, mean, sample deviation, extremes and exact quartiles of its values."""
     values = rows.unpivot([], list(columns), "column_name", "number")
-    quantiles = exact_quantiles(frequencies(values, F.col("number"), ["column_name"]), "column_name")
-    entries = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS n, avg({name}) AS mean, stddev_samp({name}) AS std)"
-        for name in columns
-    )
-    moments = rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
-    return moments.join(quantiles.select("column_name", *FIVE_NUMBERS), "column_name", "left")
+    counts = pin(frequencies(values, F.col("number"), ["column_name"]))
+    means = counts.groupBy("column_name").agg(F.expr("sum(weight * value) / sum(weight) AS mean"))
+    deviation = F.expr("sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1)) AS std")
+    moments = counts.join(F.broadcast(means), "column_name").groupBy("column_name", "mean").agg(deviation)
+    figures = moments.join(exact_quantiles(counts, "column_name"), "column_name")
+    names = literal_frame(rows.sparkSession, zip(columns), "column_name string")
+    described = names.join(figures, "column_name", "left").fillna({"n": 0})
+    return described.select("column_name", "n", "mean", "std", *FIVE_NUMBERS)
 
 
 def field_correlations(log: DataFrame, clock: Clock = CLOCK) -> DataFrame:

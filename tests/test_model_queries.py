@@ -8,6 +8,7 @@ from statistics import fmean
 
 import pytest
 
+from cartcast.features.table import CATEGORICAL, CONTINUOUS
 from cartcast.model.settings import BRISK
 from cartcast.queries import catalog
 from tests import made_up
@@ -69,6 +70,10 @@ def test_columns(frames, name):
     assert ", ".join(map(" ".join, frames[name].dtypes)) == COLUMNS[name]
 
 
+def test_the_features_are_these_and_in_this_order():
+    assert (list(CATEGORICAL), list(CONTINUOUS)) == (FEATURE_NAMES[:15], FEATURE_NAMES[15:])
+
+
 def test_no_query_caps_its_trees_by_default():
     parameters = [inspect.signature(query).parameters for query in catalog().values()]
     assert [given["settings"].default.max_trees for given in parameters if "settings" in given] == [20_000] * 13

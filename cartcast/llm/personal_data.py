@@ -31,7 +31,8 @@ def fit_tagger(
     The passages come from a sample of ``docs`` of at most ``max_rows`` texts and ``max_chars`` characters,
     and teach the tagger what this corpus's harmless text looks like. If they run out, made-up ones follow.
     """
-    return Tagger.fit([*planted_examples(sample_texts(docs, max_rows, max_chars), n_planted), *labelled])
+    texts = [text for _, text in sorted(sample_texts(docs, max_rows, max_chars).collect())]
+    return Tagger.fit([*planted_examples(texts, n_planted), *labelled])
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -8,8 +8,8 @@ from cartcast.llm.columns import whole_text
 from cartcast.sources.scratch import pin
 
 
-def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> list[str]:
-    """At most ``max_rows`` distinct texts with at most ``max_chars`` characters together.
+def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
+    """The hash ``key`` and ``text`` of at most ``max_rows`` distinct texts, with at most ``max_chars`` in all.
 
     Texts are taken in the order of their hashes, passing over those that no longer fit, so the
     sample depends neither on the rows' order nor on how often a text is repeated.
@@ -25,5 +25,4 @@ def sample_texts(docs: DataFrame, max_rows: int, max_chars: int) -> list[str]:
             chosen.append((key,))
             room -= chars
     keys = F.broadcast(literal_frame(docs.sparkSession, chosen, "key bigint"))
-    sample = texts.join(keys, "key").groupBy("key").agg(F.min("text").alias("text"))
-    return [text for _, text in sorted(sample.collect())]
+    return texts.join(keys, "key").groupBy("key").agg(F.min("text").alias("text"))

@@ -14,20 +14,22 @@ A toxic text is mostly ordinary words, so two choices keep chance from drowning
 
 import math
 import re
-from collections.abc import Sequence
+from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import pack, unpack, whole_text
 from cartcast.llm.hashing import hash_runs, hash_words
 from cartcast.llm.samples import sample_texts
-from cartcast.llm.tasks import per_row, release_memory
+from cartcast.llm.tasks import per_row, per_slice, settle
 from cartcast.operators.lookup import Lookup, join_lookup
+from cartcast.sources.scratch import scratch_space
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 4
@@ -39,7 +41,7 @@ _STEM_SALT = np.uint64(0x5BD1E995)
 _PADDING = bytes(32)
 _MIN_CONTRAST = 8
 _MARGINS = range(1, 2 * _CODE_BYTES)
-_CALIBRATION_FOLDS = 4
+_FOLDS = 4
 _RIDGE = 0.02
 _NEWTON_STEPS = 30
 
@@ -58,16 +60,16 @@ class ToxicityModel:
     margin: int = 1
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
-    def savings(self, codes: np.ndarray) -> np.ndarray:
-        """For each window of a text's codes: its length under the ordinary dictionary less that under the toxic."""
-        written, step = _written(codes), 2 * _CODE_BYTES * self.window_words
+    def savings(self, text: str) -> np.ndarray:
+        """For each window of a text: its length under the ordinary dictionary less that under the toxic."""
+        written, step = _written(_codes(text)), 2 * _CODE_BYTES * self.window_words
         toxic, ordinary = self._compressors
         windows = (written[start : start + step] + _PADDING for start in range(0, len(written), step))
         return np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows], int)
 
     def judge(self, text: str) -> tuple[int, int, float]:
         """A text's windows, its flagged windows and its score."""
-        savings = self.savings(_codes(text))
+        savings = self.savings(text)
         flagged = int((savings >= self.margin).sum())
         return len(savings), flagged, float(_sigmoid(np.dot(self.weights, _features(flagged, len(savings)))))
 
@@ -79,6 +81,7 @@ class ToxicityModel:
         return [_compressor(content) for content in (self.toxic, self.ordinary)]
 
 
+@scratch_space()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -97,26 +100,21 @@ def fit_toxicity(
     labelled = join_lookup(docs.select("doc_id", "text"), labels, ["doc_id"], ["text"])
     totals = dict(labelled.where("toxic IN (0, 1)").groupBy("toxic").count().collect())
     ordinary, toxic = (
-        [_codes(text) for text in sample_texts(labelled.where(F.col("toxic") == label), max_rows, max_chars)]
+        sample_texts(labelled.where(F.col("toxic") == label), max_rows, max_chars).withColumn("toxic", F.lit(label))
         for label in (0, 1)
     )
+    sample = settle(ordinary.union(toxic).withColumn("fold", F.pmod("key", F.lit(_FOLDS))))
+    contents = _dictionaries(settle(_context_counts(sample)), dictionary_bytes // _CODE_BYTES)
+    *without_fold, whole = (ToxicityModel(*both, window_words) for both in contents)
 
-    def trained(without_fold: int | None = None) -> ToxicityModel:
-        counts = [
-            _context_counts([codes for row, codes in enumerate(texts) if row % _CALIBRATION_FOLDS != without_fold])
-            for texts in (toxic, ordinary)
-        ]
-        return ToxicityModel(*_dictionaries(*counts, dictionary_bytes // _CODE_BYTES), window_words)
+    def window_counts(text: str, fold: int) -> list[int]:
+        savings = without_fold[fold].savings(text)
+        return [len(savings), *(int((savings >= margin).sum()) for margin in _MARGINS)]
 
-    savings, labels, weights = [], [], []
-    for fold in range(_CALIBRATION_FOLDS):
-        model = trained(without_fold=fold)
-        for label, texts in enumerate((ordinary, toxic)):
-            for codes in texts[fold::_CALIBRATION_FOLDS]:
-                savings.append(model.savings(codes))
-                labels.append(label)
-                weights.append(totals[label] / sum(totals.values()) * (len(ordinary) + len(toxic)) / len(texts))
-    return _calibrated(trained(), savings, labels, weights)
+    rows = sorted(sample.select("toxic", per_row(window_counts, "array<bigint>")("text", "fold")).collect())
+    sampled = Counter(label for label, _ in rows)
+    weights = {label: totals[label] / sum(totals.values()) * len(rows) / count for label, count in sampled.items()}
+    return _calibrated(whole, [(label, weights[label], *counts) for label, counts in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,33 +145,64 @@ def _written(codes: np.ndarray) -> bytes:
     return codes.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :_CODE_BYTES].tobytes()
 
 
-def _context_counts(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes, and between how many different pairs of neighbours each was seen.
+def _codes_in_context(texts: pa.Array) -> pa.Array:
+    """For each text, each word's two codes, and a hash of the word together with its neighbours."""
+    by_text = [_codes(text) for text in texts.to_pylist()]
+    contexts = np.concatenate([hash_runs(np.pad(codes[:, 1], 1), 3) for codes in by_text])
+    columns = [column.astype(np.int64) for column in (*np.concatenate(by_text).T, contexts)]
+    offsets = np.cumulative_sum(list(map(len, by_text)), include_initial=True)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["stem", "word", "context"]))
 
-    Counting contexts rather than occurrences makes a passage count once, however often it was copied.
+
+def _context_counts(sample: DataFrame) -> DataFrame:
+    """Between how many different neighbours each ``code`` was seen in each class, when one fold is ``left_out``.
+
+    The last value of ``left_out`` is no fold. Counting contexts rather than occurrences makes a passage
+    count once, however often it was copied.
     """
-    codes = np.concatenate([np.empty((0, 2), np.uint64), *texts])
-    codes = codes[np.unique(hash_runs(np.pad(codes[:, 1], 1), 3), return_index=True)[1]]
-    release_memory()
-    return np.unique(codes, return_counts=True)
+    placed = per_slice(_codes_in_context, "array<struct<stem: bigint, word: bigint, context: bigint>>")
+    contexts = sample.select("toxic", "fold", F.inline(placed("text"))).groupBy("toxic", "stem", "word", "context")
+    contexts = contexts.agg(F.expr("if(min(fold) = max(fold), min(fold), -1) AS only_fold"))
+    counts = ", ".join(
+        f"struct({fold} AS left_out, count_if(toxic = 1 AND only_fold != {fold}) AS in_toxic, "
+        f"count_if(toxic = 0 AND only_fold != {fold}) AS in_ordinary)"
+        for fold in range(_FOLDS + 1)
+    )
+    by_code = contexts.withColumn("code", F.explode(F.array("stem", "word"))).groupBy("code")
+    counted = by_code.agg(F.expr(f"array({counts}) AS counts")).select("code", F.inline("counts"))
+    return counted.where("in_toxic + in_ordinary > 0")
 
 
-def _dictionaries(toxic: tuple, ordinary: tuple, max_codes: int) -> tuple[bytes, bytes]:
-    """The contents of both dictionaries: equally many codes that are far commoner in one class, the surest last.
+def _dictionaries(counts: DataFrame, max_codes: int) -> list[tuple[bytes, ...]]:
+    """For each ``left_out``, the contents of both dictionaries: codes far commoner in their class, the surest last.
 
-    That number is how many codes of either class stand out by more than chance allows among so many.
+    Each gets as many codes as stand out, in either class, by more than chance allows among so many.
     """
-    codes = np.union1d(toxic[0], ordinary[0])
-    counts = np.zeros((2, len(codes)))
-    for row, (seen, times) in zip(counts, (toxic, ordinary), strict=True):
-        row[np.searchsorted(codes, seen)] = times
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    log_likelihood_ratio = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    rates = counts / shares
-    evidence = np.where(rates >= _MIN_CONTRAST * rates[::-1], log_likelihood_ratio, 0.0)
-    size = min(max_codes, (evidence > math.log(len(codes) + 2)).sum(axis=1).max())
-    surest = [np.argsort(-own, kind="stable")[: min(size, np.count_nonzero(own))] for own in evidence]
-    return _written(codes[surest[0][::-1]]), _written(codes[surest[1][::-1]])
+    totals = counts.groupBy("left_out").agg(
+        F.expr("(sum(in_toxic) + 1) / (sum(in_toxic + in_ordinary) + 2) AS share"), F.expr("ln(count(*) + 2) AS chance")
+    )
+    toxic_rate, ordinary_rate = "(in_toxic / share)", "(in_ordinary / (1 - share))"
+    log_likelihood_ratio = " + ".join(
+        f"if({count} = 0, 0, {count} * ln({rate} / (in_toxic + in_ordinary)))"
+        for count, rate in (("in_toxic", toxic_rate), ("in_ordinary", ordinary_rate))
+    )
+    surest_first = Window.partitionBy("left_out", "is_toxic").orderBy(F.desc("evidence"), "code")
+    ranked = (
+        counts.join(F.broadcast(totals), "left_out")
+        .where(f"greatest({toxic_rate}, {ordinary_rate}) >= {_MIN_CONTRAST} * least({toxic_rate}, {ordinary_rate})")
+        .selectExpr("*", f"{toxic_rate} > {ordinary_rate} AS is_toxic", f"{log_likelihood_ratio} AS evidence")
+        .withColumn("rank", F.row_number().over(surest_first))
+        .where(F.col("rank") <= max_codes)
+        .toArrow()
+        .to_pandas()
+        .sort_values("rank", ascending=False)
+    )
+    contents = []
+    for left_out in range(_FOLDS + 1):
+        classes = [ranked[(ranked.left_out == left_out) & (ranked.is_toxic == kind)] for kind in (True, False)]
+        size = max((codes.evidence > codes.chance).sum() for codes in classes)
+        contents.append(tuple(_written(codes.code.tail(size).to_numpy()) for codes in classes))
+    return contents
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -187,14 +216,16 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _calibrated(
-    model: ToxicityModel, savings: list[np.ndarray], labels: list[int], weights: list[float]
-) -> ToxicityModel:
-    """The margin and the logistic curve with the lowest log loss. An empty text is taken to be ordinary."""
-    savings, truth, weight = [*savings, np.empty(0)], np.array([*labels, 0]), np.array([*weights, 1.0])
+def _calibrated(model: ToxicityModel, texts: list[tuple]) -> ToxicityModel:
+    """The margin and the logistic curve with the lowest log loss.
+
+    Each of ``texts`` has a label, a weight, its windows and those flagged at each margin. One empty text
+    is added as ordinary.
+    """
+    truth, weight, windows, *flagged_at = np.array([*texts, (0, 1.0, 0, *[0] * len(_MARGINS))]).T
     trials = []
-    for margin in _MARGINS:
-        features = np.array([_features((windows >= margin).sum(), len(windows)) for windows in savings])
+    for margin, flagged in zip(_MARGINS, flagged_at, strict=True):
+        features = np.array(list(map(_features, flagged, windows)))
         curve = np.zeros(features.shape[1])
         for _ in range(_NEWTON_STEPS):
             scores = _sigmoid(features @ curve)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.samples import sample_texts
 from cartcast.llm.tasks import slices
+from tests.compare import rows_of
 from tests.llm.made_up import frame
 
 
@@ -17,6 +18,6 @@ def test_slices_keep_every_row_in_order_and_only_a_single_row_may_be_too_large()
 
 def test_a_sample_is_the_distinct_texts_with_the_smallest_hashes_within_both_bounds(spark):
     docs = frame(spark, [(number, f"text {number % 2000:05}") for number in range(5000)])
-    smallest = [row.text for row in docs.select("text").distinct().orderBy(F.xxhash64("text")).take(30)]
-    assert sample_texts(docs, max_rows=30, max_chars=1000) == smallest
-    assert sample_texts(docs.repartition(5), max_rows=30, max_chars=105) == smallest[:10]
+    smallest = sorted(rows_of(docs.select(F.xxhash64("text"), "text").distinct()))[:30]
+    assert sorted(rows_of(sample_texts(docs, max_rows=30, max_chars=1000))) == smallest
+    assert sorted(rows_of(sample_texts(docs.repartition(5), max_rows=30, max_chars=105))) == smallest[:10]

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.sources.scratch import pin
 
-BLOCK_MESSAGES = 2**16
+BLOCK_MESSAGES = 2**14
 
 
 def with_latest_before(
@@ -33,7 +36,8 @@ def reply_order(replies: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Dat
 
     Both count from 0. A message is followed by its replies, earliest first, each with all of its own.
     A walk around the tree enters and leaves every message once. Each step of it knows the step
-    before, and pointer doubling sums the steps in a logarithmic number of joins, none with a hot key.
+    before, and pointer doubling sums the steps: first inside each block of messages, which settles most
+    trees, and then in a logarithmic number of joins, none with a key in more than a block's rows.
     """
     children = replies.where("parent IS NOT NULL")
     children = with_latest_before(children, ["parent"], "elder", F.lit(True), block_messages)
@@ -46,7 +50,8 @@ def reply_order(replies: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Dat
         "2 * message + 1 AS step", "coalesce(2 * youngest + 1, 2 * message) AS before", "0L AS entered", "1L AS exited"
     )
 
-    steps, summed = pin(entering.union(leaving)), []
+    blocks = entering.union(leaving).groupBy(F.expr(f"step DIV {2 * block_messages}"))
+    steps, summed = pin(blocks.applyInArrow(_sum_within_block, entering.schema.simpleString())), []
     while not steps.where("before IS NOT NULL AND step % 2 = 0").isEmpty():
         behind = reduce(DataFrame.union, summed, steps).toDF("before", "further", "more_entered", "more_exited")
         summed.append(steps.where("before IS NULL"))
@@ -56,3 +61,15 @@ def reply_order(replies: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Dat
         steps = pin(doubled)
     entries = reduce(DataFrame.union, summed, steps).where("step % 2 = 0")
     return entries.selectExpr("step DIV 2 AS message", "entered - 1 AS position", "entered - exited - 1 AS depth")
+
+
+def _sum_within_block(steps: pa.Table) -> pa.Table:
+    """Let each step reach back to the first step outside the block, or to the start of its walk."""
+    inside = pc.index_in(steps["before"], value_set=steps["step"]).fill_null(-1).to_numpy().copy()
+    earliest = np.arange(len(steps))
+    counts = np.stack([steps["entered"].to_numpy(), steps["exited"].to_numpy()])
+    while (moving := np.flatnonzero(inside >= 0)).size:
+        behind = inside[moving]
+        counts[:, moving] += counts[:, behind]
+        earliest[moving], inside[moving] = earliest[behind], inside[behind]
+    return pa.table([steps["step"], steps["before"].take(earliest), *counts], names=steps.column_names)

@@ -24,6 +24,8 @@ URL_RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
+# Words in the host names of adult, advertising, gambling and spam sites.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -64,8 +66,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES`` or, where none fits, by what its URL looks like."""
-    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Allow or block every page by ``URL_RULES`` or, where none fits, by what its URL looks like.
+
+    The rules block languages rather than kinds of site, so hosts with ``UNWANTED_HOST_WORDS`` are the bad examples.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, URL_RULES, is_rejected=url_filter.host_has_word(UNWANTED_HOST_WORDS))
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio")
 
 

@@ -1,9 +1,9 @@
 """URL filtering by rules and, where no rule fits, by the ratio of two character language models.
 
-The URLs that the rules allow and those that they block each train a variable-order Markov model
-with Witten-Bell smoothing. A URL's ``log_ratio`` is its log likelihood under the blocked model less
-that under the allowed one, per character. It is blocked above a threshold that is calibrated on
-ruled URLs which the models haven't seen. Everything here is built-in Spark functions.
+Accepted and rejected examples each train a variable-order Markov model with Witten-Bell smoothing.
+A URL's ``log_ratio`` is its log likelihood under the rejected model less that under the accepted
+one, per character. It is blocked above a threshold that is calibrated on examples which the models
+haven't seen. Everything here is built-in Spark functions.
 """
 
 import math
@@ -48,22 +48,36 @@ class MarkovSettings:
     min_count: int = 2
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: MarkovSettings = MarkovSettings()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    settings: MarkovSettings = MarkovSettings(),
+    is_rejected: Column | None = None,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``log_ratio`` and ``verdict`` for the column ``url``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path runs up to ``?`` or ``#``. The
     longest fitting rule decides, and of two equal rules the one that blocks. Elsewhere ``rule`` is
-    null and the models decide; they allow everything unless they have seen both kinds of URL.
+    null and the models decide; they allow everything unless they have seen both kinds of example.
+
+    The examples are the URLs that the rules allow and block. Rules that close harmless sections, such
+    as a language, would teach the models to block these everywhere. Then give ``is_rejected``, a
+    condition on ``pages``: a URL is a rejected example if it holds on any of its rows, and otherwise an
+    accepted one if a rule allows it. The condition only trains, and overrides no rule.
 
     A null URL is judged as the empty one, and without ``://`` host and path are empty. A repeated
     URL trains once and is judged on every row. An input column with the name of a result is replaced.
     """
     url = whole_text("url")
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
-    rows = pack(pages, url_key=digest_of(url), url=url, host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2))
+    path = F.regexp_extract(url, _HOST_AND_PATH, 2)
+    rejected = F.lit(False) if is_rejected is None else is_rejected
+    rows = pack(pages, url_key=digest_of(url), url=url, host=host, path=path, rejected=rejected)
     rows = rows.withColumn("fit", _longest_rule(rules)).selectExpr("*", "fit.rule", "fit.verdict AS ruled")
 
-    urls = rows.select("url_key", "ruled", _spelling(F.col("url")).alias("spelling")).distinct()
+    by_rule = F.col("ruled") if is_rejected is None else F.nullif("ruled", F.lit("block"))
+    example = F.when(F.bool_or("rejected"), "block").otherwise(by_rule).alias("example")
+    urls = rows.groupBy("url_key", "ruled", _spelling(F.col("url")).alias("spelling")).agg(example).drop("ruled")
     urls = pin(urls.withColumn("held_out", F.pmod(F.xxhash64("url_key"), F.lit(_CALIBRATION_FOLDS)) == 0))
     ratios = Lookup.of(log_ratios(urls, settings))
     by_model = F.when(F.col("log_ratio") > _threshold(ratios.table), "block").otherwise("allow")
@@ -74,16 +88,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: MarkovSetti
     return unpack(judged, "host", "path", "rule", "log_ratio", "verdict")
 
 
+def host_has_word(words: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``words`` is a whole run of letters in the host of ``url``."""
+    host = F.lower(F.regexp_extract(whole_text("url"), _HOST_AND_PATH, 1))
+    return F.exists(F.split(host, r"\P{L}+"), lambda word: word.isin(*words))
+
+
 def log_ratios(urls: DataFrame, settings: MarkovSettings) -> DataFrame:
-    """Score rows of ``url_key``, ``spelling``, ``ruled`` and ``held_out`` with models of those not held out."""
+    """Score rows of ``url_key``, ``spelling``, ``example`` and ``held_out`` with models of those not held out."""
     padded = F.concat(F.lit(_START * settings.max_order), "spelling", F.lit(_END))
     every_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{settings.max_order + 1}}}))."), 1)
-    occurrences = urls.select("url_key", "ruled", "held_out", F.explode(every_gram).alias("gram"))
-    trained = [F.expr(f"count_if(ruled = '{verdict}' AND NOT held_out) AS {verdict}") for verdict in VERDICTS]
+    occurrences = urls.select("url_key", "example", "held_out", F.explode(every_gram).alias("gram"))
+    trained = [F.expr(f"count_if(example = '{verdict}' AND NOT held_out) AS {verdict}") for verdict in VERDICTS]
     grams = pin(occurrences.groupBy("gram").agg(F.count("*").alias("uses"), *trained))
     scored = join_lookup(occurrences, Lookup.of(_gram_ratios(grams, settings), weight="uses"), ["gram"], ["url_key"])
     per_character = F.sum("parts") / F.count("*") / _PARTS
-    return scored.groupBy("url_key", "ruled", "held_out").agg(per_character.alias("log_ratio"))
+    return scored.groupBy("url_key", "example", "held_out").agg(per_character.alias("log_ratio"))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -140,8 +160,8 @@ def _threshold(ratios: DataFrame) -> float:
     Only a histogram is collected. Smoothing bounds the ratios, and so the number of its bins.
     """
     step = F.when(F.col("held_out"), F.ceil(F.col("log_ratio") / _THRESHOLD_STEP)).alias("step")
-    counts = [F.count_if(F.col("ruled") == verdict) for verdict in VERDICTS]
-    bins = {at: both for at, *both in ratios.where("ruled IS NOT NULL").groupBy(step).agg(*counts).collect()}
+    counts = [F.count_if(F.col("example") == verdict) for verdict in VERDICTS]
+    bins = {at: both for at, *both in ratios.where("example IS NOT NULL").groupBy(step).agg(*counts).collect()}
     if not all(bins.pop(None, [0])):
         return math.inf
     allowed, blocked = (sum(both[kind] for both in bins.values()) for kind in (0, 1))

@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from cartcast.llm.url_filter import MarkovSettings, UrlRule, judge_urls, log_ratios
+from cartcast.llm.url_filter import MarkovSettings, UrlRule, host_has_word, judge_urls, log_ratios
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import frame, with_clashes
 
@@ -41,7 +41,7 @@ def test_ratios_equal_those_of_a_plain_model(spark):
     allowed, blocked = ["news.example/a", "news.example/b🙂", "wiki.example"], ["win-big.example", "big-win.test/0"]
     rows = [(text, "allow", False) for text in allowed] + [(text, "block", False) for text in blocked]
     rows += [("held.example", "block", True), ("", None, False), ("win🙂\nnews", None, False)]
-    urls = spark.createDataFrame(rows, "spelling string, ruled string, held_out boolean")
+    urls = spark.createDataFrame(rows, "spelling string, example string, held_out boolean")
     ratios = log_ratios(urls.withColumn("url_key", urls.spelling), settings)
     expected = {t: log_likelihood(blocked, t, settings) - log_likelihood(allowed, t, settings) for t, _, _ in rows}
     assert dict(rows_of(ratios.select("url_key", "log_ratio"))) == pytest.approx(expected, abs=1e-8)
@@ -63,6 +63,28 @@ def test_unruled_hosts_are_judged_by_what_they_look_like(spark):
     assert dict(rows_of(judged.groupBy(judged.verdict == judged.expected).count())) == {True: len(rows)}
 
 
+def test_named_examples_generalise_and_a_closed_language_does_not(spark):
+    chance = random.Random(0)
+    words = {"allow": ("news", "science", "library", "history", "city"), "block": ("pills", "jackpot", "bet")}
+
+    def url(kind, domain, language):
+        return f"https://{'-'.join(chance.choices(words[kind], k=3))}.{domain}/{language}/{chance.randrange(9999)}"
+
+    rows = [("allow", url("allow", "test", "de")) for _ in range(200)]
+    rows += [("block", url("allow", "test", "en")) for _ in range(200)]
+    rows += [("allow", url("block", "casino.test", "de")) for _ in range(60)]
+    rows += [(kind, url(kind, "web", "en")) for kind in ["allow", "block"] * 40]
+    rules = [UrlRule("allow", "test"), UrlRule("block", "test", "/en/")]
+    judged = judge_urls(frame(spark, rows, "expected string, url string"), rules, is_rejected=host_has_word(["casino"]))
+    assert rows_of(judged.where("verdict != expected")) == []
+
+
+def test_only_whole_words_of_the_host_name_an_example(spark):
+    expected = {"x://my-CASINO7.test": True, "x://casinos.test": False, "x://a.test/casino": False, None: False}
+    pages = frame(spark, list(enumerate(expected)), PAGES)
+    assert dict(rows_of(pages.select("url", host_has_word(["casino"])))) == expected
+
+
 def test_without_blocked_examples_odd_urls_are_all_allowed(spark):
     long = "a." * 20_000 + "test"
     pages = [(None, None), (1, "no scheme"), (2, "x://A.test/P?q"), (2, "x://A.test/P?q"), (3, f"x://{long}")]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cartcast.llm.columns import group_key, pack, unpack, whole_text
 from cartcast.llm.reply_trees import BLOCK_MESSAGES, reply_order, with_latest_before
 from cartcast.llm.tasks import per_row
-from cartcast.operators.lookup import Lookup, join_lookup, join_salted
 from cartcast.operators.ranking import with_position
 from cartcast.sources.scratch import pin, stage
 
@@ -22,6 +21,7 @@ _ATTRIBUTION_ENDINGS = ("wrote:", "writes:", "schrieb:", "escribió:", "a écrit
 _PASSAGE_END = re.compile(r"[.!?](?=\s)|[。！？]|\n\n")
 _WORD = re.compile(r"\w+")
 _PARSED_TYPE = "text string, quote_depth int, passages array<struct<level: int, passage: binary, chars: int>>"
+_DEEPEST_LEVEL = 2**31 - 1
 
 
 def link_quotes(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
@@ -46,20 +46,8 @@ def link_quotes(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Da
     without_text = F.col("original").dropFields("text").alias("original")
     parsed = stage(numbered.select(without_text, "conversation", "message", "parsed.*"))
 
-    starts = parsed.groupBy("conversation").agg(F.min("message").alias("opener"), F.count("*").alias("n_messages"))
-    replies = parsed.select("conversation", "message", "original.turn")
-    replies = join_lookup(replies, Lookup.of(starts, weight="n_messages"), ["conversation"], ["message"])
-    replies = replies.join(_quoted_sources(parsed, block_messages), "message", "left").selectExpr(
-        "message",
-        "turn",
-        "if(message > opener, coalesce(source, message - 1), NULL) AS parent",
-        "if(message > opener, nvl2(source, 'quote', 'order'), NULL) AS linked_by",
-        "coalesce(n_traced, 0) AS n_traced",
-    )
-    replies = pin(replies)
-    parents = Lookup.of(replies.selectExpr("message AS parent", "turn AS parent_turn"))
-    placed = join_salted(replies, parents, ["parent"], ["message"])
-    placed = placed.join(reply_order(replies.select("message", "parent"), block_messages), "message")
+    replies = pin(_replies(parsed, block_messages))
+    placed = replies.join(reply_order(replies.select("message", "parent"), block_messages), "message")
     n_quoted = F.size(F.filter("passages", lambda passage: passage.level > 0)).cast("bigint")
     return unpack(parsed.withColumn("n_quoted", n_quoted).join(placed, "message"), *LINK_COLUMNS)
 
@@ -114,15 +102,28 @@ def parse_quotes(text: str) -> tuple[str, int, list[tuple[int, bytes, int]]]:
     return own, depth, sorted(passages)
 
 
-def _quoted_sources(parsed: DataFrame, block_messages: int) -> DataFrame:
-    """For each ``message`` with a traced quote, the ``source`` that it answers and ``n_traced``.
+def _replies(parsed: DataFrame, block_messages: int) -> DataFrame:
+    """Each ``message`` with the ``parent`` that it answers, ``parent_turn``, ``linked_by`` and ``n_traced``.
 
     Quotes meet their originals in an as-of join, so a sentence that thousands of messages write
-    and quote still gives one row per quote.
+    and quote still gives one row per quote. Every message also writes and quotes an empty passage,
+    deeper than any real quote, so the same join finds the message before it.
     """
-    passages = parsed.select("conversation", "message", F.inline("passages"))
-    traced = with_latest_before(passages, ["conversation", "passage"], "source", F.col("level") == 0, block_messages)
-    votes = traced.where("level > 0 AND source IS NOT NULL").groupBy("message", "source", "level")
-    votes = votes.agg(F.sum("chars").alias("chars"), F.count("*").alias("n_traced"))
+    empty = f"named_struct('level', {_DEEPEST_LEVEL}, 'passage', X'', 'chars', 0)"
+    passages = parsed.selectExpr("conversation", "message", "original.turn", f"inline(array_append(passages, {empty}))")
+    author = F.when(F.col("level").isin(0, _DEEPEST_LEVEL), F.struct("message", "turn"))
+    traced = with_latest_before(passages, ["conversation", "passage"], "source", author, block_messages)
+    # A task holds hardly two quotes of any one message, so one shuffle serves both aggregates.
+    quotes = traced.where(f"level = {_DEEPEST_LEVEL} OR (level > 0 AND source IS NOT NULL)").repartition("message")
+    votes = quotes.groupBy("message", "source", "level").agg(
+        F.sum("chars").alias("chars"), F.count_if(F.col("level") < _DEEPEST_LEVEL).alias("n_traced")
+    )
     winner = F.max(F.struct(-F.col("level"), "chars", "source"))["source"]
-    return votes.groupBy("message").agg(winner.alias("source"), F.sum("n_traced").alias("n_traced"))
+    answered = votes.groupBy("message").agg(winner.alias("source"), F.sum("n_traced").alias("n_traced"))
+    return answered.selectExpr(
+        "message",
+        "source.message AS parent",
+        "source.turn AS parent_turn",
+        "nvl2(source, if(n_traced > 0, 'quote', 'order'), NULL) AS linked_by",
+        "n_traced",
+    )

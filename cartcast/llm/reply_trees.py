@@ -6,23 +6,25 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cartcast.sources.scratch import pin
 
 BLOCK_MESSAGES = 2**14
 
+_AFTER_ALL_MESSAGES = 2**62
+
 
 def with_latest_before(
-    rows: DataFrame, keys: Sequence[str], name: str, eligible: Column, block_messages: int = BLOCK_MESSAGES
+    rows: DataFrame, keys: Sequence[str], name: str, offered: Column, block_messages: int = BLOCK_MESSAGES
 ) -> DataFrame:
-    """Add ``name``: the highest ``message`` below a row's own among the ``eligible`` rows with its ``keys``.
+    """Add ``name``: the latest non-null value ``offered`` by the rows with a row's ``keys`` and a lower ``message``.
 
-    Windows run within blocks of message numbers. Each block hands on only one value, so a key may be hot.
+    Offered values must grow with ``message``. Windows run within blocks of message numbers, and each
+    block hands on only one value, so a key may be hot.
     """
     rows = rows.withColumn("block", F.expr(f"message DIV {block_messages}"))
-    offered = F.when(eligible, F.col("message"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*keys, "block").agg(F.max(offered).alias("last"))
     carried = carried.select(*keys, "block", F.max("last").over(earlier_blocks).alias("carried"))
@@ -39,30 +41,35 @@ def reply_order(replies: DataFrame, block_messages: int = BLOCK_MESSAGES) -> Dat
     before, and pointer doubling sums the steps: first inside each block of messages, which settles most
     trees, and then in a logarithmic number of joins, none with a key in more than a block's rows.
     """
-    children = replies.where("parent IS NOT NULL")
-    children = with_latest_before(children, ["parent"], "elder", F.lit(True), block_messages)
-    entering = replies.where("parent IS NULL").unionByName(children, allowMissingColumns=True)
-    entering = entering.selectExpr(
-        "2 * message AS step", "coalesce(2 * elder + 1, 2 * parent) AS before", "1L AS entered", "0L AS exited"
-    )
-    youngest = children.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("youngest"))
-    leaving = replies.join(youngest, "message", "left").selectExpr(
-        "2 * message + 1 AS step", "coalesce(2 * youngest + 1, 2 * message) AS before", "0L AS entered", "1L AS exited"
+    # Leaving a message is like entering one more reply to it, after all the real ones.
+    entering, leaving = "2 * message, parent, message", f"2 * message + 1, message, {_AFTER_ALL_MESSAGES}"
+    walk = replies.selectExpr(f"stack(2, {entering}, {leaving}) AS (step, parent, message)")
+    reply = F.expr("if(step % 2 = 0 AND parent IS NOT NULL, message, NULL)")
+    walk = with_latest_before(walk, ["parent"], "elder", reply, block_messages).selectExpr(
+        "step", "coalesce(2 * elder + 1, 2 * parent) AS before", "1 - step % 2 AS entered", "step % 2 AS exited"
     )
 
-    blocks = entering.union(leaving).groupBy(F.expr(f"step DIV {2 * block_messages}"))
-    steps, summed = pin(blocks.applyInArrow(_sum_within_block, entering.schema.simpleString())), []
-    while not steps.where("before IS NOT NULL AND step % 2 = 0").isEmpty():
+    blocks = walk.groupBy(F.expr(f"step DIV {2 * block_messages}"))
+    steps, n_open = _pin_steps(blocks.applyInArrow(_sum_within_block, walk.schema.simpleString()))
+    summed: list[DataFrame] = []
+    while n_open:
         behind = reduce(DataFrame.union, summed, steps).toDF("before", "further", "more_entered", "more_exited")
         summed.append(steps.where("before IS NULL"))
         doubled = steps.join(behind, "before").selectExpr(
             "step", "further AS before", "entered + more_entered AS entered", "exited + more_exited AS exited"
         )
-        steps = pin(doubled)
+        steps, n_open = _pin_steps(doubled)
     entries = reduce(DataFrame.union, summed, steps).where("step % 2 = 0")
     return entries.selectExpr("step DIV 2 AS message", "entered - 1 AS position", "entered - exited - 1 AS depth")
 
 
+def _pin_steps(steps: DataFrame) -> tuple[DataFrame, int]:
+    """Compute the steps, and count in the same pass the entries that don't yet reach the start of their walk."""
+    counted = Observation()
+    pinned = pin(steps.observe(counted, F.expr("count_if(before IS NOT NULL AND step % 2 = 0) AS n_open")))
+    return pinned, counted.get["n_open"]
+
+
 def _sum_within_block(steps: pa.Table) -> pa.Table:
     """Let each step reach back to the first step outside the block, or to the start of its walk."""
     inside = pc.index_in(steps["before"], value_set=steps["step"]).fill_null(-1).to_numpy().copy()

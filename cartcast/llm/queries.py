@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES`` or, where none fits, by what its URL looks like.
 
-    The rules block languages rather than kinds of site, so hosts with ``UNWANTED_HOST_WORDS`` are the bad examples.
+    The rules block languages rather than kinds of site, so ``UNWANTED_HOST_WORDS`` label the examples instead.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, URL_RULES, is_rejected=url_filter.host_has_word(UNWANTED_HOST_WORDS))

@@ -62,8 +62,8 @@ def judge_urls(
 
     The examples are the URLs that the rules allow and block. Rules that close harmless sections, such
     as a language, would teach the models to block these everywhere. Then give ``is_rejected``, a
-    condition on ``pages``: a URL is a rejected example if it holds on any of its rows, and otherwise an
-    accepted one if a rule allows it. The condition only trains, and overrides no rule.
+    condition on ``pages`` that is true for rejected examples, false for accepted ones and otherwise
+    null. Among the rows of one URL, true wins. The condition only trains, and overrides no rule.
 
     A null URL is judged as the empty one, and without ``://`` host and path are empty. A repeated
     URL trains once and is judged on every row. An input column with the name of a result is replaced.
@@ -75,9 +75,9 @@ def judge_urls(
     rows = pack(pages, url_key=digest_of(url), url=url, host=host, path=path, rejected=rejected)
     rows = rows.withColumn("fit", _longest_rule(rules)).selectExpr("*", "fit.rule", "fit.verdict AS ruled")
 
-    by_rule = F.col("ruled") if is_rejected is None else F.nullif("ruled", F.lit("block"))
-    example = F.when(F.bool_or("rejected"), "block").otherwise(by_rule).alias("example")
-    urls = rows.groupBy("url_key", "ruled", _spelling(F.col("url")).alias("spelling")).agg(example).drop("ruled")
+    labelled = F.expr("CASE bool_or(rejected) WHEN true THEN 'block' WHEN false THEN 'allow' END")
+    example = (F.max("ruled") if is_rejected is None else labelled).alias("example")
+    urls = rows.groupBy("url_key", _spelling(F.col("url")).alias("spelling")).agg(example)
     urls = pin(urls.withColumn("held_out", F.pmod(F.xxhash64("url_key"), F.lit(_CALIBRATION_FOLDS)) == 0))
     ratios = Lookup.of(log_ratios(urls, settings))
     by_model = F.when(F.col("log_ratio") > _threshold(ratios.table), "block").otherwise("allow")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.llm.url_filter import MarkovSettings, UrlRule, host_has_word, judge_urls, log_ratios
 from tests.compare import assert_same_rows, rows_of
@@ -75,7 +76,8 @@ def test_named_examples_generalise_and_a_closed_language_does_not(spark):
     rows += [("allow", url("block", "casino.test", "de")) for _ in range(60)]
     rows += [(kind, url(kind, "web", "en")) for kind in ["allow", "block"] * 40]
     rules = [UrlRule("allow", "test"), UrlRule("block", "test", "/en/")]
-    judged = judge_urls(frame(spark, rows, "expected string, url string"), rules, is_rejected=host_has_word(["casino"]))
+    is_rejected = F.when(F.col("url").contains(".test/"), host_has_word(["casino"]))
+    judged = judge_urls(frame(spark, rows, "expected string, url string"), rules, is_rejected=is_rejected)
     assert rows_of(judged.where("verdict != expected")) == []
 
 

@@ -36,17 +36,24 @@ def with_latest_before(
 def reply_order(replies: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """From ``message`` and ``parent`` (null for a root): each ``message``'s ``position`` and ``depth`` in its tree.
 
-    Both count from 0. A message is followed by its replies, earliest first, each with all of its own.
+    Both count from 0, and no message number may be negative. A message is followed by its replies,
+    earliest first, each with all of its own.
+
     A walk around the tree enters and leaves every message once. Each step of it knows the step
     before, and pointer doubling sums the steps: first inside each block of messages, which settles most
     trees, and then in a logarithmic number of joins, none with a key in more than a block's rows.
     """
     # Leaving a message is like entering one more reply to it, after all the real ones.
-    entering, leaving = "2 * message, parent, message", f"2 * message + 1, message, {_AFTER_ALL_MESSAGES}"
+    leaving = f"2 * message + 1, message, {_AFTER_ALL_MESSAGES}"
+    # Each root gets a negative parent of its own, or all roots would share one key.
+    entering = "2 * message, coalesce(parent, -1 - message), message"
     walk = replies.selectExpr(f"stack(2, {entering}, {leaving}) AS (step, parent, message)")
-    reply = F.expr("if(step % 2 = 0 AND parent IS NOT NULL, message, NULL)")
+    reply = F.expr("if(step % 2 = 0, message, NULL)")
     walk = with_latest_before(walk, ["parent"], "elder", reply, block_messages).selectExpr(
-        "step", "coalesce(2 * elder + 1, 2 * parent) AS before", "1 - step % 2 AS entered", "step % 2 AS exited"
+        "step",
+        "if(parent < 0, NULL, coalesce(2 * elder + 1, 2 * parent)) AS before",
+        "1 - step % 2 AS entered",
+        "step % 2 AS exited",
     )
 
     blocks = walk.groupBy(F.expr(f"step DIV {2 * block_messages}"))

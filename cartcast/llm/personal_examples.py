@@ -38,6 +38,7 @@ KEY_FORMS = (
 
 _PASSAGE_WORDS = 50
 _MAX_PASSAGE_USES = 4
+_LONG_RUN_EVERY = 20
 _ANY_CUE = re.compile(
     "|".join(rf"\b{re.escape(cue)}" for cue in chain(*CUES.values(), (start for start, _, _ in KEY_FORMS))), re.I
 )
@@ -47,7 +48,8 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
     """``count`` passages of ``texts``, each with some planted phrases and the spans of those that are personal.
 
     Names and accounts come back without their cue, and harmless words of the same look are
-    repeated too, so that only a skip edge to a cued mention can tell the two apart.
+    repeated too, so that only a skip edge to a cued mention can tell the two apart. Now and then a
+    word comes back all through its passage, as the subject of a long text does.
     """
     chance = random.Random(seed)
     # A line with a cue may hold real personal data, and must not be taught as harmless.
@@ -59,17 +61,21 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
     for number in range(count):
         words = passages[number] if number < len(passages) else _made_up_passage(chance)
         phrases = [[(word, None)] for word in words]
+        if number % _LONG_RUN_EVERY == 0:
+            places = range(len(words), -1, -chance.randint(2, 4))
+            for place, phrase in zip(places, reversed(_phrases(chance, len(places) - 1)), strict=False):
+                phrases.insert(place, phrase)
         for _ in range(chance.randint(0, 2)):
-            for phrase in _phrases(chance):
+            for phrase in _phrases(chance, chance.randint(0, 3)):
                 phrases.insert(chance.randint(0, len(phrases)), phrase)
         examples.append(_written(phrases))
     return examples
 
 
-def _phrases(chance: random.Random) -> list[list[tuple[str, str | None]]]:
+def _phrases(chance: random.Random, repeats: int) -> list[list[tuple[str, str | None]]]:
     """Phrases about one thing, each as pieces of text with their kinds."""
     kind = chance.choice(["name"] * 5 + ["account"] * 2 + ["secret"] * 2 + ["key"] + [None] * 4)
-    word, other, repeats = _made_up_word(chance), _made_up_word(chance), chance.randint(0, 3)
+    word, other = _made_up_word(chance), _made_up_word(chance)
     if kind is None:
         shape = chance.choice([str.title, str.title, str.title, str.upper, lambda text: f"{text}{len(other)}"])
         heading = " ".join(_made_up_word(chance) for _ in range(chance.choice((2, 3, 6, 40)))).title()

@@ -67,7 +67,7 @@ class Tagger:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """Each text's pattern spans and then the tagged ones that lie outside them, by kind and start."""
         tokens = Tokens(texts)
-        marginals = self.field.marginals(tokens.graph(self.lexicon))
+        marginals = self.field.marginals(self.field.centred(tokens.graph(self.lexicon)))
         tagged = np.flatnonzero((1 - marginals[0] >= self.confidence) & (tokens.zones == 0))
         added: list[list[Span]] = [[] for _ in texts]
         for before, token in zip([-2, *tagged], tagged, strict=False):
@@ -141,7 +141,7 @@ class Tokens:
         return labels * ~self.is_border
 
     def graph(self, lexicon: Lexicon) -> Graph:
-        """Each token's features, and skip edges from each uncommon word to its next mention.
+        """Each token's features, and skip edges from an uncommon word's first mention in a text to all the others.
 
         The features are the words and shapes around a token, the cue before it and its place in a pattern
         span, each together with its own character classes, and whether a neighbour is the same word.
@@ -161,15 +161,12 @@ class Tokens:
         )
         features += np.cumsum([0, *lexicon.feature_counts()[:-1]])[:, None]
 
-        has_letters = (self.classes & (_LOWER | _UPPER) > 0) & (self.ends - self.starts >= _MIN_SKIP_CHARS)
-        linked = np.flatnonzero(has_letters & ((known == 0) | (self.classes != _LOWER)))
-        mentions = self.mentions()[linked]
-        order = np.argsort(mentions, kind="stable")
-        earlier, later = linked[order[:-1]], linked[order[1:]]
-        # Neighbours already share a chain edge; a second one would let them talk each other into a label.
-        skips = (mentions[order[:-1]] == mentions[order[1:]]) & (later - earlier > 1)
         is_stutter = (echoes == 2) & (self.classes & _DIGIT == 0)
-        return Graph(features, earlier[skips], later[skips], self.is_border | is_stutter)
+        has_letters = (self.classes & (_LOWER | _UPPER) > 0) & (self.ends - self.starts >= _MIN_SKIP_CHARS)
+        linked = np.flatnonzero(has_letters & ((known == 0) | (self.classes != _LOWER)) & ~is_stutter)
+        _, firsts, words = np.unique(self.mentions()[linked], return_index=True, return_inverse=True)
+        hubs = linked[firsts[words]]
+        return Graph(features, hubs[hubs != linked], linked[hubs != linked], self.is_border | is_stutter)
 
 
 def _phrase(text: str) -> tuple[int, ...]:

@@ -1,8 +1,12 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004).
 
-Besides the edge from each token to the next, skip edges join distant mentions of one word. They
-all share a potential that charges for different labels, so evidence at one mention reaches the
-others. The graph has loops, so marginals come from loopy belief propagation.
+Besides the edge from each token to the next, skip edges tie all mentions of a word to one of them,
+its hub. They share a potential that charges for different labels, so evidence at the hub reaches
+every other mention over a single edge. The graph has loops, so marginals come from loopy belief
+propagation, run until the messages settle.
+
+Repeats of a word are not independent witnesses. A hub therefore takes the mean of their log
+messages rather than the sum, or enough bare mentions would outvote any cue.
 """
 
 from collections.abc import Sequence
@@ -11,18 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-_PASSES = 8
+_TOLERANCE = 1e-5
+_UNDAMPED_PASSES = 30
 _LOWEST_LOG_POTENTIAL = -40.0
 _LEARNING_RATE = 0.6
 _WEIGHT_DECAY = 0.003
 
+_Places = slice | np.ndarray
+
 
 class Graph(NamedTuple):
     """Tokens as columns of feature numbers, the two ends of each skip edge, and the tokens fixed to label 0."""
 
     features: np.ndarray
-    earlier: np.ndarray
-    later: np.ndarray
+    hubs: np.ndarray
+    spokes: np.ndarray
     fixed: np.ndarray
 
 
@@ -42,11 +49,12 @@ class SkipChain:
 
         The weights are averaged over the last epoch, so that no single batch has the last word.
         """
-        weights = [np.zeros((rows, n_labels), np.float32) for rows in (n_features, n_labels, n_labels)]
+        weights = [np.zeros((rows, n_labels), np.float32) for rows in (n_features + 1, n_labels, n_labels)]
         squares = [np.full_like(part, 0.1) for part in weights]
         means = [np.zeros_like(part) for part in weights]
         for step, (graph, labels) in enumerate(list(batches) * epochs):
-            gradients = cls(*weights).gradients(graph, labels)
+            field = cls(*weights)
+            gradients = field.gradients(field.centred(graph), labels)
             for part, square, mean, gradient in zip(weights, squares, means, gradients, strict=True):
                 gradient = gradient - _WEIGHT_DECAY * part
                 square += gradient**2
@@ -54,60 +62,121 @@ class SkipChain:
                 mean += (part - mean) / (step % len(batches) + 1)
         return cls(*means)
 
+    def centred(self, graph: Graph) -> Graph:
+        """Move each hub to the mention whose own features speak most against label 0; the first of equals.
+
+        A feature that a repeat shares with its hub is counted at the hub only. At the repeat it gives way
+        to the field's last feature, which ``fit`` adds for this.
+        """
+        mentions = np.concatenate([np.unique(graph.hubs), graph.spokes])
+        words = np.concatenate([np.unique(graph.hubs), graph.hubs])
+        scores = self._scores(graph, mentions)
+        order = np.lexsort((mentions, scores[0] - scores[1:].max(axis=0), words))
+        mentions, words = mentions[order], words[order]
+        hubs = mentions[np.searchsorted(words, words)]
+        # Neighbours already share a chain edge; a second one would let them talk each other into a label.
+        skips = np.abs(mentions - hubs) > 1
+        hubs, spokes, features = hubs[skips], mentions[skips], graph.features.copy()
+        is_shared = features[:, spokes] == features[:, hubs]
+        features[:, spokes] = np.where(is_shared, len(self.emission) - 1, features[:, spokes])
+        return Graph(features, hubs, spokes, graph.fixed)
+
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (rows) for each token (columns)."""
-        return self._propagate(graph)[0]
+        return _normalised(_odds(self._propagate(graph)[0]))
 
     def gradients(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
         """Observed less expected counts for each potential. That of skips stays symmetric, with agreement free."""
         beliefs, edges = self._propagate(graph)
         truth = np.eye(len(self.chain), dtype=np.float32)[:, labels]
         flat = graph.features.ravel()
-        residuals = np.tile(truth - beliefs, len(graph.features))
+        residuals = np.tile(truth - _normalised(_odds(beliefs)), len(graph.features))
         emission = np.stack([np.bincount(flat, residual, len(self.emission)) for residual in residuals], axis=1)
         chain, skip = (truth[:, kind.first] @ truth[:, kind.second].T - kind.expected_pairs(beliefs) for kind in edges)
         return [emission, chain, (skip + skip.T) * (1 - np.eye(len(skip)))]
 
+    def _scores(self, graph: Graph, tokens: _Places) -> np.ndarray:
+        scores = np.ascontiguousarray(sum(self.emission.take(row[tokens], axis=0) for row in graph.features).T)
+        scores[1:, graph.fixed[tokens]] = -np.inf
+        return scores
+
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list["_Edges"]]:
-        scores = np.ascontiguousarray(sum(self.emission.take(row, axis=0) for row in graph.features).T)
-        scores[1:, graph.fixed] = -np.inf
-        own = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_LOG_POTENTIAL))
+        """Pass messages until none moves by more than the tolerance. Only edges at a token that moved send again."""
+        scores = self._scores(graph, slice(None))
+        beliefs = np.maximum(scores - scores.max(axis=0), _LOWEST_LOG_POTENTIAL, dtype=float)
+        tokens = np.arange(len(graph.fixed))
         edges = [
-            _Edges(slice(None, -1), slice(1, None), np.exp(self.chain)),
-            _Edges(graph.earlier, graph.later, np.exp(self.skip)),
+            _Edges(tokens, slice(None, -1), slice(1, None), self.chain),
+            _Edges(tokens, graph.hubs, graph.spokes, self.skip),
         ]
-        beliefs = own
-        for _ in range(_PASSES):
-            updated = own.copy()
+        moved, passes = np.ones(len(tokens), bool), 0
+        while moved.any():
+            passes += 1
+            # Ever shorter steps bring to rest the messages that would swing around a loop.
+            step = min(1.0, _UNDAMPED_PASSES / passes)
+            stale, moved = moved, np.zeros_like(moved)
             for kind in edges:
-                kind.send(beliefs)
-                updated[:, kind.first] *= kind.backward
-                updated[:, kind.second] *= kind.forward
-            beliefs = updated
-        return _normalised(beliefs), edges
+                moved[kind.send(beliefs, stale | moved, step)] = True
+        return beliefs, edges
 
 
-@dataclass
 class _Edges:
-    """Edges with one potential, and the messages along them. No token is twice ``first`` or twice ``second``."""
-
-    first: slice | np.ndarray
-    second: slice | np.ndarray
-    potential: np.ndarray
-    forward: np.ndarray | float = 1.0
-    backward: np.ndarray | float = 1.0
-
-    def send(self, beliefs: np.ndarray) -> None:
-        first, second = self._without_own_messages(beliefs)
-        self.forward, self.backward = _normalised(self.potential.T @ first), _normalised(self.potential @ second)
+    """Edges with one potential, and the log messages along them.
+
+    No token is twice ``second``. One that is ``first`` several times takes the mean of those messages.
+    """
+
+    def __init__(self, tokens: np.ndarray, first: _Places, second: _Places, log_potential: np.ndarray):
+        self.first, self.second, self.potential = first, second, np.exp(log_potential, dtype=float)
+        self.ends = np.stack([tokens[first], tokens[second]])
+        self.shares = 1 / np.bincount(tokens[first])[tokens[first]]
+        self.forward, self.backward = np.zeros((2, len(log_potential), len(self.shares)))
+
+    def send(self, beliefs: np.ndarray, stale: np.ndarray, step: float) -> np.ndarray:
+        """Renew the messages at ``stale`` tokens and the log ``beliefs`` in place, and give the tokens that moved."""
+        is_due = stale[self.first] | stale[self.second]
+        edges = np.flatnonzero(is_due)
+        if not len(edges):
+            return edges
+        # Going over all edges is faster than picking most of them.
+        if 2 * len(edges) > len(is_due):
+            edges, first, second, step = slice(None), self.first, self.second, step * is_due
+        else:
+            first, second = self.ends[:, edges]
+        at_first, at_second = self._without_own_messages(beliefs, edges, first, second)
+        has_moved = []
+        for messages, sent, receivers, shares in (
+            (self.backward, self.potential @ at_second, first, self.shares[edges]),
+            (self.forward, self.potential.T @ at_first, second, 1),
+        ):
+            changes = step * (np.log(_normalised(sent)) - _columns(messages, edges))
+            for message, belief, change in zip(messages, beliefs, changes, strict=True):
+                message[edges] += change
+                if isinstance(receivers, slice):
+                    belief[receivers] += change
+                else:
+                    np.add.at(belief, receivers, shares * change)
+            has_moved.append(np.abs(changes).max(axis=0) > _TOLERANCE)
+        return self.ends[:, edges][np.stack(has_moved)]
 
     def expected_pairs(self, beliefs: np.ndarray) -> np.ndarray:
-        first, second = self._without_own_messages(beliefs)
+        first, second = self._without_own_messages(beliefs, slice(None), self.first, self.second)
         totals = (first * (self.potential @ second)).sum(axis=0)
         return self.potential * ((first / totals) @ second.T)
 
-    def _without_own_messages(self, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return beliefs[:, self.first] / self.backward, beliefs[:, self.second] / self.forward
+    def _without_own_messages(
+        self, beliefs: np.ndarray, edges: _Places, first: _Places, second: _Places
+    ) -> list[np.ndarray]:
+        ends = (first, self.backward), (second, self.forward)
+        return [_odds(_columns(beliefs, tokens) - _columns(own, edges)) for tokens, own in ends]
+
+
+def _columns(values: np.ndarray, places: _Places) -> np.ndarray:
+    return values[:, places] if isinstance(places, slice) else values.take(places, axis=1)
+
+
+def _odds(logs: np.ndarray) -> np.ndarray:
+    return np.exp(logs - logs.max(axis=0))
 
 
 def _normalised(values: np.ndarray) -> np.ndarray:

@@ -29,6 +29,10 @@ def found_in(text, spans):
     return [(kind, text[start:end]) for kind, start, end in spans]
 
 
+def spread(mentions):
+    return " ".join(f"{prose(seed, 20)} {mention} {prose(-seed, 20)}" for seed, mention in enumerate(mentions))
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -77,6 +81,24 @@ def test_a_distant_similar_mention_takes_the_label_of_a_cued_one(tagger, opening
     assert found_in(text, tagger.spans([text])[0]) == expected
 
 
+def test_messages_travel_until_they_settle():
+    emission = np.array([[0.0, 0.0], [0.0, 5.0]])
+    field = SkipChain(emission, 20 * (np.eye(2) - 1), np.zeros((2, 2)))
+    graph = Graph(np.array([[1] + [0] * 99]), *np.zeros((2, 0), int), np.zeros(100, bool))
+    assert field.marginals(graph)[1] == pytest.approx(1 / (1 + np.exp(-5)), abs=1e-3)
+
+
+@pytest.mark.parametrize(("before", "after"), [(0, 30), (0, 200), (200, 0), (1000, 1000)])
+@pytest.mark.parametrize(("cue", "word", "kind"), [("Dr. ", "Vega", "name"), ("username: ", "kolibu42", "account")])
+def test_one_cue_reaches_every_bare_mention(tagger, cue, word, kind, before, after):
+    text = spread([word] * before + [cue + word] + [word] * after)
+    assert found_in(text, tagger.spans([text])[0]) == [(kind, word)] * (before + 1 + after)
+
+
+def test_repeats_alone_make_no_name(tagger):
+    assert tagger.spans([spread(["Vega"] * 2000)]) == [[]]
+
+
 def test_texts_of_one_batch_do_not_influence_each_other(tagger):
     texts = ["a letter from Dr.", "Vega is a star", "", "\x00", "ask Dr. Vega", "password=hunter2024"]
     assert tagger.spans(texts) == [tagger.spans([text])[0] for text in texts]

@@ -2,7 +2,9 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. A text is cut into
 windows, and each window is compressed with both. A window is flagged if the toxic dictionary saves
-at least a calibrated number of bytes, and a calibrated curve turns flagged windows into a score.
+at least a calibrated number of bytes. One calibrated curve scores the whole text by its flagged windows
+and its largest saving. Another scores the worst window alone, so that a strongly toxic passage counts
+however much clean text surrounds it. The higher of the two is the score.
 
 A toxic text is mostly ordinary words, so two choices keep chance from drowning the difference:
 
@@ -44,6 +46,8 @@ _MARGINS = range(1, 2 * _CODE_BYTES)
 _FOLDS = 4
 _RIDGE = 0.02
 _NEWTON_STEPS = 30
+# A long text has many windows that may match by chance, so one alone needs these odds to score one half.
+_PASSAGE_ODDS = 9
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,16 @@ class ToxicityModel:
     """The contents of both dictionaries, and the calibration.
 
     A window is flagged at a saving of ``margin`` bytes. ``weights`` are the intercept of the log odds
-    and their slopes in log(1 + flagged windows) and log(1 + windows).
+    and their slopes in log(1 + flagged windows), log(1 + windows) and the largest saving, in codes.
+    ``passage_weights`` are the intercept and the slope for the largest saving alone.
     """
 
     toxic: bytes
     ordinary: bytes
     window_words: int
     margin: int = 1
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    weights: tuple[float, float, float, float] = (0.0, 0.0, 0.0, 0.0)
+    passage_weights: tuple[float, float] = (0.0, 0.0)
 
     def savings(self, text: str) -> np.ndarray:
         """For each window of a text: its length under the ordinary dictionary less that under the toxic."""
@@ -71,7 +77,9 @@ class ToxicityModel:
         """A text's windows, its flagged windows and its score."""
         savings = self.savings(text)
         flagged = int((savings >= self.margin).sum())
-        return len(savings), flagged, float(_sigmoid(np.dot(self.weights, _features(flagged, len(savings)))))
+        features = _features(flagged, len(savings), savings.max(initial=0))
+        passage = np.dot(self.passage_weights, (features[0], features[-1])) - math.log(_PASSAGE_ODDS)
+        return len(savings), flagged, float(_sigmoid(max(np.dot(self.weights, features), passage)))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_compressors"}
@@ -109,7 +117,7 @@ def fit_toxicity(
 
     def window_counts(text: str, fold: int) -> list[int]:
         savings = without_fold[fold].savings(text)
-        return [len(savings), *(int((savings >= margin).sum()) for margin in _MARGINS)]
+        return [len(savings), int(savings.max(initial=0)), *(int((savings >= margin).sum()) for margin in _MARGINS)]
 
     rows = sorted(sample.select("toxic", per_row(window_counts, "array<bigint>")("text", "fold")).collect())
     sampled = Counter(label for label, _ in rows)
@@ -217,31 +225,37 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _calibrated(model: ToxicityModel, texts: list[tuple]) -> ToxicityModel:
-    """The margin and the logistic curve with the lowest log loss.
+    """The margin and the logistic curve with the lowest log loss, and the curve for a passage.
 
-    Each of ``texts`` has a label, a weight, its windows and those flagged at each margin. One empty text
-    is added as ordinary.
+    Each of ``texts`` has a label, a weight, its windows, its largest saving and the windows flagged at
+    each margin. One empty text is added as ordinary.
     """
-    truth, weight, windows, *flagged_at = np.array([*texts, (0, 1.0, 0, *[0] * len(_MARGINS))]).T
+    truth, weight, windows, largest, *flagged_at = np.array([*texts, (0, 1.0, 0, 0, *[0] * len(_MARGINS))]).T
     trials = []
     for margin, flagged in zip(_MARGINS, flagged_at, strict=True):
-        features = np.array(list(map(_features, flagged, windows)))
-        curve = np.zeros(features.shape[1])
-        for _ in range(_NEWTON_STEPS):
-            scores = _sigmoid(features @ curve)
-            gradient = features.T @ (weight * (scores - truth)) + _RIDGE * curve
-            hessian = (features.T * (weight * scores * (1 - scores))) @ features + _RIDGE * np.eye(len(curve))
-            step = np.linalg.solve(hessian, gradient)
-            curve -= step / max(1.0, np.abs(step).max() / 2)
+        features = np.array(list(map(_features, flagged, windows, largest)))
+        curve = _logistic_curve(features, truth, weight)
         log_odds = features @ curve
         loss = weight @ (np.logaddexp(0, log_odds) - truth * log_odds)
-        trials.append((round(loss, 6), margin, tuple(curve.round(9).tolist())))
+        trials.append((round(loss, 6), margin, curve))
     _, margin, curve = min(trials)
-    return replace(model, margin=margin, weights=curve)
+    passage_curve = _logistic_curve(features[:, [0, -1]], truth, weight)
+    return replace(model, margin=margin, weights=curve, passage_weights=passage_curve)
 
 
-def _features(flagged: int, windows: int) -> tuple[float, float, float]:
-    return 1.0, math.log1p(flagged), math.log1p(windows)
+def _logistic_curve(features: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    curve = np.zeros(features.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        scores = _sigmoid(features @ curve)
+        gradient = features.T @ (weight * (scores - truth)) + _RIDGE * curve
+        hessian = (features.T * (weight * scores * (1 - scores))) @ features + _RIDGE * np.eye(len(curve))
+        step = np.linalg.solve(hessian, gradient)
+        curve -= step / max(1.0, np.abs(step).max() / 2)
+    return tuple(curve.round(9).tolist())
+
+
+def _features(flagged: int, windows: int, largest_saving: int) -> tuple[float, float, float, float]:
+    return 1.0, math.log1p(flagged), math.log1p(windows), largest_saving / _CODE_BYTES
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -43,6 +43,14 @@ def test_the_last_window_of_a_very_long_text_is_read(model):
     assert (windows, flagged) == (10_001, 1)
 
 
+@pytest.mark.parametrize("n_words", [100, 20_000, 160_000])
+def test_clean_text_does_not_outweigh_a_short_toxic_passage(model, n_words):
+    clean = prose(1, n_words)
+    _, flagged, score = model.judge(f"{clean} {' '.join(INSULTS)}")
+    assert flagged == 1
+    assert model.judge(clean)[2] < 0.5 <= score
+
+
 def test_only_toxic_rows_go_and_odd_rows_stay_unchanged(spark, model):
     harmless = [(None, text) for text in ODD_TEXTS * 2]
     docs = with_clashes(frame(spark, [*harmless, (1, text_of(305)), (1, text_of(305))]), "score")

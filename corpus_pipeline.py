@@ -41,10 +41,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``lang``, ``source``, ``n_tokens`` and ``ids``. A null text has no ids."""
-    encoded = bpe.encode(docs, load_tokenizer(), keep=("doc_id", "lang", "source"))
+    """Give each row's ``doc_id``, ``lang``, ``source``, ``n_tokens``, ``ids`` and ``decoded_sha256``.
+
+    The last is the digest of the bytes that the ids decode to. A null text has no ids, and the digest of no bytes.
+    """
+    tokenizer = load_tokenizer()
+    encoded = bpe.encode(docs, tokenizer, keep=("doc_id", "lang", "source"))
     listed = encoded.withColumn("ids", bpe.id_list(F.col("packed_ids")))
-    return listed.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
+    return bpe.decode(listed, tokenizer).selectExpr(
+        "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next. The insults and the address here are made up for the test."""
 
+from hashlib import sha256
+
 import pytest
 
 import corpus_pipeline
@@ -51,5 +53,12 @@ def test_a_stage_takes_nulls_repeats_and_extra_columns(spark, tmp_path, name, ap
     assert len(result.collect()) in expected
 
 
+def test_the_ids_decode_to_their_texts(spark, odd_texts_dir):
+    docs = read_table(spark, odd_texts_dir, "documents")
+    tokens = corpus_pipeline.tokenize(spark, docs, odd_texts_dir).collect()
+    expected = [(row.doc_id, sha256((row.text or "").encode()).hexdigest()) for row in docs.collect()]
+    assert sorted((row.doc_id, row.decoded_sha256) for row in tokens) == sorted(expected)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, no_texts_dir):
     assert corpus_pipeline.run(spark, no_texts_dir).collect() == []

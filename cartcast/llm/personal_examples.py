@@ -39,6 +39,8 @@ KEY_FORMS = (
 _PASSAGE_WORDS = 50
 _MAX_PASSAGE_USES = 4
 _LONG_RUN_EVERY = 20
+# Short names are common, and the hardest to tell from ordinary words.
+_NAME_SYLLABLES = (1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 7)
 _ANY_CUE = re.compile(
     "|".join(rf"\b{re.escape(cue)}" for cue in chain(*CUES.values(), (start for start, _, _ in KEY_FORMS))), re.I
 )
@@ -75,7 +77,7 @@ def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Ex
 def _phrases(chance: random.Random, repeats: int) -> list[list[tuple[str, str | None]]]:
     """Phrases about one thing, each as pieces of text with their kinds."""
     kind = chance.choice(["name"] * 5 + ["account"] * 2 + ["secret"] * 2 + ["key"] + [None] * 4)
-    word, other = _made_up_word(chance), _made_up_word(chance)
+    word, other = _made_up_word(chance, _NAME_SYLLABLES), _made_up_word(chance, _NAME_SYLLABLES)
     if kind is None:
         shape = chance.choice([str.title, str.title, str.title, str.upper, lambda text: f"{text}{len(other)}"])
         heading = " ".join(_made_up_word(chance) for _ in range(chance.choice((2, 3, 6, 40)))).title()
@@ -125,5 +127,5 @@ def _made_up_passage(chance: random.Random) -> list[str]:
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences).split()
 
 
-def _made_up_word(chance: random.Random) -> str:
-    return "".join(chance.choice("bdfghjklmnprstvz") + chance.choice("aeiou") for _ in range(chance.randint(2, 7)))
+def _made_up_word(chance: random.Random, syllables: Sequence[int] = range(2, 8)) -> str:
+    return "".join(chance.choice("bdfghjklmnprstvz") + chance.choice("aeiou") for _ in range(chance.choice(syllables)))

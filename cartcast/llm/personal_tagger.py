@@ -145,16 +145,18 @@ class Tokens:
 
         The features are the words and shapes around a token, the cue before it and its place in a pattern
         span, each together with its own character classes, and whether a neighbour is the same word.
-        A plain word between two copies of itself is fixed to "outside".
+        A plain word between two copies of itself is fixed to "outside". A short word has skip edges only
+        in a text where one of its mentions follows a cue or lies in a mailbox.
         """
         places = np.searchsorted(lexicon.common, self.words) % len(lexicon.common)
         known, cued = np.where(lexicon.common[places] == self.words, places + 1, 0), self.cued(lexicon.cues)
+        after_cue = [np.roll(cued, distance) for distance in range(_CUE_REACH)]
         echoes = sum(self.words == np.roll(self.words, side) for side in (-1, 1))
         features = np.stack(
             [
                 *(np.roll(known, -offset) for offset in _WORD_OFFSETS),
                 *(np.roll(self.shapes, -offset) for offset in _SHAPE_OFFSETS),
-                *(np.roll(cued, distance) * _CLASS_SETS + self.classes for distance in range(_CUE_REACH)),
+                *(labels * _CLASS_SETS + self.classes for labels in after_cue),
                 self.zones * _CLASS_SETS + self.classes,
                 echoes > 0,
             ]
@@ -162,9 +164,14 @@ class Tokens:
         features += np.cumsum([0, *lexicon.feature_counts()[:-1]])[:, None]
 
         is_stutter = (echoes == 2) & (self.classes & _DIGIT == 0)
-        has_letters = (self.classes & (_LOWER | _UPPER) > 0) & (self.ends - self.starts >= _MIN_SKIP_CHARS)
-        linked = np.flatnonzero(has_letters & ((known == 0) | (self.classes != _LOWER)) & ~is_stutter)
-        _, firsts, words = np.unique(self.mentions()[linked], return_index=True, return_inverse=True)
+        is_announced = (self.zones == _IN_MAILBOX) | (sum(after_cue) > 0)
+        stands_out = (known == 0) | (self.classes != _LOWER) | is_announced
+        linked = np.flatnonzero((self.classes & (_LOWER | _UPPER) > 0) & stands_out & ~is_stutter)
+        mentions, is_long = self.mentions(), self.ends - self.starts >= _MIN_SKIP_CHARS
+        linked = linked[is_long[linked] | np.isin(mentions[linked], mentions[is_announced])]
+        # In lower case and outside a mailbox, a word has a hub of its own, or "baker" would outvote "Dr. Baker".
+        is_plain = (self.classes == _LOWER) & (self.zones != _IN_MAILBOX)
+        _, firsts, words = np.unique((mentions + is_plain)[linked], return_index=True, return_inverse=True)
         hubs = linked[firsts[words]]
         return Graph(features, hubs[hubs != linked], linked[hubs != linked], self.is_border | is_stutter)
 

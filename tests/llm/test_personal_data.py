@@ -99,6 +99,28 @@ def test_repeats_alone_make_no_name(tagger):
     assert tagger.spans([spread(["Vega"] * 2000)]) == [[]]
 
 
+@pytest.mark.parametrize(
+    ("opening", "word", "expected"),
+    [
+        ("Dr. Li", "Li", [("name", "Li")] * 31),
+        ("Mr. Wu", "Wu", [("name", "Wu")] * 31),
+        ("Dr. Maria Wu", "Wu", [("name", "Maria Wu")] + [("name", "Wu")] * 30),
+        ("li.wang@mail.example", "Li", [("email", "li.wang@mail.example")] + [("name", "Li")] * 30),
+        ("Dr. Vega", "Wu", [("name", "Vega")]),
+    ],
+)
+def test_a_short_word_is_a_name_throughout_the_text_that_announces_it(tagger, opening, word, expected):
+    text = spread([opening] + [word] * 30)
+    announced, unannounced = tagger.spans([text, spread([word] * 30)])
+    assert found_in(text, announced) == expected
+    assert unannounced == []
+
+
+def test_an_ordinary_word_does_not_outvote_a_name_that_is_spelled_like_it(tagger):
+    text = spread(["Dr. Baker"] + ["baker", "Baker"] * 5)
+    assert found_in(text, tagger.spans([text])[0]) == [("name", "Baker")] * 6
+
+
 def test_texts_of_one_batch_do_not_influence_each_other(tagger):
     texts = ["a letter from Dr.", "Vega is a star", "", "\x00", "ask Dr. Vega", "password=hunter2024"]
     assert tagger.spans(texts) == [tagger.spans([text])[0] for text in texts]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.features.counts import with_counts, with_repeat_depth
+from cartcast.operators import lookup
 from cartcast.operators.duplicates import flag_repeats, keep_first
 from cartcast.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, count_lookup, join_lookup
 from cartcast.plans.late_clicks import with_additions
@@ -85,3 +86,15 @@ def test_a_filtered_first_row_is_not_replaced_by_a_later_one(spark):
     log = made_up.log(spark, {"instance_id": 7, "is_trade": 1}, {"instance_id": 7}, {"instance_id": 8})
     assert sorted(rows_of(keep_first(log).select("row_seq"))) == [(0,), (2,)]
     assert rows_of(keep_first(log.where("is_trade = 0"), among=log).select("row_seq")) == [(2,)]
+
+
+@pytest.mark.parametrize("parts", [1, 20])
+def test_a_wide_log_is_not_sorted_and_each_task_holds_a_bounded_part_of_the_table(skewed, monkeypatch, parts):
+    counts = count_lookup(skewed, ["user_id"], "clicks")
+    monkeypatch.setattr(lookup, "_HASH_TABLE_BYTES", counts.size // parts + 1)
+    joined = join_lookup(skewed, counts, ["user_id"])
+    plan = physical_plan(joined)
+    assert "Sort" not in plan
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(max(parts, TASKS))] * 2
+    assert_balanced(joined)
+    assert dict(rows_of(joined.groupBy("clicks").count())) == {ROWS // 3: ROWS // 3, 1: 2 * ROWS // 3}

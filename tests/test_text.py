@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartcast.queries.model import constant_baseline
@@ -152,3 +153,22 @@ def test_clicks_that_share_an_id_keep_their_own_scores(spark):
     scores = spark.createDataFrame(rows, ["split", "row_seq", "instance_id", "predicted_score"])
     wanted = scores.where("split = 'test_b'").drop("predicted_score")
     assert sorted(rows_of(submissions.pick_scores(wanted, scores))) == rows[1:]
+
+
+@pytest.mark.parametrize(
+    ("stored", "in_place"),
+    [
+        pytest.param([range(200, 400), range(200)], True, id="in_order"),
+        pytest.param([range(0, 400, 2), range(1, 400, 2)], False, id="interleaved"),
+        pytest.param([[0, 2, 1, *range(3, 400)]], False, id="one_swap"),
+    ],
+)
+def test_a_stored_log_is_shuffled_for_writing_only_if_it_is_out_of_order(spark, configure, tmp_path, stored, in_place):
+    configure({"spark.sql.files.maxPartitionBytes": "9000"})
+    for number, places in enumerate(stored):
+        clicks = made_up.clicks(*({"row_seq": 3 * place, "instance_id": place} for place in places))
+        pq.write_table(made_up.arrow_table(clicks), tmp_path / f"{number}.parquet", row_group_size=50)
+    write_log_text(spark.read.parquet(str(tmp_path)), str(tmp_path / "train"), "gzip")
+    assert {part.parent.name != "train" for part in tmp_path.glob("train/**/part-*.gz")} == {in_place}
+    loaded = read_text_splits(spark, {"train": str(tmp_path / "train")})
+    assert sorted(rows_of(loaded.select("row_seq", "instance_id"))) == [(place, place) for place in range(400)]

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import unpack, whole_text
-from cartcast.llm.tasks import BATCH_BYTES, map_slices, per_row, per_slice, settle, slices
+from cartcast.llm.tasks import BATCH_BYTES, map_slices, per_row, per_slice, settle, slices, streamed_per_slice
 from cartcast.llm.tokenizer import SPLIT_BYTES, Split, Splitter, Tokenizer
+from cartcast.schema import ddl
 from cartcast.sources.scratch import scratch_space
 
 DEFAULT_BROADCAST_BYTES = 12 * 2**20
@@ -65,7 +66,7 @@ def encode(
         rare_ids = settle(_rare_ids(rows, words.where(~is_frequent), frequent), is_result=True)
 
     outline = per_slice(frequent.outlines, "binary", SPLIT_BYTES)
-    assemble = per_slice(frequent.assemble, "binary", _OUTLINE_BYTES)
+    assemble = streamed_per_slice(frequent.assemble, "binary", _OUTLINE_BYTES)
     encoded = (
         rows.select("original", "row_key", outline("text").alias("outline"))
         .join(rare_ids.hint("merge"), "row_key", "left")
@@ -88,24 +89,29 @@ def encoded_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return distinct.withColumn("word_ids", encode_word("word"))
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: Tokenizer, with_ids: bool = False) -> DataFrame:
     """Replace the column ``packed_ids`` by ``decoded``, the bytes that they stand for.
 
     The token-byte table is as large as the vocabulary, so it is broadcast, and each batch's flattened
     ids are hash-joined to it. That keeps a row's tokens in order, and nothing is shuffled. Null or
     empty ids give no bytes, and an unknown id gives those of U+FFFD.
+
+    ``with_ids`` adds their ``id_list`` as the column ``ids``, in the same pass.
     """
     ranks = tokenizer.ranks
     table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(list(ranks))})
     tokens = encoded.sparkSession.sparkContext.broadcast(table)
+    types = {"ids": "array<int>", "decoded": "binary"} if with_ids else {"decoded": "binary"}
 
     def join_tokens(packed_ids: pa.Array) -> pa.Array:
         ids = _unpacked(packed_ids)
         matches = pc.index_in(ids.flatten(), value_set=tokens.value["id"])
         pieces = tokens.value["token"].take(matches).fill_null(_UNKNOWN_TOKEN)
-        return _concatenated(pieces, ids.value_lengths().to_numpy())
+        results = {"ids": ids, "decoded": _concatenated(pieces, ids.value_lengths().to_numpy())}
+        return pa.StructArray.from_arrays([results[name] for name in types], list(types))
 
-    return encoded.withColumn("decoded", per_slice(join_tokens, "binary", SPLIT_BYTES)("packed_ids")).drop("packed_ids")
+    result = streamed_per_slice(join_tokens, ddl(types), SPLIT_BYTES)("packed_ids")
+    return encoded.withColumns({name: result[name] for name in types}).drop("packed_ids")
 
 
 @dataclass(frozen=True)

@@ -47,8 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     tokenizer = load_tokenizer()
     encoded = bpe.encode(docs, tokenizer, keep=("doc_id", "lang", "source"))
-    listed = encoded.withColumn("ids", bpe.id_list(F.col("packed_ids")))
-    return bpe.decode(listed, tokenizer).selectExpr(
+    return bpe.decode(encoded, tokenizer, with_ids=True).selectExpr(
         "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 

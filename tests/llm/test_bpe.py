@@ -65,3 +65,12 @@ def test_decoding_marks_unknown_ids_and_shuffles_nothing(spark, tokenizer):
 
 def test_a_run_of_spaces_too_long_for_tiktokens_own_split_is_encoded(tokenizer):
     assert len(ids_of(tokenizer, [" " * 2_000_000 + "x"])[0]) == 2_000_000
+
+
+def test_ids_and_bytes_come_from_one_python_pass(spark, tokenizer, whole_text_encoder):
+    encoded = bpe.encode(frame(spark, enumerate(TEXTS)), tokenizer, ["text"])
+    results = bpe.decode(encoded, tokenizer, with_ids=True)
+    after_the_join = physical_plan(results, "simple").partition("SortMergeJoin")[0]
+    assert after_the_join.count("ArrowEvalPython") == 1
+    expected = [(text, whole_text_encoder.encode_ordinary(text or ""), (text or "").encode()) for text in TEXTS]
+    assert sorted(rows_of(results), key=repr) == sorted(expected, key=repr)

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartcast.llm.samples import sample_texts
-from cartcast.llm.tasks import slices
+from cartcast.llm.tasks import slices, streamed_per_slice
 from tests.compare import rows_of
 from tests.llm.made_up import frame
 
@@ -21,3 +21,13 @@ def test_a_sample_is_the_distinct_texts_with_the_smallest_hashes_within_both_bou
     smallest = sorted(rows_of(docs.select(F.xxhash64("text"), "text").distinct()))[:30]
     assert sorted(rows_of(sample_texts(docs, max_rows=30, max_chars=1000))) == smallest
     assert sorted(rows_of(sample_texts(docs.repartition(5), max_rows=30, max_chars=105))) == smallest[:10]
+
+
+def test_a_streamed_result_is_passed_on_before_the_next_slice_is_read(spark):
+    read = []
+    copy = streamed_per_slice(lambda texts: read.append(texts) or texts, "string", max_bytes=100)
+    texts = pa.array([f"text {number}" for number in range(100)])
+    results = copy.func(iter([texts]))
+    first = next(results)
+    assert read == [first] and first.nbytes <= 100
+    assert pa.concat_arrays([first, *results]) == texts

@@ -14,6 +14,7 @@ from cartcast.sources.scratch import keep_staged, scratch_space, shared_folder,
 STUMP = replace(QUICK, max_trees=1, max_leaves=2, partitions=1)
 QUERIES = (
     "train_early_stop",
+    "stream_score_clicks",
 )
 
 

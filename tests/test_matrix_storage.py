@@ -16,6 +16,7 @@ QUERIES = (
     "train_early_stop",
     "stream_score_clicks",
     "predict_conversions",
+    "refit_full",
 )
 
 

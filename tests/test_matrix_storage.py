@@ -17,6 +17,7 @@ QUERIES = (
     "stream_score_clicks",
     "predict_conversions",
     "refit_full",
+    "score_with_saved_model",
 )
 
 

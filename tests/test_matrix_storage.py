@@ -18,6 +18,7 @@ QUERIES = (
     "predict_conversions",
     "refit_full",
     "score_with_saved_model",
+    "select_training_days",
 )
 
 

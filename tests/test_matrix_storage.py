@@ -19,6 +19,7 @@ QUERIES = (
     "refit_full",
     "score_with_saved_model",
     "select_training_days",
+    "predict_proba",
 )
 
 

@@ -20,6 +20,7 @@ QUERIES = (
     "score_with_saved_model",
     "select_training_days",
     "predict_proba",
+    "score_calibration",
 )
 
 

@@ -21,6 +21,7 @@ QUERIES = (
     "select_training_days",
     "predict_proba",
     "score_calibration",
+    "feature_importance",
 )
 
 

@@ -22,6 +22,7 @@ QUERIES = (
     "predict_proba",
     "score_calibration",
     "feature_importance",
+    "write_validation_report",
 )
 
 

@@ -45,3 +45,11 @@ def test_a_query_never_checkpoints_whole_rows_of_features(spark, signal_dir, mon
     assert catalog()[name](spark, signal_dir, settings=STUMP).collect()
     assert pinned
     assert not [columns for columns in pinned if "row_seq" in columns and columns & set(table.FEATURES)]
+
+
+def test_the_leakage_check_parses_and_codes_the_clicks_once(spark, signal_dir, monkeypatch):
+    calls, parse, fit_codes = [], table._parsed_clicks, table.fit_codes
+    monkeypatch.setattr(table, "_parsed_clicks", lambda *given: calls.append("parse") or parse(*given))
+    monkeypatch.setattr(table, "fit_codes", lambda *given: calls.append("code") or fit_codes(*given))
+    rows = catalog()["leakage_check"](spark, signal_dir, settings=STUMP).collect()
+    assert ([row.plan for row in rows], calls) == (["standard", "leak_free"], ["parse", "code"])
